@@ -126,13 +126,21 @@ def squad_values_by_club(valuations: DataFrame, clubs: DataFrame, scope: ClubSco
     return squad_rollup(player_season_snapshots(valuations, clubs, scope), ["club_id", "season_start_year"])
 
 
-def fact_squad_valuations(valuations: DataFrame, clubs: DataFrame, scope: ClubScope, ordered: bool = True) -> DataFrame:
+def fact_squad_valuations(
+    valuations: DataFrame,
+    clubs: DataFrame,
+    scope: ClubScope,
+    ordered: bool = True,
+    rollup: DataFrame | None = None,
+) -> DataFrame:
     """Squad value per league club and season, each player counted once per season.
 
     The club name is joined after aggregating (one name per club id), so a
-    repeated clubs row cannot inflate the totals.
+    repeated clubs row cannot inflate the totals. rollup may pass in an already
+    built squad_values_by_club result.
     """
-    rollup = squad_values_by_club(valuations, clubs, scope)
+    if rollup is None:
+        rollup = squad_values_by_club(valuations, clubs, scope)
     club = F.col("club_id")
     out = rollup.join(league_club_names(clubs, scope), "club_id", "inner").select(
         "club_id",
