@@ -20,19 +20,16 @@ from touchline.schemas import DASHBOARD_TABLES
 from touchline.sources.writers import write_csv, write_table
 from touchline.workspace import job_dir
 
-# Published row order of each table (tables not listed have no order).
+# Published row order of each table as (column, descending); NULLs sort last when
+# descending and first when ascending. Tables not listed have no order.
 TABLE_ORDER = {
-    "dim_clubs": [F.asc_nulls_first("club_name"), F.asc("club_id")],
-    "dim_players": [F.asc_nulls_first("player_name"), F.asc("player_id")],
-    "fact_transfers_league": [F.desc_nulls_last("transfer_date")],
-    "fact_transfers_focus": [F.desc_nulls_last("transfer_date")],
-    "fact_squad_valuations": [
-        F.desc_nulls_last("season_start_year"),
-        F.desc_nulls_last("total_squad_value_eur"),
-        F.asc("club_id"),
-    ],
-    "kpi_focus_finances": [F.desc_nulls_last("transfer_season")],
-    "kpi_league_averages": [F.desc_nulls_last("transfer_season"), F.asc("group_label")],
+    "dim_clubs": [("club_name", False), ("club_id", False)],
+    "dim_players": [("player_name", False), ("player_id", False)],
+    "fact_transfers_league": [("transfer_date", True)],
+    "fact_transfers_focus": [("transfer_date", True)],
+    "fact_squad_valuations": [("season_start_year", True), ("total_squad_value_eur", True), ("club_id", False)],
+    "kpi_focus_finances": [("transfer_season", True)],
+    "kpi_league_averages": [("transfer_season", True), ("group_label", False)],
 }
 
 
@@ -107,7 +104,7 @@ class Dashboard:
 
 
 def order_table(name: str, df: DataFrame) -> DataFrame:
-    order = TABLE_ORDER.get(name)
+    order = [F.desc_nulls_last(c) if desc else F.asc_nulls_first(c) for c, desc in TABLE_ORDER.get(name, [])]
     return df.orderBy(*order) if order else df
 
 

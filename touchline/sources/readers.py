@@ -37,7 +37,7 @@ def _from_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.DateType):
-        return F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+        return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
         # through a decimal, so '1500000.0' reads as 1500000
         return text.try_cast(T.DecimalType(38, 6)).try_cast(dtype)
