@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,26 +25,46 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if rows <= max_rows else df
 
 
+# League dimensions already proven small, per clubs frame and league code, so the
+# size check runs once per source frame rather than once per plan that uses it.
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
+def _memo(clubs: DataFrame, key: tuple, build) -> DataFrame:
+    cache = _checked.setdefault(clubs, {})
+    if key not in cache:
+        cache[key] = build()
+    return cache[key]
+
+
 def league_club_ids(clubs: DataFrame, scope: ClubScope) -> DataFrame:
     """Distinct ids of league clubs: clubs rows whose competition equals the league exactly."""
-    ids = (
-        clubs.where(F.col("domestic_competition_id") == F.lit(scope.league_id))
-        .where(F.col("club_id").isNotNull())
-        .select("club_id")
-        .distinct()
-    )
-    return bounded_broadcast(ids)
+
+    def build() -> DataFrame:
+        ids = (
+            clubs.where(F.col("domestic_competition_id") == F.lit(scope.league_id))
+            .where(F.col("club_id").isNotNull())
+            .select("club_id")
+            .distinct()
+        )
+        return bounded_broadcast(ids)
+
+    return _memo(clubs, ("ids", scope.league_id), build)
 
 
 def league_club_names(clubs: DataFrame, scope: ClubScope) -> DataFrame:
     """One row per league club id with its name (the smallest name if a club repeats)."""
-    names = (
-        clubs.where(F.col("domestic_competition_id") == F.lit(scope.league_id))
-        .where(F.col("club_id").isNotNull())
-        .groupBy("club_id")
-        .agg(F.min("name").alias("club_name"))
-    )
-    return bounded_broadcast(names)
+
+    def build() -> DataFrame:
+        names = (
+            clubs.where(F.col("domestic_competition_id") == F.lit(scope.league_id))
+            .where(F.col("club_id").isNotNull())
+            .groupBy("club_id")
+            .agg(F.min("name").alias("club_name"))
+        )
+        return bounded_broadcast(names)
+
+    return _memo(clubs, ("names", scope.league_id), build)
 
 
 def mark_membership(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:

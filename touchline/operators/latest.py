@@ -1,17 +1,22 @@
 """Pick one row per key by an ordering: the newest valuation of a player, and so on.
 
-The pick is written as a grouped ``min`` over a struct whose leading fields
-encode the ordering. Unlike a window, this aggregate combines on the map side
-(at most one candidate per key leaves each task), works unchanged on streaming
-input, and never holds a whole group in memory, so a hot key costs no more
-than any other.
+Two plans give the same rows:
+
+* ``window`` (batch): ``row_number() == 1`` over a window. Catalyst adds a
+  partial top-1 per key before the shuffle (WindowGroupLimit), so at most one
+  candidate per key and task crosses the network, then one after it.
+* ``aggregate`` (streaming): a grouped ``min`` over a struct whose leading
+  fields encode the ordering. Structured Streaming keeps it as aggregation
+  state, where windows over unbounded input are not allowed.
+
+Keys are players (or player-seasons), so no group grows with the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
@@ -36,13 +41,22 @@ def pick_first(
     keys: Sequence[str],
     order: Sequence[tuple[str, bool]],
     payload: Sequence[str],
+    method: str = "window",
 ) -> DataFrame:
     """One row per distinct keys: the first row when sorted by order, NULLS LAST throughout.
 
     order is a list of (column, descending). Rows that tie on every order column
     must be interchangeable for the result to be deterministic, so include every
-    payload column in the order.
+    payload column in the order. method is 'window' or 'aggregate' (see above).
     """
+    if method == "window":
+        spec = Window.partitionBy(*keys).orderBy(
+            *[F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in order]
+        )
+        ranked = df.select(*keys, *payload, F.row_number().over(spec).alias("__rank"))
+        return ranked.where(F.col("__rank") == 1).select(*keys, *payload)
+    if method != "aggregate":
+        raise ValueError(f"unknown pick method {method!r}")
     fields: list[Column] = []
     for i, (column, descending) in enumerate(order):
         for j, field in enumerate(_order_fields(df, column, descending)):
@@ -64,7 +78,7 @@ VALUATION_ORDER = (
 VALUATION_COLUMNS = tuple(c for c, _ in VALUATION_ORDER)
 
 
-def newest_valuations(valuations: DataFrame, keys: Sequence[str]) -> DataFrame:
+def newest_valuations(valuations: DataFrame, keys: Sequence[str], method: str = "window") -> DataFrame:
     """Each key's newest valuation row, with its date, value, club and competition."""
     payload = [c for c in VALUATION_COLUMNS if c not in keys]
-    return pick_first(valuations, keys, VALUATION_ORDER, payload)
+    return pick_first(valuations, keys, VALUATION_ORDER, payload, method)
