@@ -17,6 +17,7 @@ from touchline.operators.flows import club_season_ledger as ledger_of
 from touchline.plans import analytics, audits, build, dimensions, facts, kpis, measures, quality
 from touchline.schemas import DASHBOARD_TABLES
 from touchline.sources import count_rows, load_sources, raw_column_counts, register_raw_views
+from touchline.streaming import maintained
 from touchline.workspace import job_dir
 
 
@@ -386,3 +387,37 @@ def fee_quantiles_by_season_approx(spark: SparkSession, source_dir: str, scope:
 def distinct_valued_players_approx(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
     return audits.distinct_valued_players_approx(_load(spark, source_dir, "player_valuations")["player_valuations"], scope)
 
+
+
+# Streaming maintainers, run over everything the source folder holds
+
+def latest_valuation_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream valuations into the latest-value table, then return the table."""
+    work = work_dir or job_dir(spark, "streams", "latest_valuation", fresh=True)
+    maintained.maintain_latest_valuations(spark, source_dir, work)
+    return maintained.latest_value_table(f"{work}/latest_value").read(spark)
+
+
+def squad_value_stream(
+    spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE, work_dir: str | None = None
+) -> DataFrame:
+    """Stream valuations into the squad-value table, then return the table."""
+    work = work_dir or job_dir(spark, "streams", "squad_value", fresh=True)
+    maintained.maintain_squad_values(spark, source_dir, work, scope)
+    return maintained.squad_table(f"{work}/squad_values").read(spark)
+
+
+def club_season_ledger_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream transfers into the club-season ledger, then return the ledger."""
+    work = work_dir or job_dir(spark, "streams", "ledger", fresh=True)
+    maintained.maintain_club_season_ledger(spark, source_dir, work)
+    return maintained.ledger_table(f"{work}/ledger").read(spark)
+
+
+def focus_transfer_feed_stream(
+    spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE, work_dir: str | None = None
+) -> DataFrame:
+    """Stream transfers into the focus club's feed, then return the feed."""
+    work = work_dir or job_dir(spark, "streams", "focus_feed", fresh=True)
+    maintained.maintain_focus_feed(spark, source_dir, work, scope)
+    return maintained.read_focus_feed(spark, work)

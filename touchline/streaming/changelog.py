@@ -1,0 +1,70 @@
+"""A keyed table kept as one change set per micro-batch.
+
+Each micro-batch writes the new version of every key it changed (or a
+tombstone for a key that disappeared) under ``<path>/change_batch=<id>``,
+replacing that folder if the batch is replayed after a failure, so a batch is
+applied exactly once however often it runs. Readers see, per key, the row of
+the highest batch id, minus tombstones. Writing costs the size of the change,
+not of the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH_COLUMN = "change_batch"
+DELETED_COLUMN = "deleted"
+
+
+class ChangelogTable:
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType):
+        """schema lists the table's own columns (keys included), without bookkeeping columns."""
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(
+            list(self.schema.fields)
+            + [T.StructField(DELETED_COLUMN, T.BooleanType()), T.StructField(BATCH_COLUMN, T.LongType())]
+        )
+
+    def write_batch(self, changes: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+        """Store the changed rows (and tombstones for deleted keys) of one micro-batch."""
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        rows = changes.select(*cols, F.lit(False).alias(DELETED_COLUMN))
+        if deleted is not None:
+            tomb = deleted.select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in self.keys else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in self.schema.fields],
+                F.lit(True).alias(DELETED_COLUMN),
+            )
+            rows = rows.unionByName(tomb)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
+
+    def _versions(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        try:
+            stored = spark.read.schema(self._stored_schema()).parquet(self.path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return spark.createDataFrame([], self._stored_schema())
+            raise
+        if before_batch is not None:
+            stored = stored.where(F.col(BATCH_COLUMN) < F.lit(int(before_batch)))
+        return stored
+
+    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """The current table: per key the newest version, tombstones dropped.
+
+        before_batch limits the view to batches below that id, which is the
+        state a replayed batch must start from.
+        """
+        versions = self._versions(spark, before_batch)
+        newest = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_COLUMN))
+        latest = versions.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") == 1)
+        return latest.where(~F.col(DELETED_COLUMN)).select(*[f.name for f in self.schema.fields])
