@@ -70,11 +70,12 @@ def test_build_writes_nine_tables_and_reruns_identically(spark, golden, tmp_path
     out = str(tmp_path / "dashboard")
     first = {r["table_name"]: (r["row_count"], r["column_count"]) for r in build.build_and_export(spark, golden, S, out).collect()}
     assert first["dim_clubs"] == (3, 15) and first["kpi_league_averages"] == (4, 8) and len(first) == 9
-    before = sorted(map(str, spark.read.parquet(f"{out}/fact_squad_valuations").collect()))
+    assert build.committed_version(spark, out) == 1
+    before = sorted(map(str, build.read_version(spark, out)["fact_squad_valuations"].collect()))
     again = {r["table_name"]: (r["row_count"], r["column_count"]) for r in build.build_and_export(spark, golden, S, out).collect()}
-    assert again == first
-    assert sorted(map(str, spark.read.parquet(f"{out}/fact_squad_valuations").collect())) == before
-    csv_dir = tmp_path / "dashboard" / "csv" / "dim_clubs"
+    assert again == first and build.committed_version(spark, out) == 2
+    assert sorted(map(str, build.read_version(spark, out)["fact_squad_valuations"].collect())) == before
+    csv_dir = tmp_path / "dashboard" / "versions" / "000002" / "csv" / "dim_clubs"
     text = "".join(p.read_text(encoding="utf-8") for p in sorted(csv_dir.glob("part-*.csv")))
     assert text.startswith("﻿club_id,club_name")
 
@@ -82,5 +83,5 @@ def test_build_writes_nine_tables_and_reruns_identically(spark, golden, tmp_path
 def test_published_tables_are_sorted(spark, golden, tmp_path):
     out = str(tmp_path / "dashboard")
     build.build_and_export(spark, golden, S, out, csv=False)
-    dates = [r["transfer_date"] for r in spark.read.parquet(f"{out}/fact_transfers_focus").collect()]
+    dates = [r["transfer_date"] for r in build.read_version(spark, out)["fact_transfers_focus"].collect()]
     assert dates == sorted(dates, reverse=True) and dates[0] == dt.date(2024, 1, 25)

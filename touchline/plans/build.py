@@ -1,15 +1,22 @@
 """The whole run: sources -> nine dashboard tables -> checks -> Parquet and CSV export.
 
 Each table is computed once, into a staging folder; the checks then read the
-staged tables, and only when every check passes are the tables published under
-their names (sorted as the dashboard expects) and exported as CSV. A failed
-check publishes nothing, and running again after a stop gives the same tables.
+staged tables, and only when every check passes are the tables published
+(sorted as the dashboard expects) and exported as CSV.
+
+Published output is versioned: ``<output>/versions/<n>/<table>``, with the
+CSV copies under ``csv/`` and the per-player-season snapshots that an
+incremental refresh needs under ``state/``. A version counts only once its
+``committed`` marker is written, last; readers take the highest committed
+version. A failed check or a stop mid-write leaves the previous version
+current, and running again writes the same tables.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +47,19 @@ class Dashboard:
     averages. Tables come unsorted; order_table() applies the published order.
     """
 
-    def __init__(self, spark: SparkSession, sources: dict[str, DataFrame], scope: ClubScope):
+    def __init__(
+        self,
+        spark: SparkSession,
+        sources: dict[str, DataFrame],
+        scope: ClubScope,
+        snapshots: DataFrame | None = None,
+        focus_snapshots: DataFrame | None = None,
+    ):
         self.spark = spark
         self.sources = sources
         self.scope = scope
+        self._snapshots = snapshots
+        self._focus_snapshots = focus_snapshots
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in DASHBOARD_TABLES:
@@ -74,9 +90,23 @@ class Dashboard:
     def fact_transfers_focus(self) -> DataFrame:
         return facts.fact_transfers_focus(self.sources["transfers"], self.scope, ordered=False)
 
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """Newest in-league valuation per player and season."""
+        if self._snapshots is not None:
+            return self._snapshots
+        return facts.player_season_snapshots(self.sources["player_valuations"], self.sources["clubs"], self.scope)
+
+    @cached_property
+    def focus_snapshots(self) -> DataFrame:
+        """Newest focus-club valuation per player and season."""
+        if self._focus_snapshots is not None:
+            return self._focus_snapshots
+        return facts.focus_snapshots(self.sources["player_valuations"], self.scope)
+
     @cached_property
     def squad_rollup(self) -> DataFrame:
-        return facts.squad_values_by_club(self.sources["player_valuations"], self.sources["clubs"], self.scope)
+        return facts.squad_values_by_club(None, self.sources["clubs"], self.scope, snapshots=self.snapshots)
 
     @cached_property
     def fact_squad_valuations(self) -> DataFrame:
@@ -86,7 +116,8 @@ class Dashboard:
 
     @cached_property
     def kpi_focus_finances(self) -> DataFrame:
-        return kpis.kpi_focus_finances(self.sources["transfers"], self.sources["player_valuations"], self.scope, ordered=False)
+        squads = facts.focus_squad_by_season(None, self.scope, snapshots=self.focus_snapshots)
+        return kpis.kpi_focus_finances(self.sources["transfers"], None, self.scope, ordered=False, focus_squads=squads)
 
     @cached_property
     def kpi_league_averages(self) -> DataFrame:
@@ -102,6 +133,9 @@ class Dashboard:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in DASHBOARD_TABLES}
 
+    def state(self) -> dict[str, DataFrame]:
+        return {"player_season_snapshots": self.snapshots, "focus_snapshots": self.focus_snapshots}
+
 
 def order_table(name: str, df: DataFrame) -> DataFrame:
     order = [F.desc_nulls_last(c) if desc else F.asc_nulls_first(c) for c, desc in TABLE_ORDER.get(name, [])]
@@ -115,15 +149,55 @@ def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], staging_dir:
     return {name: spark.read.parquet(f"{staging_dir}/{name}") for name in tables}
 
 
-def publish_tables(spark: SparkSession, staged: dict[str, DataFrame], output_dir: str, csv: bool = True) -> DataFrame:
-    """Write the checked tables under output_dir/<name>, sorted, and as CSV under output_dir/csv/<name>."""
-    out = output_dir.rstrip("/")
+def version_path(output_dir: str, version: int) -> str:
+    return f"{output_dir.rstrip('/')}/versions/{int(version):06d}"
+
+
+def committed_version(spark: SparkSession, output_dir: str) -> int | None:
+    """Highest version whose committed marker exists, or None before the first build."""
+    try:
+        markers = spark.read.parquet(f"{output_dir.rstrip('/')}/versions/*/committed")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    return markers.agg(F.max("version")).first()[0]
+
+
+def read_version(spark: SparkSession, output_dir: str, version: int | None = None) -> dict[str, DataFrame]:
+    """The nine tables and the refresh state of a committed version (the current one by default)."""
+    if version is None:
+        version = committed_version(spark, output_dir)
+        if version is None:
+            raise FileNotFoundError(f"no committed dashboard under {output_dir}")
+    path = version_path(output_dir, version)
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in DASHBOARD_TABLES}
+    tables.update({f"state/{name}": spark.read.parquet(f"{path}/state/{name}") for name in STATE_TABLES})
+    return tables
+
+
+STATE_TABLES = ("player_season_snapshots", "focus_snapshots")
+
+
+def publish_version(
+    spark: SparkSession,
+    staged: dict[str, DataFrame],
+    state: dict[str, DataFrame],
+    output_dir: str,
+    csv: bool = True,
+) -> DataFrame:
+    """Write checked tables as the next version, sorted, with CSV copies and state; commit last."""
+    version = (committed_version(spark, output_dir) or 0) + 1
+    path = version_path(output_dir, version)
     for name, df in staged.items():
         ordered = order_table(name, df)
-        write_table(ordered, f"{out}/{name}")
+        write_table(ordered, f"{path}/{name}")
         if csv:
-            write_csv(ordered, f"{out}/csv/{name}")
-    return written_table_stats(spark, out, list(staged))
+            write_csv(ordered, f"{path}/csv/{name}")
+    for name, df in state.items():
+        write_table(df, f"{path}/state/{name}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(f"{path}/committed")
+    return written_table_stats(spark, path, list(staged))
 
 
 def build_and_export(
@@ -134,10 +208,15 @@ def build_and_export(
     csv: bool = True,
 ) -> DataFrame:
     """Build, check and publish the nine tables; returns (table_name, row_count, column_count)."""
-    tables = Dashboard(spark, sources, scope).tables()
-    staged = stage_tables(spark, tables, job_dir(spark, "staging", fresh=True))
+    staging = job_dir(spark, "staging", fresh=True)
+    first = Dashboard(spark, sources, scope)
+    state = stage_tables(spark, first.state(), f"{staging}/state")
+    dashboard = Dashboard(
+        spark, sources, scope, snapshots=state["player_season_snapshots"], focus_snapshots=state["focus_snapshots"]
+    )
+    staged = stage_tables(spark, dashboard.tables(), staging)
     raise_on_failure(spark, staged, scope)
-    return publish_tables(spark, staged, output_dir, csv)
+    return publish_version(spark, staged, state, output_dir, csv)
 
 
 def written_table_stats(spark: SparkSession, output_dir: str, names=DASHBOARD_TABLES) -> DataFrame:

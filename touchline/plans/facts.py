@@ -121,9 +121,16 @@ def player_season_snapshots(valuations: DataFrame, clubs: DataFrame, scope: Club
     )
 
 
-def squad_values_by_club(valuations: DataFrame, clubs: DataFrame, scope: ClubScope) -> DataFrame:
-    """Squad rollup per league club and season, before names, labels and flags."""
-    return squad_rollup(player_season_snapshots(valuations, clubs, scope), ["club_id", "season_start_year"])
+def squad_values_by_club(
+    valuations: DataFrame | None, clubs: DataFrame, scope: ClubScope, snapshots: DataFrame | None = None
+) -> DataFrame:
+    """Squad rollup per league club and season, before names, labels and flags.
+
+    snapshots may pass in an already built player_season_snapshots result.
+    """
+    if snapshots is None:
+        snapshots = player_season_snapshots(valuations, clubs, scope)
+    return squad_rollup(snapshots, ["club_id", "season_start_year"])
 
 
 def fact_squad_valuations(
@@ -159,15 +166,31 @@ def fact_squad_valuations(
     return out
 
 
-def focus_squad_by_season(valuations: DataFrame, scope: ClubScope) -> DataFrame:
-    """Focus club squad value per valuation season, at each player's newest focus-club row.
+def focus_snapshots(valuations: DataFrame, scope: ClubScope) -> DataFrame:
+    """Each player's newest focus-club valuation per season (same columns as player_season_snapshots).
 
-    The club filter comes first and reaches the Parquet scan; a player valued later
-    that season at another club still counts here.
+    The club filter comes first and reaches the Parquet scan.
     """
     focus_rows = valuations.where(F.col("current_club_id") == F.lit(scope.focus_club_id))
     newest = newest_valuations(with_season(focus_rows, scope), ["player_id", "season_start_year"])
-    rollup = squad_rollup(newest, ["season_start_year"])
+    return newest.select(
+        "player_id",
+        "season_start_year",
+        F.col("current_club_id").alias("club_id"),
+        F.col("date").alias("valuation_date"),
+        "market_value_in_eur",
+    )
+
+
+def focus_squad_by_season(valuations: DataFrame | None, scope: ClubScope, snapshots: DataFrame | None = None) -> DataFrame:
+    """Focus club squad value per valuation season, at each player's newest focus-club row.
+
+    A player valued later that season at another club still counts here.
+    snapshots may pass in an already built focus_snapshots result.
+    """
+    if snapshots is None:
+        snapshots = focus_snapshots(valuations, scope)
+    rollup = squad_rollup(snapshots, ["season_start_year"])
     return rollup.select(
         "season_start_year",
         season_label(F.col("season_start_year")).alias("season_label"),

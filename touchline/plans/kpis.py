@@ -36,7 +36,11 @@ LEAGUE_KPI_COLUMNS = (
 
 
 def kpi_focus_finances(
-    transfers: DataFrame, valuations: DataFrame, scope: ClubScope, ordered: bool = True
+    transfers: DataFrame,
+    valuations: DataFrame | None,
+    scope: ClubScope,
+    ordered: bool = True,
+    focus_squads: DataFrame | None = None,
 ) -> DataFrame:
     """The focus club's flows per transfer season, with its squad value where seasons join.
 
@@ -44,9 +48,12 @@ def kpi_focus_finances(
     squad year Y attaches to a season whose first four characters are Y, so
     two-digit labels such as '25/26' never get squad figures; 'normalized'
     parses the label to a start year first and adds season_start_year.
+    focus_squads may pass in an already built focus_squad_by_season result.
     """
     flows = focus_season_flows(transfers, scope.focus_club_id)
-    squads = focus_squad_by_season(valuations, scope).where(F.col("season_start_year").isNotNull())
+    if focus_squads is None:
+        focus_squads = focus_squad_by_season(valuations, scope)
+    squads = focus_squads.where(F.col("season_start_year").isNotNull())
     squad_cols = ["total_squad_value_eur", "avg_player_value_eur", "max_player_value_eur", "squad_size_valued"]
     if scope.season_match == "literal":
         right = squads.select(year_join_key(F.col("season_start_year")).alias("_season_key"), *squad_cols)

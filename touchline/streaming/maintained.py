@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from touchline.config import ClubScope
 from touchline.functions import fee_or_zero, negate, season_start_year
 from touchline.operators.flows import involving_club, transfer_legs
+from touchline.operators.joins import league_club_ids
 from touchline.operators.latest import newest_valuations
 from touchline.operators.rollups import squad_rollup
 from touchline.plans.facts import TRANSFER_PASS_THROUGH
@@ -107,14 +108,9 @@ def maintain_squad_values(
     tombstone and disappears.
     """
     clubs = read_source(spark, source_dir, "clubs")
-    league_ids = (
-        clubs.where(F.col("domestic_competition_id") == F.lit(scope.league_id))
-        .where(F.col("club_id").isNotNull())
-        .select(F.col("club_id").alias("current_club_id"))
-        .distinct()
-    )
+    league_ids = league_club_ids(clubs, scope).withColumnRenamed("club_id", "current_club_id")
     valuations = read_stream(spark, source_dir, "player_valuations")
-    in_league = valuations.join(F.broadcast(league_ids), "current_club_id", "left_semi")
+    in_league = valuations.join(league_ids, "current_club_id", "left_semi")
     with_year = in_league.withColumn("season_start_year", season_start_year(F.col("date"), scope.season_start_month))
     newest = newest_valuations(with_year, ["player_id", "season_start_year"], method="aggregate")
     changes = newest.select(
