@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_SCOPE, ClubScope
 from touchline.operators.flows import club_season_ledger as ledger_of
-from touchline.plans import analytics, audits, build, dimensions, facts, kpis, measures, quality
+from touchline.plans import accounting, analytics, audits, build, dimensions, facts, kpis, matches, measures, quality
 from touchline.schemas import DASHBOARD_TABLES
 from touchline.sources import count_rows, load_sources, raw_column_counts, register_raw_views
 from touchline.streaming import maintained
@@ -421,3 +421,19 @@ def focus_transfer_feed_stream(
     work = work_dir or job_dir(spark, "streams", "focus_feed", fresh=True)
     maintained.maintain_focus_feed(spark, source_dir, work, scope)
     return maintained.read_focus_feed(spark, work)
+
+
+# Match results and transfer accounting
+
+def match_performance_join(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
+    """Per league club and season: match results beside the club's transfer flows."""
+    t = _load(spark, source_dir, "games", "club_games", "clubs", "transfers")
+    if "games" not in t:
+        raise FileNotFoundError(f"games not found under {source_dir}")
+    return matches.match_performance(t["games"], t.get("club_games"), t["clubs"], t["transfers"], scope)
+
+
+def amortised_cost_and_pretax_loss(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
+    """Per season: the focus club's amortisation charge, disposal profit and transfer result."""
+    t = _load(spark, source_dir, "transfers", "players")
+    return accounting.focus_transfer_accounts(t["transfers"], t["players"], scope)
