@@ -36,13 +36,16 @@ def _run_key(source_dir: str, scope: ClubScope) -> str:
 # Sources, views and the whole run
 
 def load_sources_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows read per source; a missing required source raises, optional ones may be absent."""
-    return count_rows(load_sources(spark, source_dir))
+    """Rows read per source; a missing required source raises, optional ones may be absent.
+
+    Values are converted one by one, so a value that cannot take its declared type is NULL.
+    """
+    return count_rows(load_sources(spark, source_dir, coerce=True))
 
 
 def register_raw_views_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish raw_<name> views of every source and report the rows each view returns."""
-    tables = load_sources(spark, source_dir)
+    tables = load_sources(spark, source_dir, coerce=True)
     published = register_raw_views(tables)
     parts = [
         spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -66,7 +69,7 @@ def dashboard_build(
 
 def table_stats(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
     """Row and column counts of every source (as read) and every dashboard table (as built)."""
-    sources = load_sources(spark, source_dir)
+    sources = load_sources(spark, source_dir, coerce=True)
     columns = raw_column_counts(spark, source_dir, sources)
     inputs = count_rows(sources)
     input_cols = spark.createDataFrame(list(columns.items()), "table_name string, column_count int")

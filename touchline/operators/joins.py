@@ -15,14 +15,21 @@ from touchline.config import ClubScope
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Outcomes of size proofs, by the semantic hash of the proven plan, for this process.
+_proofs: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after proving the frame holds at most max_rows rows.
 
     The proof is a bounded count (it stops reading after max_rows + 1 rows), so it
-    stays cheap even when the frame turns out to be large.
+    stays cheap even when the frame turns out to be large. Its outcome is kept
+    per plan, so reading the same dimension again does not count it again.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _proofs:
+        _proofs[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _proofs[key] else df
 
 
 # League dimensions already proven small, per clubs frame and league code, so the
@@ -38,14 +45,18 @@ def _memo(clubs: DataFrame, key: tuple, build) -> DataFrame:
 
 
 def league_club_ids(clubs: DataFrame, scope: ClubScope) -> DataFrame:
-    """Distinct ids of league clubs: clubs rows whose competition equals the league exactly."""
+    """Ids of league clubs: clubs rows whose competition equals the league exactly.
+
+    An id may repeat if the clubs table repeats a club; every use is a semi-join
+    or a membership test, which a repeat cannot change, so no distinct shuffle
+    is spent on it.
+    """
 
     def build() -> DataFrame:
         ids = (
             clubs.where(F.col("domestic_competition_id") == F.lit(scope.league_id))
             .where(F.col("club_id").isNotNull())
             .select("club_id")
-            .distinct()
         )
         return bounded_broadcast(ids)
 
@@ -67,10 +78,15 @@ def league_club_names(clubs: DataFrame, scope: ClubScope) -> DataFrame:
     return _memo(clubs, ("names", scope.league_id), build)
 
 
-def mark_membership(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean column that is true when df[key] is one of ids.club_id (NULL key gives false).
+def is_member(key: str, ids: DataFrame) -> F.Column:
+    """True when the key is one of ids.club_id, false otherwise (a NULL key gives false).
 
-    ids must hold distinct values, so the left join never repeats a row.
+    Planned as an existence join against the (broadcast) ids, so a repeated id
+    never repeats a row.
     """
-    marked = ids.select(F.col("club_id").alias(key), F.lit(True).alias(flag))
-    return df.join(marked, on=key, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return F.coalesce(F.col(key).isin(ids.select("club_id")), F.lit(False))
+
+
+def mark_membership(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean column that is true when df[key] is one of ids.club_id (NULL key gives false)."""
+    return df.withColumn(flag, is_member(key, ids))

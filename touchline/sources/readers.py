@@ -93,10 +93,45 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parque
     raise ValueError(f"unsupported source format {fmt!r}")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
-    """One source with its declared schema, every declared column bound by name."""
+def _without_nan(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Floating NaN becomes NULL; other columns pass through untouched."""
+    cols = []
+    for field in schema.fields:
+        col = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            col = F.nanvl(col, F.lit(None).cast(field.dataType)).alias(field.name)
+        cols.append(col)
+    return df.select(*cols)
+
+
+def read_source(
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    fmt: str = "parquet",
+    multiline: bool = False,
+    coerce: bool = False,
+) -> DataFrame:
+    """One source with its declared schema, every declared column bound by name.
+
+    Parquet is read with the declared schema: columns bind by name, extra
+    columns are never read and a missing column is NULL, with no schema
+    inference. A stored type that Spark cannot widen to the declared one fails
+    the read; coerce=True instead infers the stored schema and converts value by
+    value, so an unreadable value becomes NULL. CSV is always converted value by value.
+    """
+    schema = source_schema(name)
+    if fmt == "parquet" and not coerce:
+        path = source_path(source_dir, name, fmt)
+        try:
+            raw = spark.read.schema(schema).parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                raise MissingSourceError(f"source table '{name}' not found at {path}") from err
+            raise
+        return _without_nan(raw, schema)
     raw = read_raw(spark, source_dir, name, fmt, multiline)
-    return _conform(raw, source_schema(name), from_text=(fmt == "csv"))
+    return _conform(raw, schema, from_text=(fmt == "csv"))
 
 
 def load_sources(
@@ -104,12 +139,13 @@ def load_sources(
     source_dir: str,
     fmt: str = "parquet",
     names: Iterable[str] = ALL_SOURCES,
+    coerce: bool = False,
 ) -> dict[str, DataFrame]:
     """Lazily open the sources. A missing required source raises; optional ones may be absent."""
     tables: dict[str, DataFrame] = {}
     for name in names:
         try:
-            tables[name] = read_source(spark, source_dir, name, fmt)
+            tables[name] = read_source(spark, source_dir, name, fmt, coerce=coerce)
         except MissingSourceError:
             if name in REQUIRED_SOURCES:
                 raise
