@@ -32,8 +32,8 @@ from touchline.workspace import job_dir
 TABLE_ORDER = {
     "dim_clubs": [("club_name", False), ("club_id", False)],
     "dim_players": [("player_name", False), ("player_id", False)],
-    "fact_transfers_league": [("transfer_date", True)],
-    "fact_transfers_focus": [("transfer_date", True)],
+    "fact_transfers_league": list(facts.TRANSFER_ORDER),
+    "fact_transfers_focus": list(facts.TRANSFER_ORDER),
     "fact_squad_valuations": [("season_start_year", True), ("total_squad_value_eur", True), ("club_id", False)],
     "kpi_focus_finances": [("transfer_season", True)],
     "kpi_league_averages": [("transfer_season", True), ("group_label", False)],

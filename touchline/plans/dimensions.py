@@ -34,7 +34,7 @@ def dim_clubs(clubs: DataFrame, scope: ClubScope, ordered: bool = True) -> DataF
         club_flag(club, scope.focus_club_id).alias("is_focus"),
         peer_flag(club, scope.peer_club_ids).alias("is_peer"),
     )
-    return out.orderBy(F.asc_nulls_first("club_name")) if ordered else out
+    return out.orderBy(F.asc_nulls_first("club_name"), F.asc_nulls_first("club_id")) if ordered else out
 
 
 def dim_competitions(competitions: DataFrame) -> DataFrame:
@@ -81,4 +81,4 @@ def dim_players(players: DataFrame, clubs: DataFrame, scope: ClubScope, ordered:
         club_flag(club, scope.focus_club_id).alias("is_focus_player"),
         peer_flag(club, scope.peer_club_ids).alias("is_peer_player"),
     )
-    return out.orderBy(F.asc_nulls_first("player_name")) if ordered else out
+    return out.orderBy(F.asc_nulls_first("player_name"), F.asc_nulls_first("player_id")) if ordered else out

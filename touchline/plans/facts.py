@@ -66,6 +66,21 @@ def league_transfers(transfers: DataFrame, clubs: DataFrame, scope: ClubScope) -
     return marked.where(F.col("buyer_in_league") | F.col("seller_in_league"))
 
 
+# Newest move first; the trailing keys only break ties, so that the range
+# partitioner can split a busy transfer-deadline day across tasks.
+TRANSFER_ORDER = (
+    ("transfer_date", True),
+    ("player_id", False),
+    ("from_club_id", False),
+    ("to_club_id", False),
+    ("transfer_fee", False),
+)
+
+
+def order_transfers(df: DataFrame) -> DataFrame:
+    return df.orderBy(*[F.desc_nulls_last(c) if desc else F.asc_nulls_first(c) for c, desc in TRANSFER_ORDER])
+
+
 def fact_transfers_league(transfers: DataFrame, clubs: DataFrame, scope: ClubScope, ordered: bool = True) -> DataFrame:
     """League moves with focus/peer signing and departure flags and the focus club's signed fee."""
     src, dst = F.col("from_club_id"), F.col("to_club_id")
@@ -78,7 +93,7 @@ def fact_transfers_league(transfers: DataFrame, clubs: DataFrame, scope: ClubSco
         peer_flag(src, scope.peer_club_ids).alias("peer_departure"),
         signed_fee(src, dst, F.col("transfer_fee"), scope.focus_club_id).alias("focus_net_fee"),
     )
-    return out.orderBy(F.desc_nulls_last("transfer_date")) if ordered else out
+    return order_transfers(out) if ordered else out
 
 
 def fact_transfers_focus(transfers: DataFrame, scope: ClubScope, ordered: bool = True) -> DataFrame:
@@ -94,7 +109,7 @@ def fact_transfers_focus(transfers: DataFrame, scope: ClubScope, ordered: bool =
         F.when(buys, F.lit("IN")).otherwise(F.lit("OUT")).alias("transfer_direction"),
         F.when(buys, fee0).otherwise(negate(fee0)).alias("net_fee_eur"),
     )
-    return out.orderBy(F.desc_nulls_last("transfer_date")) if ordered else out
+    return order_transfers(out) if ordered else out
 
 
 def with_season(valuations: DataFrame, scope: ClubScope) -> DataFrame:

@@ -583,6 +583,125 @@ SELECT (SELECT season_start_year FROM latest) AS latest_season_year,
        (SELECT income_share_pct FROM share) AS income_share_pct
 """
 
+CHECK_PEERS_PRESENT = "WITH dc AS (" + DIM_CLUBS + f"""),
+missing AS (
+    SELECT DISTINCT p.club_id FROM (SELECT unnest([631, 11, 31, 281, 985, 148]) AS club_id) p
+    WHERE p.club_id NOT IN (SELECT club_id FROM dc WHERE is_peer = 1 AND club_id IS NOT NULL)
+)
+SELECT 'peers_present' AS check, CAST(count(*) AS BIGINT) AS violations, count(*) = 0 AS passed,
+       coalesce(list(CAST(club_id AS BIGINT) ORDER BY club_id), []) AS missing_ids
+FROM missing
+"""
+
+CHECK_PEERS_PRESENT_ROW = """SELECT "check", violations, passed FROM (""" + CHECK_PEERS_PRESENT + ")"
+
+VALIDATE_OUTPUTS = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})"
+    for q in (
+        CHECK_LATEST_VALUATION_UNIQUE,
+        CHECK_RECENT_FOCUS_SQUAD,
+        CHECK_LEAGUE_FEES_NON_NEGATIVE,
+        CHECK_DIM_CLUBS_LEAGUE_ONLY,
+        CHECK_PEERS_PRESENT_ROW,
+        CHECK_CLUB_IDS_UNIQUE,
+    )
+)
+
+SOURCE_NAMES = ("competitions", "clubs", "players", "player_valuations", "transfers", "games", "club_games")
+
+LOAD_SOURCES = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCE_NAMES
+)
+
+REGISTER_RAW_VIEWS = "\nUNION ALL\n".join(
+    f"SELECT 'raw_{name}' AS view_name, '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCE_NAMES
+)
+
+# Built tables with their column counts, in publishing order.
+DASHBOARD_OUTPUTS = (
+    ("dim_clubs", DIM_CLUBS, 15),
+    ("dim_competitions", DIM_COMPETITIONS, 6),
+    ("fact_player_valuations", FACT_PLAYER_VALUATIONS, 9),
+    ("dim_players", DIM_PLAYERS, 20),
+    ("fact_transfers_league", FACT_TRANSFERS_LEAGUE, 15),
+    ("fact_transfers_focus", FACT_TRANSFERS_FOCUS, 12),
+    ("fact_squad_valuations", FACT_SQUAD_VALUATIONS, 10),
+    ("kpi_focus_finances", KPI_FOCUS_FINANCES, 10),
+    ("kpi_league_averages", KPI_LEAGUE_AVERAGES, 8),
+)
+
+DASHBOARD_BUILD = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count, CAST({cols} AS INTEGER) AS column_count"
+    for name, sql, cols in DASHBOARD_OUTPUTS
+)
+
+TABLE_STATS = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{name}' AS table_name, 'input' AS kind, (SELECT count(*) FROM {name}) AS row_count, "
+        f"CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{name}') AS INTEGER) AS column_count"
+        for name in SOURCE_NAMES
+    ]
+    + [
+        f"SELECT '{name}' AS table_name, 'output' AS kind, (SELECT count(*) FROM ({sql})) AS row_count, "
+        f"CAST({cols} AS INTEGER) AS column_count"
+        for name, sql, cols in DASHBOARD_OUTPUTS
+    ]
+)
+
+LATEST_VALUATION_STREAM = "WITH fpv AS (" + FACT_PLAYER_VALUATIONS + """)
+SELECT player_id, valuation_date, market_value_in_eur, current_club_id, current_club_name,
+       player_club_domestic_competition_id
+FROM fpv
+"""
+
+SQUAD_VALUE_STREAM = f"""
+WITH {SQUAD_ROLLUP}
+SELECT club_id, season_start_year, player_count, total_squad_value_eur, avg_player_value_eur, max_player_value_eur
+FROM squads
+"""
+
+MATCH_PERFORMANCE_JOIN = f"""
+WITH {LEAGUE_IDS}, {LEDGER},
+sides AS (
+    SELECT game_id, season, home_club_id AS club_id, home_club_goals AS gf, away_club_goals AS ga FROM games
+    UNION ALL
+    SELECT game_id, season, away_club_id, away_club_goals, home_club_goals FROM games
+),
+results AS (
+    SELECT club_id, season AS season_start_year, count(*) AS matches,
+           count(*) FILTER (WHERE gf > ga) AS wins, count(*) FILTER (WHERE gf = ga) AS draws,
+           count(*) FILTER (WHERE gf < ga) AS losses, CAST(sum(gf) AS BIGINT) AS goals_for,
+           CAST(sum(ga) AS BIGINT) AS goals_against,
+           CAST(sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 WHEN gf < ga THEN 0 END) AS BIGINT) AS points
+    FROM sides WHERE club_id IN (SELECT club_id FROM league_ids) GROUP BY 1, 2
+),
+flows AS (
+    SELECT club_id, {parsed_season('transfer_season')} AS season_start_year, sum(spend_eur) AS spend_eur,
+           sum(income_eur) AS income_eur, sum(signings) AS signings, sum(departures) AS departures
+    FROM ledger WHERE {parsed_season('transfer_season')} IS NOT NULL GROUP BY 1, 2
+),
+recorded AS (
+    SELECT s.club_id, g.season AS season_start_year, count(*) AS recorded_sides
+    FROM (SELECT DISTINCT club_id, game_id FROM club_games WHERE club_id IS NOT NULL) s
+    JOIN games g ON g.game_id = s.game_id GROUP BY 1, 2
+),
+names AS (SELECT club_id, min(name) AS club_name FROM clubs WHERE domestic_competition_id = 'GB1' GROUP BY club_id)
+SELECT r.club_id, n.club_name, r.season_start_year,
+       CAST(r.season_start_year AS VARCHAR) || '/' || CAST(r.season_start_year + 1 AS VARCHAR) AS season_label,
+       r.matches, r.wins, r.draws, r.losses, r.goals_for, r.goals_against, r.goals_for - r.goals_against AS goal_difference,
+       r.points, CAST(r.points AS DOUBLE) / r.matches AS points_per_match,
+       coalesce(f.spend_eur, 0.0) AS spend_eur, coalesce(f.income_eur, 0.0) AS income_eur,
+       coalesce(f.spend_eur, 0.0) - coalesce(f.income_eur, 0.0) AS net_spend_eur,
+       CAST(coalesce(f.signings, 0) AS BIGINT) AS signings, CAST(coalesce(f.departures, 0) AS BIGINT) AS departures,
+       CASE WHEN r.points > 0 THEN (coalesce(f.spend_eur, 0.0) - coalesce(f.income_eur, 0.0)) / r.points END
+           AS net_spend_per_point_eur,
+       CAST(coalesce(c.recorded_sides, 0) AS BIGINT) AS recorded_sides
+FROM results r
+JOIN names n ON n.club_id = r.club_id
+LEFT JOIN flows f ON f.club_id = r.club_id AND f.season_start_year = r.season_start_year
+LEFT JOIN recorded c ON c.club_id = r.club_id AND c.season_start_year = r.season_start_year
+"""
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "dim_clubs": DIM_CLUBS,
@@ -637,4 +756,16 @@ REFERENCE_SQL = {
     "peer_club_season_comparison": PEER_CLUB_SEASON_COMPARISON,
     "net_spend_vs_cohorts": NET_SPEND_VS_COHORTS,
     "dashboard_headline_figures": DASHBOARD_HEADLINE_FIGURES,
+    "check_peers_present": CHECK_PEERS_PRESENT,
+    "validate_outputs": VALIDATE_OUTPUTS,
+    "load_sources": LOAD_SOURCES,
+    "register_raw_views": REGISTER_RAW_VIEWS,
+    "table_stats": TABLE_STATS,
+    "dashboard_build": DASHBOARD_BUILD,
+    "dashboard_incremental_refresh": DASHBOARD_BUILD,
+    "latest_valuation_stream": LATEST_VALUATION_STREAM,
+    "squad_value_stream": SQUAD_VALUE_STREAM,
+    "club_season_ledger_stream": CLUB_SEASON_LEDGER,
+    "focus_transfer_feed_stream": FACT_TRANSFERS_FOCUS,
+    "match_performance_join": MATCH_PERFORMANCE_JOIN,
 }
