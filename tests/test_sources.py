@@ -58,3 +58,12 @@ def test_nan_reads_as_null(spark, tmp_path):
     got = read_source(spark, str(tmp_path), "player_valuations").orderBy("player_id").select("market_value_in_eur").collect()
     assert [r[0] for r in got] == [None, 5.0]
     assert read_source(spark, str(tmp_path), "player_valuations").where(F.col("date").isNull()).count() == 2
+
+
+def test_sql_users_query_raw_views(spark, data_root):
+    from touchline.sources import run_sql
+
+    tables = load_sources(spark, f"{data_root}/sf0.001", names=("clubs", "transfers"))
+    df = run_sql(spark, tables, "SELECT count(*) AS n FROM raw_transfers t JOIN raw_clubs c ON c.club_id = t.to_club_id")
+    joined = tables["transfers"].join(tables["clubs"], tables["transfers"]["to_club_id"] == tables["clubs"]["club_id"]).count()
+    assert df.first()["n"] == joined

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_SCOPE, ClubScope
 from touchline.operators.flows import club_season_ledger as ledger_of
-from touchline.plans import accounting, analytics, audits, build, dimensions, facts, kpis, matches, measures, quality
+from touchline.plans import accounting, analytics, audits, build, dimensions, facts, kpis, matches, measures, quality, trends
 from touchline.schemas import DASHBOARD_TABLES
 from touchline.sources import count_rows, load_sources, raw_column_counts, register_raw_views
 from touchline.streaming import maintained
@@ -440,3 +440,16 @@ def amortised_cost_and_pretax_loss(spark: SparkSession, source_dir: str, scope:
     """Per season: the focus club's amortisation charge, disposal profit and transfer result."""
     t = _load(spark, source_dir, "transfers", "players")
     return accounting.focus_transfer_accounts(t["transfers"], t["players"], scope)
+
+
+# Figures over time
+
+def focus_cumulative_net_spend(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
+    """Running net spend of the focus club against the peer-group mean of running totals."""
+    return trends.focus_cumulative_net_spend(_load(spark, source_dir, "transfers")["transfers"], scope)
+
+
+def squad_value_change(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
+    """Season-over-season squad value change per league club."""
+    t = _load(spark, source_dir, "player_valuations", "clubs")
+    return trends.squad_value_change(facts.fact_squad_valuations(t["player_valuations"], t["clubs"], scope, ordered=False))

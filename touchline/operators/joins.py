@@ -90,3 +90,18 @@ def is_member(key: str, ids: DataFrame) -> F.Column:
 def mark_membership(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add a boolean column that is true when df[key] is one of ids.club_id (NULL key gives false)."""
     return df.withColumn(flag, is_member(key, ids))
+
+
+def star_join(fact: DataFrame, dim: DataFrame, fact_key: str, role: str, dim_key: str = "club_id") -> DataFrame:
+    """Left-join a dimension to a fact in one role, prefixing the dimension's columns with the role.
+
+    The dimension is reduced to one row per key first (so a repeated dimension
+    row cannot repeat fact rows) and broadcast after a size check. Left, because
+    facts reach clubs and players the dimension does not cover.
+    """
+    attrs = [c for c in dim.columns if c != dim_key]
+    one_per_key = dim.where(F.col(dim_key).isNotNull()).groupBy(dim_key).agg(*[F.min(c).alias(c) for c in attrs])
+    renamed = bounded_broadcast(
+        one_per_key.select(F.col(dim_key).alias(fact_key), *[F.col(c).alias(f"{role}_{c}") for c in attrs])
+    )
+    return fact.join(renamed, fact_key, "left")

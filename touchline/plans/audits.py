@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import ClubScope
 from touchline.functions import fee_or_zero, gap_pct, parse_season_start, season_start_year
-from touchline.operators.joins import bounded_broadcast, league_club_ids
+from touchline.operators.joins import bounded_broadcast, league_club_ids, star_join
 
 
 def orphan_valuations(valuations: DataFrame, players: DataFrame) -> DataFrame:
@@ -154,38 +154,23 @@ def focus_transfers_with_latest_value(fact_transfers_focus: DataFrame, fact_play
 
 
 def league_transfers_star_view(fact_transfers_league: DataFrame, dim_clubs: DataFrame) -> DataFrame:
-    """League moves joined to the club dimension as seller and as buyer.
-
-    The dimension is reduced to one row per club id, so a repeated club row
-    cannot repeat a move, and broadcast after a size check.
-    """
-    clubs = bounded_broadcast(
-        dim_clubs.where(F.col("club_id").isNotNull())
-        .groupBy("club_id")
-        .agg(F.min("club_name").alias("club_name"), F.max("is_peer").alias("is_peer"))
-    )
-    sellers = clubs.select(
-        F.col("club_id").alias("from_club_id"), F.col("club_name").alias("seller_club_name"), F.col("is_peer").alias("seller_is_peer")
+    """League moves joined to the club dimension as seller and as buyer."""
+    clubs = dim_clubs.select("club_id", "club_name", "is_peer")
+    moves = fact_transfers_league.select(
+        "player_id", "transfer_date", "transfer_season", "from_club_id", "to_club_id", "transfer_fee"
     )
-    buyers = clubs.select(
-        F.col("club_id").alias("to_club_id"), F.col("club_name").alias("buyer_club_name"), F.col("is_peer").alias("buyer_is_peer")
-    )
-    return (
-        fact_transfers_league.select("player_id", "transfer_date", "transfer_season", "from_club_id", "to_club_id", "transfer_fee")
-        .join(sellers, "from_club_id", "left")
-        .join(buyers, "to_club_id", "left")
-        .select(
-            "player_id",
-            "transfer_date",
-            "transfer_season",
-            "from_club_id",
-            "to_club_id",
-            "transfer_fee",
-            "seller_club_name",
-            "seller_is_peer",
-            "buyer_club_name",
-            "buyer_is_peer",
-        )
+    joined = star_join(star_join(moves, clubs, "from_club_id", "seller"), clubs, "to_club_id", "buyer")
+    return joined.select(
+        "player_id",
+        "transfer_date",
+        "transfer_season",
+        "from_club_id",
+        "to_club_id",
+        "transfer_fee",
+        "seller_club_name",
+        "seller_is_peer",
+        "buyer_club_name",
+        "buyer_is_peer",
     )
 
 

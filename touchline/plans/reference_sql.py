@@ -702,6 +702,45 @@ LEFT JOIN flows f ON f.club_id = r.club_id AND f.season_start_year = r.season_st
 LEFT JOIN recorded c ON c.club_id = r.club_id AND c.season_start_year = r.season_start_year
 """
 
+FOCUS_CUMULATIVE_NET_SPEND = f"""
+WITH {LEDGER},
+per_club AS (
+    SELECT club_id, {parsed_season('transfer_season')} AS season_start_year, sum(net_spend_eur) AS net
+    FROM ledger WHERE club_id IN {PEERS} AND {parsed_season('transfer_season')} IS NOT NULL GROUP BY 1, 2
+),
+years AS (SELECT DISTINCT season_start_year FROM per_club),
+firsts AS (SELECT club_id, min(season_start_year) AS first_year FROM per_club GROUP BY club_id),
+running AS (
+SELECT y.season_start_year,
+       CAST(y.season_start_year AS VARCHAR) || '/' || CAST(y.season_start_year + 1 AS VARCHAR) AS season_label,
+       coalesce((SELECT net FROM per_club p WHERE p.club_id = 631 AND p.season_start_year = y.season_start_year), 0.0)
+           AS focus_net_spend_eur,
+       CASE WHEN EXISTS (SELECT 1 FROM per_club p WHERE p.club_id = 631 AND p.season_start_year <= y.season_start_year)
+            THEN (SELECT sum(net) FROM per_club p WHERE p.club_id = 631 AND p.season_start_year <= y.season_start_year) END
+           AS focus_cumulative_net_spend_eur,
+       (SELECT sum(net) FROM per_club p WHERE p.season_start_year <= y.season_start_year)
+         / (SELECT count(*) FROM firsts f WHERE f.first_year <= y.season_start_year) AS peer_avg_cumulative_net_spend_eur
+FROM years y
+)
+SELECT *, CASE WHEN peer_avg_cumulative_net_spend_eur <> 0
+               THEN 100.0 * (focus_cumulative_net_spend_eur - peer_avg_cumulative_net_spend_eur)
+                    / peer_avg_cumulative_net_spend_eur END AS gap_pct
+FROM running
+"""
+
+SQUAD_VALUE_CHANGE = f"""
+WITH {SQUAD_ROLLUP}
+SELECT s.club_id, s.club_name, s.season_start_year, s.total_squad_value_eur,
+       p.total_squad_value_eur AS previous_squad_value_eur,
+       s.total_squad_value_eur - p.total_squad_value_eur AS change_eur,
+       CASE WHEN p.total_squad_value_eur <> 0
+            THEN 100.0 * (s.total_squad_value_eur - p.total_squad_value_eur) / p.total_squad_value_eur END AS change_pct,
+       s.is_focus, s.is_peer
+FROM squads s
+LEFT JOIN squads p ON p.club_id = s.club_id AND p.season_start_year = s.season_start_year - 1
+WHERE s.season_start_year IS NOT NULL
+"""
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "dim_clubs": DIM_CLUBS,
@@ -768,4 +807,6 @@ REFERENCE_SQL = {
     "club_season_ledger_stream": CLUB_SEASON_LEDGER,
     "focus_transfer_feed_stream": FACT_TRANSFERS_FOCUS,
     "match_performance_join": MATCH_PERFORMANCE_JOIN,
+    "focus_cumulative_net_spend": FOCUS_CUMULATIVE_NET_SPEND,
+    "squad_value_change": SQUAD_VALUE_CHANGE,
 }

@@ -8,6 +8,7 @@ from touchline.sources.readers import (
     read_raw,
     read_source,
     register_raw_views,
+    run_sql,
     source_path,
 )
 from touchline.sources.writers import csv_ready, write_csv, write_table
@@ -21,6 +22,7 @@ __all__ = [
     "read_raw",
     "read_source",
     "register_raw_views",
+    "run_sql",
     "source_path",
     "write_csv",
     "write_table",

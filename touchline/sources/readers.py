@@ -182,3 +182,9 @@ def register_raw_views(tables: dict[str, DataFrame], prefix: str = "raw_") -> li
         df.createOrReplaceTempView(view)
         published.append((view, name))
     return published
+
+
+def run_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str, prefix: str = "raw_") -> DataFrame:
+    """Run a SQL query over the sources, published first as prefix + table name views."""
+    register_raw_views(tables, prefix)
+    return spark.sql(text)
