@@ -8,7 +8,10 @@ from oracle import normalized_rows
 
 from touchline import jobs
 from touchline.config import DEFAULT_SCOPE
+from pyspark.sql import types as T
+
 from touchline.streaming import maintained
+from touchline.streaming.changelog import ChangelogTable
 
 PARTS = 4
 
@@ -80,3 +83,40 @@ def test_focus_feed_neither_loses_nor_repeats(spark, source, data_root, tmp_path
     maintained.maintain_focus_feed(spark, source, work, DEFAULT_SCOPE)
     got = maintained.read_focus_feed(spark, work)
     assert same(got, jobs.fact_transfers_focus(spark, f"{data_root}/sf0.01"))
+
+
+def test_squad_stream_with_base_versions(spark, source, data_root, tmp_path):
+    work = str(tmp_path / "work")
+    split_source(data_root, source, "player_valuations", first=3)
+    maintained.maintain_squad_values(spark, source, work, DEFAULT_SCOPE, compact_every=2)
+    split_source(data_root, source, "player_valuations")
+    maintained.maintain_squad_values(spark, source, work, DEFAULT_SCOPE, compact_every=2)
+    table = maintained.squad_table(f"{work}/squad_values")
+    assert table.base_ids(spark) == [1, 3]
+    want = jobs.fact_squad_valuations(spark, f"{data_root}/sf0.01")
+    assert same(table.read(spark), want.select(*table.read(spark).columns))
+
+
+def test_changelog_base_versions_match_change_sets(spark, tmp_path):
+    schema = T.StructType.fromDDL("k BIGINT, v STRING")
+    plain = ChangelogTable(str(tmp_path / "plain"), ["k"], schema)
+    compacted = ChangelogTable(str(tmp_path / "compacted"), ["k"], schema, compact_every=2)
+    batches = [
+        ([(1, "a"), (2, "b"), (None, "n")], []),
+        ([(2, "b2"), (3, "c")], []),
+        ([(4, "d")], [(1,)]),
+        ([(1, "a2"), (None, "n2")], [(3,)]),
+        ([], [(4,), (2,)]),
+    ]
+    for batch_id, (rows, gone) in enumerate(batches):
+        changes = spark.createDataFrame(rows, schema)
+        deleted = spark.createDataFrame(gone, "k BIGINT") if gone else None
+        for table in (plain, compacted):
+            table.write_batch(changes, batch_id, deleted)
+        for before in range(batch_id + 2):
+            assert same(compacted.read(spark, before_batch=before), plain.read(spark, before_batch=before))
+    assert compacted.base_ids(spark) == [1, 3]
+    # A replayed batch rewrites its change set and its base from older versions.
+    compacted.write_batch(spark.createDataFrame(batches[3][0], schema), 3, spark.createDataFrame(batches[3][1], "k BIGINT"))
+    assert same(compacted.read(spark), plain.read(spark))
+    assert sorted(tuple(r) for r in compacted.read(spark).collect() if r.k is not None) == [(1, "a2")]

@@ -6,10 +6,20 @@ replacing that folder if the batch is replayed after a failure, so a batch is
 applied exactly once however often it runs. Readers see, per key, the row of
 the highest batch id, minus tombstones. Writing costs the size of the change,
 not of the table.
+
+So that reads do not grow with the number of batches, the table is compacted
+every ``compact_every`` batches: the current table is written once, in full,
+as a base version under ``<path>/_base/through=<id>``. Readers start from the
+newest base and apply only the change sets written after it (partition
+pruning skips the older ones). The leading underscore keeps base folders out
+of the change sets' partition discovery. A base is written inside the batch
+it follows, before that batch commits, so a failure while writing it replays
+the batch, which writes the base again.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,14 +29,28 @@ from pyspark.sql import types as T
 
 BATCH_COLUMN = "change_batch"
 DELETED_COLUMN = "deleted"
+BASE_FOLDER = "_base"
+BASE_COLUMN = "through"
+_BASE_ID = re.compile(rf"/{BASE_COLUMN}=(\d+)/")
+
+
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
 class ChangelogTable:
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType):
-        """schema lists the table's own columns (keys included), without bookkeeping columns."""
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, compact_every: int | None = None):
+        """schema lists the table's own columns (keys included), without bookkeeping columns.
+
+        compact_every: write a base version after every that many batches (by
+        batch id); None never compacts.
+        """
+        if compact_every is not None and compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(
@@ -46,25 +70,60 @@ class ChangelogTable:
             )
             rows = rows.unionByName(tomb)
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
+        if self.compact_every is not None and (int(batch_id) + 1) % self.compact_every == 0:
+            self.compact(changes.sparkSession, int(batch_id))
+
+    def compact(self, spark: SparkSession, through_batch: int) -> None:
+        """Write the table as of through_batch (its changes included) as a base version.
 
-    def _versions(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        The base is built from older bases and change sets only, so writing it
+        again for the same batch never reads the folder it replaces.
+        """
+        current = self._current(spark, before_batch=int(through_batch) + 1, base_below=int(through_batch))
+        current.write.mode("overwrite").parquet(f"{self.path}/{BASE_FOLDER}/{BASE_COLUMN}={int(through_batch)}")
+
+    def base_ids(self, spark: SparkSession) -> list[int]:
+        """Batch ids that have a base version, ascending (read from the file listing, no job runs)."""
         try:
-            stored = spark.read.schema(self._stored_schema()).parquet(self.path)
+            files = spark.read.schema(self.schema).parquet(f"{self.path}/{BASE_FOLDER}").inputFiles()
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return spark.createDataFrame([], self._stored_schema())
+            if _missing(err):
+                return []
             raise
+        return sorted({int(m.group(1)) for f in files if (m := _BASE_ID.search(f))})
+
+    def _versions(self, spark: SparkSession, before_batch: int | None, base_below: int | None) -> DataFrame:
+        bases = [b for b in self.base_ids(spark) if base_below is None or b < base_below]
+        try:
+            stored = spark.read.schema(self._stored_schema()).parquet(self.path)
+        except AnalysisException as err:
+            if not _missing(err):
+                raise
+            stored = spark.createDataFrame([], self._stored_schema())
         if before_batch is not None:
             stored = stored.where(F.col(BATCH_COLUMN) < F.lit(int(before_batch)))
-        return stored
+        if not bases:
+            return stored
+        base_id = bases[-1]
+        base = spark.read.schema(self.schema).parquet(f"{self.path}/{BASE_FOLDER}/{BASE_COLUMN}={base_id}")
+        base = base.select(
+            *[f.name for f in self.schema.fields],
+            F.lit(False).alias(DELETED_COLUMN),
+            F.lit(base_id).cast("bigint").alias(BATCH_COLUMN),
+        )
+        return base.unionByName(stored.where(F.col(BATCH_COLUMN) > F.lit(base_id)))
+
+    def _current(self, spark: SparkSession, before_batch: int | None, base_below: int | None) -> DataFrame:
+        versions = self._versions(spark, before_batch, base_below)
+        newest = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_COLUMN))
+        latest = versions.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") == 1)
+        return latest.where(~F.col(DELETED_COLUMN)).select(*[f.name for f in self.schema.fields])
 
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """The current table: per key the newest version, tombstones dropped.
 
         before_batch limits the view to batches below that id, which is the
-        state a replayed batch must start from.
+        state a replayed batch must start from. Reading starts from the newest
+        base version below that batch.
         """
-        versions = self._versions(spark, before_batch)
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_COLUMN))
-        latest = versions.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") == 1)
-        return latest.where(~F.col(DELETED_COLUMN)).select(*[f.name for f in self.schema.fields])
+        return self._current(spark, before_batch, base_below=before_batch)

@@ -5,6 +5,8 @@ row per key, running sums per club-season) lives in Spark's checkpointed state
 store, so a restart resumes where the last committed micro-batch ended; the
 sinks are idempotent per batch id, so a replayed batch is never counted twice.
 No watermark is set: a late row, with an older date, is applied like any other.
+The keyed tables write a full base version every COMPACT_EVERY batches, so
+reading them costs the table plus the changes since the last base.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ SQUAD_DDL = (
     "club_id BIGINT, season_start_year INT, player_count BIGINT, total_squad_value_eur DOUBLE, "
     "avg_player_value_eur DOUBLE, max_player_value_eur DOUBLE"
 )
+# Batches between base versions of the keyed tables.
+COMPACT_EVERY = 20
+
 LEDGER_DDL = (
     "club_id BIGINT, transfer_season STRING, spend_eur DOUBLE, income_eur DOUBLE, net_spend_eur DOUBLE, "
     "signings BIGINT, departures BIGINT"
@@ -63,13 +68,15 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 # Newest valuation per player
 
-def latest_value_table(path: str) -> ChangelogTable:
-    return ChangelogTable(path, ["player_id"], T.StructType.fromDDL(LATEST_VALUE_DDL))
+def latest_value_table(path: str, compact_every: int | None = COMPACT_EVERY) -> ChangelogTable:
+    return ChangelogTable(path, ["player_id"], T.StructType.fromDDL(LATEST_VALUE_DDL), compact_every)
 
 
-def maintain_latest_valuations(spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True):
+def maintain_latest_valuations(
+    spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True, compact_every: int | None = COMPACT_EVERY
+):
     """Upsert each player's newest valuation into the latest-value table as valuation rows arrive."""
-    table = latest_value_table(f"{work_dir}/latest_value")
+    table = latest_value_table(f"{work_dir}/latest_value", compact_every)
     newest = newest_valuations(read_stream(spark, source_dir, "player_valuations"), ["player_id"], method="aggregate")
     changes = newest.select(
         "player_id",
@@ -89,16 +96,21 @@ def maintain_latest_valuations(spark: SparkSession, source_dir: str, work_dir: s
 
 # Squad value per league club and season
 
-def snapshot_table(path: str) -> ChangelogTable:
-    return ChangelogTable(path, ["player_id", "season_start_year"], T.StructType.fromDDL(SNAPSHOT_DDL))
+def snapshot_table(path: str, compact_every: int | None = COMPACT_EVERY) -> ChangelogTable:
+    return ChangelogTable(path, ["player_id", "season_start_year"], T.StructType.fromDDL(SNAPSHOT_DDL), compact_every)
 
 
-def squad_table(path: str) -> ChangelogTable:
-    return ChangelogTable(path, ["club_id", "season_start_year"], T.StructType.fromDDL(SQUAD_DDL))
+def squad_table(path: str, compact_every: int | None = COMPACT_EVERY) -> ChangelogTable:
+    return ChangelogTable(path, ["club_id", "season_start_year"], T.StructType.fromDDL(SQUAD_DDL), compact_every)
 
 
 def maintain_squad_values(
-    spark: SparkSession, source_dir: str, work_dir: str, scope: ClubScope, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str,
+    scope: ClubScope,
+    available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ):
     """Keep squad value per league club and season current, revising past seasons on late rows.
 
@@ -120,8 +132,8 @@ def maintain_squad_values(
         F.col("date").alias("valuation_date"),
         "market_value_in_eur",
     )
-    snapshots = snapshot_table(f"{work_dir}/snapshots")
-    squads = squad_table(f"{work_dir}/squad_values")
+    snapshots = snapshot_table(f"{work_dir}/snapshots", compact_every)
+    squads = squad_table(f"{work_dir}/squad_values", compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         keys = ["player_id", "season_start_year"]
@@ -147,11 +159,13 @@ def maintain_squad_values(
 
 # Transfer ledger per club and season
 
-def ledger_table(path: str) -> ChangelogTable:
-    return ChangelogTable(path, ["club_id", "transfer_season"], T.StructType.fromDDL(LEDGER_DDL))
+def ledger_table(path: str, compact_every: int | None = COMPACT_EVERY) -> ChangelogTable:
+    return ChangelogTable(path, ["club_id", "transfer_season"], T.StructType.fromDDL(LEDGER_DDL), compact_every)
 
 
-def maintain_club_season_ledger(spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True):
+def maintain_club_season_ledger(
+    spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True, compact_every: int | None = COMPACT_EVERY
+):
     """Upsert club-season spend, income, signings and departures as transfer rows arrive.
 
     The sums are streaming aggregation state, so each source row is counted once
@@ -165,7 +179,7 @@ def maintain_club_season_ledger(spark: SparkSession, source_dir: str, work_dir:
         F.sum("is_sell").cast("bigint").alias("departures"),
     )
     changes = totals.withColumn("net_spend_eur", F.col("spend_eur") - F.col("income_eur"))
-    table = ledger_table(f"{work_dir}/ledger")
+    table = ledger_table(f"{work_dir}/ledger", compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
