@@ -71,3 +71,41 @@ def test_transfer_accounts(spark):
         2027: (1, 100.0, 0, 0.0, 0.0, -100.0),
         2028: (1, 100.0, 0, 0.0, 0.0, -100.0),
     }
+
+
+def test_held_asset_matches_a_running_scan(spark):
+    """Every move's held asset equals a sequential scan over the player's moves in date order."""
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for player in (20, 21, None):
+        for _ in range(60):
+            date = None if rng.random() < 0.1 else D(2015 + rng.randrange(6), 1 + rng.randrange(12), 1 + rng.randrange(3))
+            buys = rng.random() < 0.5
+            fee = rng.choice([0.0, 10.0, 25.0, 40.0, None])
+            rows.append({
+                "player_id": player, "transfer_date": date, "transfer_season": None,
+                "from_club_id": 9 if buys else 1, "to_club_id": 1 if buys else 9, "transfer_fee": fee,
+            })
+    transfers = frame(spark, "transfers", rows)
+    players = frame(spark, "players", [{"player_id": 20, "name": "P20", "contract_expiration_date": D(2019, 6, 30)}])
+    got = accounting.focus_assets(transfers, players, SCOPE).collect()
+
+    def order(r):
+        return (r["transfer_date"] is not None, r["transfer_date"] or D.min, r["asset"] is None)
+
+    by_player = {}
+    for r in got:
+        by_player.setdefault(r["player_id"], []).append(r)
+    checked = 0
+    for moves in by_player.values():
+        moves.sort(key=order)
+        for r in moves:
+            # Latest signing up to the end of the move's day; same-day signings tie, the largest wins.
+            upto = [m for m in moves if order(m)[:2] <= order(r)[:2] and m["asset"] is not None]
+            last_day = max((order(m)[:2] for m in upto), default=None)
+            want = max((tuple(m["asset"]) for m in upto if order(m)[:2] == last_day), default=None)
+            assert (tuple(r["held"]) if r["held"] is not None else None) == want
+            checked += 1
+    assert checked == len(got) > 100

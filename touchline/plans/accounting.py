@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from touchline.config import ClubScope
 from touchline.functions import fee_or_zero, parse_season_start, season_label, season_start_year
 from touchline.operators.flows import involving_club
+from touchline.workspace import cut_lineage
 
 # Transfer seasons change on 1 July, so a move date maps to a season from July.
 TRANSFER_SEASON_START_MONTH = 7
@@ -39,14 +40,59 @@ def _move_season(df: DataFrame) -> F.Column:
     return F.coalesce(parsed, season_start_year(F.col("transfer_date"), TRANSFER_SEASON_START_MONTH))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on keys where NULL matches NULL (a move with no player or date is still a group)."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, "left").drop(*[f"__r_{k}" for k in keys])
+
+
+def held_assets(events: DataFrame) -> DataFrame:
+    """Per player and move date: the latest signing held at the end of that day.
+
+    A running "last signing so far" per player would put all of a player's moves
+    in one task. Instead the scan runs in two bounded levels: a window over the
+    days of one player-year (at most 366 rows) finds the latest signing up to
+    each day within the year, and a window over a player's years (one row per
+    year with moves) carries the latest signing of earlier years in. Each level
+    starts from a grouped aggregate, which combines rows on the map side before
+    the shuffle, so a player with a great many moves never loads one task.
+    Moves with no date come first, as their own day and year. Of several
+    signings on one day, the largest asset (earliest date, season, fee, life
+    compared in turn) is the one held.
+    """
+    days = events.groupBy("player_id", "transfer_date").agg(F.max("asset").alias("day_asset"))
+    days = days.withColumn("year", F.year("transfer_date"))
+    in_year = Window.partitionBy("player_id", "year").orderBy(F.asc_nulls_first("transfer_date")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    days = days.withColumn("year_so_far", F.last("day_asset", ignorenulls=True).over(in_year))
+    years = days.groupBy("player_id", "year").agg(
+        F.max(F.when(F.col("day_asset").isNotNull(), F.struct("transfer_date", "day_asset"))).alias("year_last")
+    )
+    earlier = Window.partitionBy("player_id").orderBy(F.asc_nulls_first("year")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    years = years.select(
+        "player_id", "year", F.last("year_last.day_asset", ignorenulls=True).over(earlier).alias("carried_in")
+    )
+    joined = _join_null_safe(days, years, ["player_id", "year"])
+    return joined.select("player_id", "transfer_date", F.coalesce("year_so_far", "carried_in").alias("held"))
+
+
 def focus_assets(
     transfers: DataFrame, players: DataFrame, scope: ClubScope, max_years: int = 5, default_years: int = 5
 ) -> DataFrame:
-    """One row per paid signing and per departure's disposal, with life, charge and book value.
+    """One row per paid signing and per departure, with the asset (signing) and the asset held.
 
-    Signings and departures of a player are ordered by date within the player
-    (a few rows per player), and each departure picks up the latest earlier
-    signing with a window, so no pair of moves is ever enumerated.
+    A signing counts before a departure on the same day, so held is the latest
+    signing at the end of the move's day (see held_assets); no pair of moves is
+    ever enumerated. The focus club's moves are a small slice of the transfers
+    table that the scan reads several times over, so they are written once to
+    the shared checkpoint folder and every later step reads that copy.
     """
     moves = involving_club(transfers, scope.focus_club_id).withColumn("season_start_year", _move_season(transfers))
     buys = F.col("to_club_id") == F.lit(scope.focus_club_id)
@@ -70,12 +116,8 @@ def focus_assets(
             life.alias("life"),
         ))
     )
-    # Same-day moves: the signing is ordered before the departure.
-    timeline = Window.partitionBy("player_id").orderBy(
-        F.asc_nulls_first("transfer_date"), F.asc(F.col("signing_fee").isNull())
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn("held", F.last("asset", ignorenulls=True).over(timeline))
-    return events
+    events = cut_lineage(events)
+    return _join_null_safe(events, held_assets(events), ["player_id", "transfer_date"])
 
 
 def focus_transfer_accounts(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,3 +36,16 @@ def job_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path += "/run-" + uuid.uuid4().hex[:12]
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write df once to the shared checkpoint folder and continue from the written copy.
+
+    For a small intermediate that several branches of a plan read: the sources
+    under it are scanned once, and a lost executor rereads the written copy
+    instead of recomputing it.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
