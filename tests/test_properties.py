@@ -1,16 +1,21 @@
-"""Property tests: the Spark operators against brute-force Python on generated rows."""
+"""Property tests: the Spark operators against brute-force Python on generated rows, and results
+that must not change with partitioning or row order."""
 
 import datetime as dt
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from oracle import normalized_rows
 from pyspark.sql import functions as F
 
 from conftest import GOLDEN_SCOPE, frame, golden_tables
+from touchline.config import DEFAULT_SCOPE
 from touchline.operators.flows import club_season_ledger
 from touchline.operators.latest import VALUATION_ORDER, newest_valuations
-from touchline.plans import facts, kpis, measures
+from touchline.plans import accounting, build, facts, kpis, measures
+from touchline.sources.readers import load_sources
 
 SETTINGS = settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -132,3 +137,28 @@ def test_squad_counts_add_up_to_player_seasons(spark, data_root):
     snapshots = jobs.player_season_snapshots(spark, f"{data_root}/odd")
     assert squads.agg(F.sum("player_count")).first()[0] == snapshots.count()
     assert snapshots.count() == snapshots.select("player_id", "season_start_year").distinct().count()
+
+
+def _all_results(spark, sources):
+    tables = build.Dashboard(spark, sources, DEFAULT_SCOPE).tables()
+    tables["transfer_accounts"] = accounting.focus_transfer_accounts(sources["transfers"], sources["players"], DEFAULT_SCOPE)
+    return {name: normalized_rows([tuple(r) for r in df.collect()]) for name, df in tables.items()}
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_results_do_not_depend_on_partitioning_or_row_order(spark, data_root, partitions):
+    """Every dashboard table and the transfer accounts over the odd tables (NULLs, repeats) are
+    the same when the sources arrive in other partitions and rows run in another order."""
+    sources = load_sources(spark, f"{data_root}/odd")
+    want = _all_results(spark, sources)
+    moved = {name: df.repartition(partitions) for name, df in sources.items()}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(3 * partitions + 1))
+    try:
+        got = _all_results(spark, moved)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got.keys() == want.keys()
+    for name in want:
+        assert got[name] == want[name], name
+    assert sum(len(rows) for rows in want.values()) > 0
