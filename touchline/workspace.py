@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,7 +46,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     under it are scanned once, and a lost executor rereads the written copy
     instead of recomputing it.
     """
-    context = df.sparkSession.sparkContext
+    try:
+        context = df.sparkSession.sparkContext
+    except PySparkException:
+        # A remote session has no local context; the server's checkpoint folder applies.
+        return df.checkpoint(eager=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
