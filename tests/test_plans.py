@@ -6,6 +6,7 @@ import io
 import pytest
 
 from touchline import jobs
+from touchline.workspace import cut_lineage
 
 DASHBOARD_JOBS = [
     "dim_clubs", "dim_competitions", "fact_player_valuations", "dim_players", "fact_transfers_league",
@@ -43,3 +44,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_league_ids_are_broadcast(spark, data_root):
     plan = physical_plan(jobs.fact_squad_valuations(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_cut_lineage_continues_from_the_written_copy(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/sf0.01/transfers.parquet").where("transfer_fee > 0")
+    cut = cut_lineage(df)
+    assert "Scan parquet" in physical_plan(df)
+    assert "Scan parquet" not in physical_plan(cut)
+    assert sorted(map(tuple, cut.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
