@@ -119,3 +119,16 @@ def test_changelog_base_versions_match_change_sets(spark, tmp_path):
     compacted.write_batch(spark.createDataFrame(batches[3][0], schema), 3, spark.createDataFrame(batches[3][1], "k BIGINT"))
     assert same(compacted.read(spark), plain.read(spark))
     assert sorted(tuple(r) for r in compacted.read(spark).collect() if r.k is not None) == [(1, "a2")]
+
+
+def test_changelog_edges(spark, tmp_path):
+    schema = T.StructType.fromDDL("k BIGINT, v STRING")
+    with pytest.raises(ValueError):
+        ChangelogTable(str(tmp_path / "bad"), ["k"], schema, compact_every=0)
+    never_written = ChangelogTable(str(tmp_path / "none"), ["k"], schema, compact_every=1)
+    assert never_written.base_ids(spark) == []
+    empty = never_written.read(spark)
+    assert empty.columns == ["k", "v"] and empty.count() == 0
+    # A first batch that only deletes leaves an empty table and an empty base.
+    never_written.write_batch(spark.createDataFrame([], schema), 0, spark.createDataFrame([(1,)], "k BIGINT"))
+    assert never_written.read(spark).count() == 0
