@@ -54,3 +54,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+class Scratch:
+    """Intermediate tables of one run, written to a new folder under the shared one.
+
+    Every executor can read them, and a lost one costs no recomputation. A result that is read lazily
+    still needs the tables it was made from, so only those given to drop() are removed.
+    """
+
+    def __init__(self, spark: SparkSession, *parts: str):
+        self.spark = spark
+        self.path = job_dir(spark, *parts, fresh=True)
+        self.names: set[str] = set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write df under a name new to this run and return the written copy."""
+        df.write.parquet(f"{self.path}/{name}")
+        self.names.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Remove a table that this run wrote and no longer needs."""
+        self.names.remove(name)
+        jvm, context = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        folder.getFileSystem(context.hadoopConfiguration()).delete(folder, True)
