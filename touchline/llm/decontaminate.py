@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +68,29 @@ class ItemFinder:
         return [(key, words[first(a)][0], words[first(b - 1)][1], distance) for key, a, b, distance in sorted(found)]
 
 
+def _known_items(benchmark: DataFrame, item_id_col: str, item_text_col: str, error_rate: float, min_chars: int, block_bytes: int) -> Iterator[Broadcast]:
+    """The benchmark's distinct items of at least `min_chars` characters, sent to all tasks block by block."""
+    item = whole_text(item_text_col)
+    known = benchmark.where((F.length(item) >= min_chars) & F.col(item_id_col).isNotNull()).groupBy(item.alias("text")).agg(F.min(item_id_col).alias("item"))
+    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // block_bytes)
+    for block in range(blocks):
+        texts: dict[str, object] = {}
+        for row in known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect():
+            if len(form := plain(row["text"])) >= min_chars:
+                texts[form] = min(row["item"], texts.get(form, row["item"]))
+        if texts:
+            yield benchmark.sparkSession.sparkContext.broadcast((sorted(texts.items()), error_rate))
+
+
+def _finder(sent: Broadcast, held: list) -> tuple[ItemFinder, list]:
+    """The finder of a block of items and their ids; `held` keeps it for the rest of the task."""
+    if not held:
+        items, error_rate = sent.value
+        held += [ItemFinder([(i, form) for i, (form, _) in enumerate(items)], error_rate), [key for _, key in items]]
+    return held[0], held[1]
+
+
 def find_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -90,36 +114,53 @@ def find_items(
     are those without text or id; items with one text are found under the least id. NULL texts hold nothing.
     Repeated rows and NULL document ids give their occurrences each.
     """
-    item = whole_text(item_text_col)
-    item_id = F.col(item_id_col).cast("string" if dict(benchmark.dtypes)[item_id_col] == "string" else "long")
-    known = benchmark.where((F.length(item) >= min_chars) & item_id.isNotNull()).groupBy(item.alias("text")).agg(F.min(item_id).alias("item"))
-    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes)
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    id_kind, item_kind = rows.schema["id"].dataType.simpleString(), known.schema["item"].dataType.simpleString()
-    schema = f"{id_col} {id_kind}, {item_id_col} {item_kind}, start long, end long, distance long"
+    id_kind, item_kind = rows.schema["id"].dataType.simpleString(), benchmark.schema[item_id_col].dataType.simpleString()
+    names = [id_col, item_id_col, "start", "end", "distance"]
+    schema = f"`{id_col}` {id_kind}, `{item_id_col}` {item_kind}, start long, end long, distance long"
     result = docs.sparkSession.createDataFrame([], schema)
-    for block in range(blocks):
-        texts: dict[str, int | str] = {}
-        for row in known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect():
-            if len(form := plain(row["text"])) >= min_chars:
-                texts[form] = min(row["item"], texts.get(form, row["item"]))
-        if texts:
-            sent = docs.sparkSession.sparkContext.broadcast(sorted(texts.items()))
-            found = _find_block(rows, sent, error_rate, schema)
-            result = result.unionAll(found) if block else found
+
+    def finding(sent: Broadcast):
+        held: list = []
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder, keys = _finder(sent, held)
+            for batch in batches:
+                hits = [(i, keys[key], *rest) for i, text in enumerate(batch["text"]) for key, *rest in finder.find(text.as_py())]
+                if hits:
+                    at, *columns = zip(*hits, strict=True)
+                    yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(at)), *map(pa.array, columns)], names)
+
+        return find
+
+    for i, sent in enumerate(_known_items(benchmark, item_id_col, item_text_col, error_rate, min_chars, block_bytes)):
+        found = rows.mapInArrow(finding(sent), schema)
+        result = result.unionAll(found) if i else found
     return result
 
 
-def _find_block(rows: DataFrame, sent, error_rate: float, schema: str) -> DataFrame:
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = [key for _, key in sent.value]
-        finder = ItemFinder([(i, form) for i, (form, _) in enumerate(sent.value)], error_rate)
-        names = [field.split()[0] for field in schema.split(", ")]
-        for batch in batches:
-            hits = [(i, keys[key], *rest) for i, text in enumerate(batch["text"]) for key, *rest in finder.find(text.as_py())]
-            if hits:
-                at, *columns = zip(*hits, strict=True)
-                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(at)), *map(pa.array, columns)], names)
+def without_items(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+    error_rate: float = 0.05,
+    min_chars: int = 40,
+    block_bytes: int = 8 << 20,
+) -> DataFrame:
+    """The documents in which `find_items` finds nothing, with all their columns."""
+
+    def holding(sent: Broadcast):
+        held: list = []
+
+        @F.arrow_udf("boolean")
+        def holds(texts: pa.Array) -> pa.Array:
+            finder, _ = _finder(sent, held)
+            return pa.array([bool(finder.find(text.as_py())) for text in texts], pa.bool_())
+
+        return holds
 
-    return rows.mapInArrow(find, schema)
+    for sent in _known_items(benchmark, item_id_col, item_text_col, error_rate, min_chars, block_bytes):
+        docs = docs.where(~holding(sent)(whole_text(text_col)))
+    return docs

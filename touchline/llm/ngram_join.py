@@ -217,3 +217,15 @@ def similar_documents(
             F.coalesce("n_linked_texts", F.lit(0)).alias("n_linked_texts"),
         )
     )
+
+
+def one_of_each_class(docs: DataFrame, text_col: str = "text", **limits) -> DataFrame:
+    """The first document of each class that `similar_documents` finds, with all its columns.
+
+    The documents are written once with a number each, so that rows with one id stay apart.
+    """
+    scratch = Scratch(docs.sparkSession, "one-of-each-class")
+    numbered = scratch.write(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    classes = similar_documents(numbered.select("row", F.col("doc")[text_col].alias("text")), "row", "text", **limits)
+    first = classes.where(F.col("row") == F.col("class_id")).select("row")
+    return numbered.join(first, "row", "left_semi").select("doc.*")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text_batches import WHITE_SPACE, by_bytes, whole_text
+from .text_batches import WHITE_SPACE, whole_text
 
 #: Allowed ratios of size to compressed size by length: from so many bytes on, the least and the most.
 #: Short texts hardly compress, long prose reaches 2 to 3; random letters stay near 1.3, repeats go past 5.
@@ -22,7 +20,7 @@ WINDOW = 8
 
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "ratio double, worst_ratio double, bad_chunks double, in_band boolean"
+    "ratio double, worst_ratio double, bad_chunks double, base_failed boolean, kept boolean"
 )
 
 
@@ -67,54 +65,57 @@ def compression(text: bytes, squeeze, chunk_bytes: int, bands) -> tuple[float, f
     return ratio, worst, sum(_outside(r, n, bands) for n, r in sizes) / len(sizes), not _outside(ratio, len(text), bands)
 
 
-def judge_quality(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+def quality_measures(
+    text: Column,
     bands: tuple[tuple[int, float, float], ...] = BANDS,
     chunk_bytes: int = 4096,
     most_bad_chunks: float = 0.3,
     level: int = 3,
-) -> DataFrame:
-    """One row per document with its counts, compression ratios and verdict.
+) -> Column:
+    """Counts, compression ratios and verdict of a text, as one struct.
 
     Words are runs without ASCII white space. base_failed: fewer than 20 words, or over 30 % of them in
-    repeated 8-word windows. A document is kept if it passes that, its whole-text ratio lies in the band
-    for its length, and at most `most_bad_chunks` of its `chunk_bytes` chunks lie outside theirs (chunks
-    are looked at in texts of two chunks or more). The last chunk is judged by its own length.
+    repeated 8-word windows. A text is kept if it passes that, its whole ratio lies in the band for its
+    length, and at most `most_bad_chunks` of its `chunk_bytes` chunks lie outside theirs (chunks are
+    looked at in texts of two chunks or more). The last chunk is judged by its own length.
 
-    A NULL text counts as empty: no words, so it fails. Repeated rows and NULL ids give a row each.
+    NULL counts as empty: no words, so it fails.
     """
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(RESULT)
+    def measure(texts: pa.Array) -> pa.Array:
         squeeze = zstandard.ZstdCompressor(level=level, write_checksum=False).compress
-        for batch in by_bytes(batches, "text", 1 << 22):
-            rows = []
-            for text in batch["text"].to_pylist():
-                words = text.split()  # of bytes: at ASCII white space only
-                ratio, worst, bad, inside = compression(text, squeeze, chunk_bytes, bands)
-                rows.append(
-                    (
-                        len(words),
-                        len(text.translate(None, WHITE_SPACE + CONTINUATION)),
-                        len(text) - len(text.translate(None, SYMBOLS)),
-                        repeated_lines(text),
-                        repeated_words(words),
-                        ratio,
-                        worst,
-                        bad,
-                        inside and bad <= most_bad_chunks,
-                    )
+        rows = []
+        for scalar in texts:
+            own = scalar.as_py()
+            words = own.split()  # of bytes: at ASCII white space only
+            ratio, worst, bad, inside = compression(own, squeeze, chunk_bytes, bands)
+            n_repeats = repeated_words(words)
+            failed = len(words) < 20 or 100 * n_repeats > 30 * len(words)
+            rows.append(
+                (
+                    len(words),
+                    len(own.translate(None, WHITE_SPACE + CONTINUATION)),
+                    len(own) - len(own.translate(None, SYMBOLS)),
+                    repeated_lines(own),
+                    n_repeats,
+                    ratio,
+                    worst,
+                    bad,
+                    failed,
+                    not failed and inside and bad <= most_bad_chunks,
                 )
-            names = [part.split()[0] for part in RESULT.split(", ")]
-            yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, zip(*rows, strict=True))], ["id", *names])
-
-    rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).cast("binary").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (
-        rows.mapInArrow(measure, f"id {kind}, {RESULT}")
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & F.col("in_band"))
-        .withColumnRenamed("id", id_col)
-    )
+            )
+        return pa.StructArray.from_arrays(list(map(pa.array, zip(*rows, strict=True))), [part.split()[0] for part in RESULT.split(", ")])
+
+    return measure(text.cast("binary"))
+
+
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
+    """One row per document: its id and the `quality_measures` of its text. Repeated rows and NULL ids give a row each."""
+    return docs.select(F.col(id_col), quality_measures(whole_text(text_col), **limits).alias("measures")).select(id_col, "measures.*")
+
+
+def good_documents(docs: DataFrame, text_col: str = "text", **limits) -> DataFrame:
+    """The documents whose text `quality_measures` keeps, with all their columns."""
+    return docs.where(quality_measures(whole_text(text_col), **limits)["kept"])
