@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .chat_format import rotate_perspectives
@@ -10,6 +10,7 @@ from .decontaminate import find_items
 from .line_dedup import repeated_lines, without_lines
 from .ngram_join import similar_documents
 from .pieces import encode_pieces
+from .private_data import KINDS, PATTERN_KINDS, find_private_data, train_field
 from .quality_rules import judge_quality
 from .token_counts import count_tokens
 from .url_rules import judge_urls
@@ -35,6 +36,26 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, source_dir, "documents"), BYTE_TOKENIZER)
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def private_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data and secrets in every document: counts by kind, and all spans as kind:start:end."""
+    docs = read_table(spark, source_dir, "documents")
+    found = find_private_data(docs, train_field(docs))
+    count = lambda kind: F.size("base") - F.size(F.array_remove("base.kind", kind))
+    rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
+    ranked = F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return found.select(
+        "doc_id",
+        *[count(kind).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
+        _listed(ranked).alias("spans"),
+        F.size("added").cast("long").alias("n_added"),
+    )
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block for every page, by fixed host rules and by rules mined from labelled pages."""
     return judge_urls(read_table(spark, source_dir, "pages"), read_table(spark, source_dir, "labels"), URL_RULES)

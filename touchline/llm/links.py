@@ -18,35 +18,16 @@ from ..workspace import Scratch
 BLOCK = 512
 
 
-def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose first column another row has too; the input is sorted by it."""
-    held, wanted = None, False
-    for batch in batches:
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        key = table.column(0).to_numpy()
-        same = key[1:] == key[:-1]
-        keep = np.zeros(len(key), bool)
-        keep[1:] |= same
-        keep[:-1] |= same
-        keep[0] |= wanted
-        held, wanted = table.slice(len(key) - 1).to_batches()[0], bool(keep[-1])
-        yield from table.slice(0, len(key) - 1).filter(pa.array(keep[:-1])).to_batches()
-    if wanted:
-        yield held
-
-
-def shared_buckets(rows: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+def shared_buckets(rows: DataFrame) -> DataFrame:
     """The (bucket, node) rows of buckets with two nodes or more, each set of nodes once; with n, the bucket's nodes.
 
-    The rows are sorted by bucket and streamed, so a bucket of any size takes no memory.
+    Sizes are summed up before they are shuffled, and a join brings them to the rows, so Spark can split a large bucket.
     """
-    sorted_rows = rows.repartition("bucket").sortWithinPartitions("bucket")
-    kept = scratch.write(sorted_rows.mapInArrow(_in_company, "bucket long, node long"), name)
-    sizes = kept.groupBy("bucket").agg(
+    sizes = rows.groupBy("bucket").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("mix"), F.min("node").alias("low"), F.max("node").alias("high")
     )
     once = sizes.where("n > 1").groupBy("n", "mix", "low", "high").agg(F.min("bucket").alias("bucket"))
-    return kept.join(once.select("bucket", "n"), "bucket")
+    return rows.join(once.select("bucket", "n"), "bucket")
 
 
 def in_blocks(members: DataFrame, block: int = BLOCK) -> DataFrame:

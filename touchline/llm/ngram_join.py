@@ -101,13 +101,11 @@ def _split(members: DataFrame, samples: DataFrame, similarity: float, limit: int
     agreeing = large.groupBy("bucket", "n", probe.alias("value")).agg(F.count("*").alias("c"))
     alike = agreeing.groupBy("bucket").agg((F.sum(F.col("c") * F.col("c")) / F.pow(F.first("n"), F.lit(2))).alias("share"))
     loose = alike.where(F.col("share") < similarity / 2).select("bucket")
-    chance = F.pmod(F.xxhash64("bucket", "i"), F.lit(1_000_003)) / 1_000_003
-    deeper = (
-        large.join(loose, "bucket")
-        .select("bucket", "node", F.posexplode("samples").alias("i", "value"))
-        .where(chance < 1 / (similarity * SAMPLES))
-        .select(F.xxhash64("bucket", "i", "value").alias("bucket"), "node")
-    )
+    chance = lambda i: F.pmod(F.xxhash64("bucket", i), F.lit(1_000_003)) / 1_000_003
+    numbered = F.transform("samples", lambda value, i: F.struct(i.alias("i"), value.alias("value")))
+    chosen = F.filter(numbered, lambda s: chance(s["i"]) < 1 / (similarity * SAMPLES))
+    deeper = large.join(loose, "bucket").select("bucket", "node", F.explode(chosen).alias("s"))
+    deeper = deeper.select(F.xxhash64("bucket", "s.i", "s.value").alias("bucket"), "node")
     return members.join(loose, "bucket", "left_anti"), deeper
 
 
@@ -173,7 +171,7 @@ def similar_documents(
     buckets: DataFrame | None = None
     depth = 0
     while split is not None:
-        members = shared_buckets(split, scratch, f"buckets-{depth}")
+        members = scratch.write(shared_buckets(split), f"buckets-{depth}")
         ready, split = _split(members, samples, similarity, limit, scratch, depth) if depth < max_depth else (members, None)
         buckets = ready if buckets is None else buckets.unionAll(ready)
         depth += 1
