@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from .edit_distance import nearest
 from .text_batches import whole_text
@@ -74,9 +75,10 @@ def _known_items(benchmark: DataFrame, item_id_col: str, item_text_col: str, err
     known = benchmark.where((F.length(item) >= min_chars) & F.col(item_id_col).isNotNull()).groupBy(item.alias("text")).agg(F.min(item_id_col).alias("item"))
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes)
+    alike = F.lower(F.trim(F.regexp_replace("text", r"(?U)[\W_]+", " ")))  # one block gets all items of a form
     for block in range(blocks):
         texts: dict[str, object] = {}
-        for row in known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect():
+        for row in known.where(F.pmod(F.xxhash64(alike), F.lit(blocks)) == block).collect():
             if len(form := plain(row["text"])) >= min_chars:
                 texts[form] = min(row["item"], texts.get(form, row["item"]))
         if texts:
@@ -117,6 +119,7 @@ def find_items(
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     id_kind, item_kind = rows.schema["id"].dataType.simpleString(), benchmark.schema[item_id_col].dataType.simpleString()
     names = [id_col, item_id_col, "start", "end", "distance"]
+    kinds = [to_arrow_type(benchmark.schema[item_id_col].dataType), *[pa.int64()] * 3]
     schema = f"`{id_col}` {id_kind}, `{item_id_col}` {item_kind}, start long, end long, distance long"
     result = docs.sparkSession.createDataFrame([], schema)
 
@@ -129,7 +132,7 @@ def find_items(
                 hits = [(i, keys[key], *rest) for i, text in enumerate(batch["text"]) for key, *rest in finder.find(text.as_py())]
                 if hits:
                     at, *columns = zip(*hits, strict=True)
-                    yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(at)), *map(pa.array, columns)], names)
+                    yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(at)), *map(pa.array, columns, kinds)], names)
 
         return find
 

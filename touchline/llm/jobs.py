@@ -57,8 +57,14 @@ def private_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Allow or block for every page, by fixed host rules and by rules mined from labelled pages."""
-    return judge_urls(read_table(spark, source_dir, "pages"), read_table(spark, source_dir, "labels"), URL_RULES)
+    """Allow or block for every page, by fixed host rules and by rules mined from labelled pages.
+
+    A page's url ends in the number of the document that it shows, which is the one that has the label.
+    """
+    pages, labels = read_table(spark, source_dir, "pages"), read_table(spark, source_dir, "labels")
+    number = F.regexp_extract(F.coalesce("url", F.lit("")), r"/(\d{1,18})(?:\.html|/)?(?:[?#].*)?$", 1)
+    shown = pages.select("page_id", F.when(number != "", number).cast("long").alias("doc_id"))
+    return judge_urls(pages, shown.join(labels, "doc_id").drop("doc_id"), URL_RULES)
 
 
 def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -122,7 +122,8 @@ class Tokens:
             self.linked.append(last is not None and not text[last:start].strip(" \"'()=-.,"))
             stem = re.sub(r"[\W_]+", "", value.partition("@")[0]).lower()
             stem = stem[-7:] if len(stem) > 7 and stem.isdigit() else stem
-            self.group.append(self.groups.setdefault((owner, stem), len(self.groups)))
+            key = (owner, stem) if len(stem) > 4 else (owner, stem, start)  # short ones are like many
+            self.group.append(self.groups.setdefault(key, len(self.groups)))
             self.owner.append(owner)
             self.spans.append((start, end))
             self.known.append(inside[0] if inside else -1)
@@ -163,18 +164,26 @@ def _others_mean(values: np.ndarray, group: np.ndarray) -> np.ndarray:
     return (sums[group] - values) / np.maximum(sizes - 1, 1) * (sizes > 1)
 
 
+def spread_labels(labels: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Labels in which a plain token has the kind of its like ones, if they have any: what the field is to learn."""
+    kinds = np.full(group.max() + 1, PLAIN)
+    np.minimum.at(kinds, group, labels)
+    return np.where(labels == PLAIN, kinds[group], labels)
+
+
 def fit_field(x: np.ndarray, labels: np.ndarray, linked: np.ndarray, group: np.ndarray, steps: int = 300, decay: float = 1e-3, seed: int = 1) -> Field:
     """The weights of the greatest pseudo-likelihood: each label given its token's features and the labels around it.
 
-    A third of the tokens are shown without the words before them, and a third without their like ones, so
-    that neither alone carries a label.
+    A third of the tokens are shown without the words before them, and a third of those with a label of their
+    own without their like ones, so that neither alone carries a label.
     """
+    own, labels = labels != PLAIN, spread_labels(labels, group)
     n, k = PLAIN + 1, len(labels)
     truth, draw = np.eye(n)[labels], np.random.default_rng(seed)
     before, after = np.zeros((k, n)), np.zeros((k, n))
     before[1:] = truth[:-1] * linked[1:, None]
     after[:-1] = truth[1:] * linked[1:, None]
-    like = _others_mean(truth, group) * (draw.random((k, 1)) > 1 / 3)
+    like = _others_mean(truth, group) * ~(own & (draw.random(k) < 1 / 3))[:, None]
     x = x.copy()
     x[draw.random(k) < 1 / 3, N_FEATURES - len(HINTS) :] = 0
     w = [np.zeros((N_FEATURES, n)), np.zeros((n, n)), np.zeros((n, n))]

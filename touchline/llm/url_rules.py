@@ -36,21 +36,21 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, words, keys), lambda token: ~token.endswith("="))))
 
 
-def mine_rules(labelled: DataFrame, min_pages: int, min_confidence: float) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float, min_pages: int, min_confidence: float, min_gain: float = 0.05) -> DataFrame:
     """Token combinations that go with bad pages: rule, tokens, confidence, support.
 
-    `labelled` has an array of tokens and a boolean bad. A combination is found by FP-growth if
-    `min_pages` bad pages have it, and kept if `min_confidence` of the pages that have it are bad and
-    no combination with one token less is as sure.
+    `labelled` has an array of tokens and a boolean bad. A combination is found by FP-growth if bad pages
+    have it, `min_pages` of them and a share of `min_support` of all at least, and kept if `min_confidence` of the pages that have it are bad and
+    it is surer, by `min_gain`, than every rule with one token less.
     """
     tagged = labelled.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items"))
     total = tagged.count()
-    miner = FPGrowth(itemsCol="items", minSupport=min(1.0, min_pages / max(total, 1)), minConfidence=min_confidence)
+    miner = FPGrowth(itemsCol="items", minSupport=min(1.0, max(min_support, min_pages / max(total, 1))), minConfidence=min_confidence)
     found = miner.fit(tagged).associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
     rules = found.select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
     smaller = rules.select("tokens", F.col("confidence").alias("sure"))
     less = rules.select("tokens", "confidence", F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t))).alias("part"))
-    beaten = less.join(smaller.withColumnRenamed("tokens", "part"), "part").where("sure >= confidence").select("tokens").distinct()
+    beaten = less.join(smaller.withColumnRenamed("tokens", "part"), "part").where(F.col("sure") > F.col("confidence") - min_gain).select("tokens").distinct()
     return rules.join(beaten, "tokens", "left_anti").select(F.array_join("tokens", " ").alias("mined_rule"), "tokens", "confidence", "support")
 
 
@@ -60,7 +60,7 @@ def judge_urls(
     rules: list[tuple[str, str]],
     id_col: str = "page_id",
     url_col: str = "url",
-    label_id_col: str = "doc_id",
+    min_support: float = 0.001,
     min_pages: int = 20,
     min_confidence: float = 0.6,
 ) -> DataFrame:
@@ -68,7 +68,7 @@ def judge_urls(
 
     `rules` are (`host/path`, verdict) pairs; a rule fits its host and all subdomains where the path
     starts with its own, and the longest wins. Where none fits, the page is blocked if a mined rule does.
-    Those are mined from all pages with a label (quality 0 or toxic 1: bad) and matched by an inverted
+    Those are mined from all pages with a row in `labels` (quality 0 or toxic 1: bad) and matched by an inverted
     index: each rule stands under its rarest token, and only pages with that token are compared with it.
 
     A url that is NULL or has no :// has empty host and path and no tokens: it is allowed. Labels with
@@ -78,8 +78,8 @@ def judge_urls(
     rule, says = given_rule(F.col("host"), F.col("path"), rules)
     seen = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), url_tokens(F.col(url_col)).alias("tokens"))
     bad = F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))
-    known = labels.where("quality is not null or toxic is not null").select(F.col(label_id_col).alias("id"), bad.alias("bad"))
-    mined = mine_rules(seen.join(known, "id").select("tokens", "bad"), min_pages, min_confidence)
+    known = labels.where("quality is not null or toxic is not null").select(F.col(id_col).alias("id"), bad.alias("bad"))
+    mined = mine_rules(seen.join(known, "id").select("tokens", "bad"), min_support, min_pages, min_confidence)
 
     kinds = seen.select("tokens").distinct()
     listed = kinds.select("tokens", F.explode("tokens").alias("token"))
