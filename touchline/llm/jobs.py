@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .chat_format import rotate_perspectives
 from .decontaminate import find_items
-from .line_dedup import repeated_lines, without_lines
+from .line_dedup import repeated_lines
 from .ngram_join import similar_documents
 from .pieces import encode_pieces
 from .private_data import KINDS, PATTERN_KINDS, find_private_data, train_field
@@ -88,10 +88,12 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_items(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
 
 
-def unique_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus, and how many it lost."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    return without_lines(docs, repeated_lines(docs), count_col="n_removed")
+def line_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the numbers of its lines that stand elsewhere in the corpus, up to small changes."""
+    docs = read_table(spark, source_dir, "documents")
+    known = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = known.join(repeated_lines(docs), ["doc_id", "text_hash"], "left").drop("text_hash")
+    return found.select("doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_repeats"), "lines")
 
 
 def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
