@@ -109,3 +109,17 @@ def test_held_asset_matches_a_running_scan(spark):
             assert (tuple(r["held"]) if r["held"] is not None else None) == want
             checked += 1
     assert checked == len(got) > 100
+
+
+def test_long_contracts_are_capped_only_since_the_rule(spark):
+    players = frame(spark, "players", [
+        {"player_id": 40, "name": "Old", "contract_expiration_date": D(2028, 6, 30)},
+        {"player_id": 41, "name": "New", "contract_expiration_date": D(2031, 6, 30)},
+    ])
+    move = {"from_club_id": 9, "to_club_id": 1}
+    transfers = frame(spark, "transfers", [
+        {"player_id": 40, "transfer_date": D(2020, 7, 10), "transfer_season": "20/21", "transfer_fee": 80.0, **move},
+        {"player_id": 41, "transfer_date": D(2023, 7, 10), "transfer_season": "23/24", "transfer_fee": 50.0, **move},
+    ])
+    got = {r.season_start_year: r.amortisation_eur for r in accounting.focus_transfer_accounts(transfers, players, SCOPE).collect()}
+    assert got == {2020: 10.0, 2021: 10.0, 2022: 10.0, 2023: 20.0, 2024: 20.0, 2025: 20.0, 2026: 20.0, 2027: 20.0}

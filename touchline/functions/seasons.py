@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted transfer-season spellings, each capturing the start year digits.
-TWO_DIGIT_SEASON = r"^([0-9]{2})/([0-9]{2})$"
-FOUR_TWO_SEASON = r"^([0-9]{4})/([0-9]{2})$"
-FOUR_FOUR_SEASON = r"^([0-9]{4})/([0-9]{4})$"
-BARE_YEAR_SEASON = r"^([0-9]{4})$"
+# Accepted transfer-season spellings, each capturing the start year digits; \z, as $ also matches before a last line break.
+TWO_DIGIT_SEASON = r"^([0-9]{2})/([0-9]{2})\z"
+FOUR_TWO_SEASON = r"^([0-9]{4})/([0-9]{2})\z"
+FOUR_FOUR_SEASON = r"^([0-9]{4})/([0-9]{4})\z"
+BARE_YEAR_SEASON = r"^([0-9]{4})\z"
 # Two-digit start years from this value up belong to the 1900s, below it to the 2000s.
 CENTURY_PIVOT = 50
 

@@ -29,6 +29,12 @@ def _dashboard(spark: SparkSession, source_dir: str, scope: ClubScope) -> build.
     return build.Dashboard(spark, load_sources(spark, source_dir), scope)
 
 
+def _flows_only(spark: SparkSession, source_dir: str, scope: ClubScope) -> build.Dashboard:
+    """The dashboard tables without squad values, for figures on money alone: no valuation is read."""
+    sources = load_sources(spark, source_dir)
+    return build.Dashboard(spark, sources | {"player_valuations": sources["player_valuations"].where(F.lit(False))}, scope)
+
+
 def _run_key(source_dir: str, scope: ClubScope) -> str:
     return hashlib.sha1(f"{source_dir}|{scope}".encode()).hexdigest()[:16]
 
@@ -209,71 +215,71 @@ def validate_outputs(spark: SparkSession, source_dir: str, scope: ClubScope = DE
 # Measures
 
 def measure_net_spend(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return measures.measure_net_spend(fact_transfers_focus(spark, source_dir, scope))
+    return measures.measure_net_spend(_dashboard(spark, source_dir, scope).fact_transfers_focus)
 
 
 def measure_squad_value(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return measures.measure_squad_value(fact_squad_valuations(spark, source_dir, scope))
+    return measures.measure_squad_value(_dashboard(spark, source_dir, scope).fact_squad_valuations)
 
 
 def measure_league_avg_spend(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return measures.measure_league_avg_spend(kpi_league_averages(spark, source_dir, scope))
+    return measures.measure_league_avg_spend(_flows_only(spark, source_dir, scope).kpi_league_averages)
 
 
 # Dashboard analytics
 
 def squad_value_vs_peers(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return analytics.squad_value_vs_peers(fact_squad_valuations(spark, source_dir, scope), scope)
+    return analytics.squad_value_vs_peers(_dashboard(spark, source_dir, scope).fact_squad_valuations, scope)
 
 
 def player_value_vs_peers(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return analytics.player_value_vs_peers(fact_squad_valuations(spark, source_dir, scope), scope)
+    return analytics.player_value_vs_peers(_dashboard(spark, source_dir, scope).fact_squad_valuations, scope)
 
 
 def top_valued_players(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE, k: int = 10) -> DataFrame:
-    return analytics.top_valued_players(dim_players(spark, source_dir, scope), scope, k)
+    return analytics.top_valued_players(_dashboard(spark, source_dir, scope).dim_players, scope, k)
 
 
 def income_trend(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return analytics.income_trend(kpi_focus_finances(spark, source_dir, scope))
+    return analytics.income_trend(_flows_only(spark, source_dir, scope).kpi_focus_finances)
 
 
 def income_share(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return analytics.income_share(kpi_focus_finances(spark, source_dir, scope))
+    return analytics.income_share(_flows_only(spark, source_dir, scope).kpi_focus_finances)
 
 
 def spend_vs_peers(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return analytics.spend_vs_peers(fact_transfers_league(spark, source_dir, scope), scope)
+    return analytics.spend_vs_peers(_dashboard(spark, source_dir, scope).fact_transfers_league, scope)
 
 
 def unrealised_value_gap(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
     return analytics.unrealised_value_gap(
-        dim_players(spark, source_dir, scope), fact_transfers_focus(spark, source_dir, scope), scope
+        _dashboard(spark, source_dir, scope).dim_players, _dashboard(spark, source_dir, scope).fact_transfers_focus, scope
     )
 
 
 def price_vs_value(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return analytics.price_vs_value(fact_transfers_focus(spark, source_dir, scope))
+    return analytics.price_vs_value(_dashboard(spark, source_dir, scope).fact_transfers_focus)
 
 
 def average_overpayment(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return analytics.average_overpayment(fact_transfers_focus(spark, source_dir, scope))
+    return analytics.average_overpayment(_dashboard(spark, source_dir, scope).fact_transfers_focus)
 
 
 def player_devaluation(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE, k: int = 10) -> DataFrame:
     return analytics.player_devaluation(
-        dim_players(spark, source_dir, scope), fact_transfers_focus(spark, source_dir, scope), scope, k
+        _dashboard(spark, source_dir, scope).dim_players, _dashboard(spark, source_dir, scope).fact_transfers_focus, scope, k
     )
 
 
 def signing_roi(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE, k: int = 10) -> DataFrame:
     return analytics.signing_roi(
-        dim_players(spark, source_dir, scope), fact_transfers_focus(spark, source_dir, scope), scope, k
+        _dashboard(spark, source_dir, scope).dim_players, _dashboard(spark, source_dir, scope).fact_transfers_focus, scope, k
     )
 
 
 def fee_value_correlation(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    return analytics.fee_value_correlation(fact_transfers_focus(spark, source_dir, scope))
+    return analytics.fee_value_correlation(_dashboard(spark, source_dir, scope).fact_transfers_focus)
 
 
 def dashboard_headline_figures(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
@@ -283,12 +289,12 @@ def dashboard_headline_figures(spark: SparkSession, source_dir: str, scope: Club
         analytics.spend_vs_peers(d.fact_transfers_league, scope),
         analytics.unrealised_value_gap(d.dim_players, d.fact_transfers_focus, scope),
         analytics.average_overpayment(d.fact_transfers_focus),
-        analytics.income_share(d.kpi_focus_finances),
+        analytics.income_share(_flows_only(spark, source_dir, scope).kpi_focus_finances),
     )
 
 
 def net_spend_vs_cohorts(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
-    d = _dashboard(spark, source_dir, scope)
+    d = _flows_only(spark, source_dir, scope)
     return audits.net_spend_vs_cohorts(d.kpi_focus_finances, d.kpi_league_averages)
 
 

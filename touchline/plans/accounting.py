@@ -10,8 +10,8 @@ Rules used here, as data permits:
   * an asset is a paid signing (fee > 0) of the focus club;
   * its life in seasons is the contract length when the player's recorded
     contract ends after the signing (whole years, rounded up), else
-    default_years, and never more than max_years (the cap European
-    competition rules apply to amortisation) or less than 1;
+    default_years, and never less than 1; signings from CAPPED_FROM on get
+    max_years at most, as European competition rules have it since then;
   * the charge is fee / life for each season from the signing season on,
     up to the season before the player leaves;
   * a departure disposes of the latest paid signing of that player made
@@ -23,6 +23,8 @@ transfer component of the pre-tax result, not the whole of it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ from touchline.workspace import cut_lineage
 # Transfer seasons change on 1 July, so a move date maps to a season from July.
 TRANSFER_SEASON_START_MONTH = 7
 
+#: Signings from this day on are amortised over max_years at most.
+CAPPED_FROM = dt.date(2023, 7, 1)
+
 
 def _move_season(df: DataFrame) -> F.Column:
     parsed = parse_season_start(F.col("transfer_season"))
@@ -107,7 +112,8 @@ def focus_assets(
     ).where(F.col("signing_fee").isNotNull() | F.col("sale_fee").isNotNull())
     months = F.months_between(F.col("contract_expiration_date"), F.col("transfer_date"))
     life = F.when(months > 0, F.ceil(months / 12)).otherwise(F.lit(default_years))
-    life = F.least(F.lit(max_years), F.greatest(F.lit(1), life)).cast("int")
+    life = F.greatest(F.lit(1), life)
+    life = F.when(F.col("transfer_date") >= F.lit(CAPPED_FROM), F.least(F.lit(max_years), life)).otherwise(life).cast("int")
     events = events.withColumn(
         "asset", F.when(F.col("signing_fee").isNotNull(), F.struct(
             F.col("transfer_date").alias("signed_on"),

@@ -48,14 +48,13 @@ def duplicate_source_rows(tables: dict[str, DataFrame], names=("player_valuation
         if name not in tables:
             continue
         df = tables[name]
-        total = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        kinds = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("times"))
+        rows = F.coalesce(F.sum("times"), F.lit(0))
+        distinct = F.count(F.lit(1))
         parts.append(
-            total.select(
-                F.lit(name).alias("table_name"),
-                "rows",
-                distinct.select("distinct_rows").scalar().alias("distinct_rows"),
-            ).withColumn("surplus", F.col("rows") - F.col("distinct_rows"))
+            kinds.agg(rows.alias("rows"), distinct.alias("distinct_rows"), (rows - distinct).alias("surplus")).select(
+                F.lit(name).alias("table_name"), "rows", "distinct_rows", "surplus"
+            )
         )
     out = parts[0]
     for part in parts[1:]:
@@ -246,13 +245,13 @@ def kpi_missing_seasons(focus_squads: DataFrame, transfers: DataFrame, scope: Cl
 def peer_club_season_comparison(fact_squad_valuations: DataFrame, ledger: DataFrame, scope: ClubScope) -> DataFrame:
     """Each peer club's squad value per season beside its transfer flows for the season starting that year.
 
-    Ledger labels are parsed to a start year ('YY/YY', 'YYYY/YY', 'YYYY/YYYY');
+    Ledger labels are parsed to a start year ('YY/YY', 'YYYY/YY', 'YYYY/YYYY', 'YYYY');
     labels naming the same year are added together; no ledger row gives 0.
     """
     peers = list(scope.peer_club_ids)
     flows = (
         ledger.where(F.col("club_id").isin(peers))
-        .withColumn("season_start_year", parse_season_start(F.col("transfer_season"), allow_bare_year=False))
+        .withColumn("season_start_year", parse_season_start(F.col("transfer_season")))
         .where(F.col("season_start_year").isNotNull())
         .groupBy("club_id", "season_start_year")
         .agg(F.sum("spend_eur").alias("spend_eur"), F.sum("income_eur").alias("income_eur"))

@@ -543,7 +543,7 @@ WHERE season_start_year IS NOT NULL
 PEER_CLUB_SEASON_COMPARISON = f"""
 WITH {SQUAD_ROLLUP}, {LEDGER},
 flows AS (
-    SELECT club_id, {parsed_season('transfer_season', bare_year=False)} AS season_start_year,
+    SELECT club_id, {parsed_season('transfer_season')} AS season_start_year,
            sum(spend_eur) AS spend_eur, sum(income_eur) AS income_eur
     FROM ledger WHERE club_id IN {PEERS} GROUP BY 1, 2
 )

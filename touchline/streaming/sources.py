@@ -13,12 +13,10 @@ def stream_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream a source table file by file, in file order, with declared types bound by name."""
+def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a source table with declared types bound by name; each batch takes all new files, or so many at most."""
     schema = source_schema(name)
-    raw = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_path(source_dir, name))
-    )
-    return _conform(raw, schema, from_text=False)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _conform(reader.parquet(stream_path(source_dir, name)), schema, from_text=False)
