@@ -1,6 +1,7 @@
 """Match results beside finances, and transfer accounting, on hand-worked inputs (all made up)."""
 
 import datetime as dt
+import random
 
 from conftest import frame
 
@@ -73,42 +74,54 @@ def test_transfer_accounts(spark):
     }
 
 
-def test_held_asset_matches_a_running_scan(spark):
-    """Every move's held asset equals a sequential scan over the player's moves in date order."""
-    import random
-
+def test_exits_match_a_running_scan(spark):
+    """Every signing ends with the first departure that a plain scan over the player's moves finds."""
     rng = random.Random(7)
     rows = []
     for player in (20, 21, None):
         for _ in range(60):
             date = None if rng.random() < 0.1 else D(2015 + rng.randrange(6), 1 + rng.randrange(12), 1 + rng.randrange(3))
-            buys = rng.random() < 0.5
-            fee = rng.choice([0.0, 10.0, 25.0, 40.0, None])
+            buys = rng.random() < 0.7
             rows.append({
-                "player_id": player, "transfer_date": date, "transfer_season": None,
-                "from_club_id": 9 if buys else 1, "to_club_id": 1 if buys else 9, "transfer_fee": fee,
+                "player_id": player, "transfer_date": date, "transfer_season": str(2015 + rng.randrange(6)),
+                "from_club_id": 9 if buys else 1, "to_club_id": 1 if buys else 9, "transfer_fee": rng.choice([10.0, 25.0, 40.0]),
             })
-    transfers = frame(spark, "transfers", rows)
-    players = frame(spark, "players", [{"player_id": 20, "name": "P20", "contract_expiration_date": D(2019, 6, 30)}])
-    got = accounting.focus_assets(transfers, players, SCOPE).collect()
-
-    def order(r):
-        return (r["transfer_date"] is not None, r["transfer_date"] or D.min, r["asset"] is None)
-
-    by_player = {}
-    for r in got:
-        by_player.setdefault(r["player_id"], []).append(r)
-    checked = 0
-    for moves in by_player.values():
-        moves.sort(key=order)
-        for r in moves:
-            # Latest signing up to the end of the move's day; same-day signings tie, the largest wins.
-            upto = [m for m in moves if order(m)[:2] <= order(r)[:2] and m["asset"] is not None]
-            last_day = max((order(m)[:2] for m in upto), default=None)
-            want = max((tuple(m["asset"]) for m in upto if order(m)[:2] == last_day), default=None)
-            assert (tuple(r["held"]) if r["held"] is not None else None) == want
-            checked += 1
-    assert checked == len(got) > 100
+    events = accounting.focus_events(frame(spark, "transfers", rows), SCOPE)
+    got = accounting.signed_assets(events, frame(spark, "players", [])).collect()
+
+    def expected(player, date):
+        later = [r for r in rows if r["from_club_id"] == 1 and r["player_id"] == player and (r["transfer_date"] or D.min) >= (date or D.min)]
+        return min(((r["transfer_date"] or D.min, int(r["transfer_season"])) for r in later), default=(None, None))[1]
+
+    assert len(got) == sum(r["to_club_id"] == 1 for r in rows)
+    assert all(r.exit_season == expected(r.player_id, r.transfer_date) for r in got)
+
+
+def test_charges_and_write_offs_add_up_to_the_fees_of_players_who_left(spark):
+    buy, sell = {"from_club_id": 9, "to_club_id": 1}, {"from_club_id": 1, "to_club_id": 9}
+    signing = {"player_id": 50, "transfer_date": D(2020, 7, 10), "transfer_season": "20/21", "transfer_fee": 50.0, **buy}
+    transfers = frame(spark, "transfers", [
+        signing, signing, {**signing, "transfer_fee": 30.0},
+        {"player_id": 50, "transfer_date": D(2022, 7, 10), "transfer_season": "22/23", "transfer_fee": 60.0, **sell},
+    ])
+    got = {r.season_start_year: r for r in accounting.focus_transfer_accounts(transfers, frame(spark, "players", []), SCOPE).collect()}
+    assert [(y, r.amortisation_eur, r.book_value_disposed_eur) for y, r in sorted(got.items())] == [(2020, 26.0, 0.0), (2021, 26.0, 0.0), (2022, 0.0, 78.0)]
+
+
+def test_a_loan_is_no_departure(spark):
+    out, back = {"from_club_id": 1, "to_club_id": 9}, {"from_club_id": 9, "to_club_id": 1}
+    transfers = frame(spark, "transfers", [
+        {"player_id": 60, "transfer_date": D(2020, 7, 1), "transfer_season": "20/21", "transfer_fee": 100.0, **back},
+        {"player_id": 60, "transfer_date": D(2021, 8, 1), "transfer_season": "21/22", "transfer_fee": 0.0, **out},
+        {"player_id": 60, "transfer_date": D(2022, 6, 30), "transfer_season": "21/22", "transfer_fee": None, **back},
+        {"player_id": 60, "transfer_date": D(2023, 8, 1), "transfer_season": "23/24", "transfer_fee": 70.0, **out},
+        {"player_id": 61, "transfer_date": D(2021, 8, 1), "transfer_season": "21/22", "transfer_fee": 0.0, **out},
+        {"player_id": 61, "transfer_date": D(2026, 8, 1), "transfer_season": "26/27", "transfer_fee": 0.0, **back},
+    ])
+    got = {r.season_start_year: r for r in accounting.focus_transfer_accounts(transfers, frame(spark, "players", []), SCOPE).collect()}
+    assert {y: (r.amortisation_eur, r.departures, r.profit_on_disposal_eur) for y, r in got.items()} == {
+        2020: (20.0, 0, 0.0), 2021: (20.0, 1, 0.0), 2022: (20.0, 0, 0.0), 2023: (0.0, 1, 30.0),
+    }
 
 
 def test_long_contracts_are_capped_only_since_the_rule(spark):

@@ -65,6 +65,27 @@ def test_refresh_with_late_rows_matches_rebuild(spark, data_root, tmp_path, sour
     same_tables(spark, inc, full)
 
 
+@pytest.mark.parametrize("change", ["renamed", "left", "entered"])
+def test_refresh_after_clubs_change_matches_rebuild(spark, tmp_path, change):
+    tables = golden_tables(spark)
+    clubs = tables["clubs"]
+    league = F.col("domestic_competition_id") == S.league_id
+    peer = clubs.where(league & (F.col("club_id") != S.focus_club_id)).agg(F.max("club_id")).first()[0]
+    column, value = ("name", "Renamed") if change == "renamed" else ("domestic_competition_id", "ELSEWHERE")
+    changed = clubs.withColumn(column, F.when(F.col("club_id") == peer, value).otherwise(F.col(column)))
+    before, after = (changed, clubs) if change == "entered" else (clubs, changed)
+    earlier, added = split({**tables, "clubs": before}, {"transfers": F.col("transfer_date") >= "2024-01-01"})
+    inc, full = str(tmp_path / "inc"), str(tmp_path / "full")
+    build.build_and_export(spark, earlier, S, inc, csv=False)
+    now = {**tables, "clubs": after}
+    if change != "renamed":
+        with pytest.raises(refresh.LeagueChangedError):
+            refresh.refresh_dashboard(spark, inc, {k: now[k] for k in ("clubs", "competitions", "players")}, added, S, csv=False)
+    refresh.refresh_dashboard(spark, inc, now, added, S, csv=False)
+    build.build_and_export(spark, now, S, full, csv=False)
+    same_tables(spark, inc, full)
+
+
 def test_failed_refresh_keeps_old_version(spark, tmp_path):
     tables = golden_tables(spark)
     out = str(tmp_path / "inc")

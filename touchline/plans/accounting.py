@@ -14,9 +14,13 @@ Rules used here, as data permits:
     max_years at most, as European competition rules have it since then;
   * the charge is fee / life for each season from the signing season on,
     up to the season before the player leaves;
-  * a departure disposes of the latest paid signing of that player made
-    before it, once; its book value is fee minus the charges booked so far.
-    A departure with no such signing (an academy player) has book value 0.
+  * a departure disposes of every paid signing of that player made up to that
+    day and not yet disposed of; what the charges have left of their fees is
+    written off. A player without such a signing (from the academy) has no book
+    value. So for every player who left, charges and write-offs add up to the
+    fees paid, also when a signing is listed twice;
+  * a free move out followed by a free return from the same club within
+    LOAN_MONTHS is a loan: the asset stays, and it is no departure.
 Wages, revenue and other costs are not in the sources, so the result is the
 transfer component of the pre-tax result, not the whole of it.
 """
@@ -39,6 +43,9 @@ TRANSFER_SEASON_START_MONTH = 7
 #: Signings from this day on are amortised over max_years at most.
 CAPPED_FROM = dt.date(2023, 7, 1)
 
+#: A player who is back for free within so many months was on loan.
+LOAN_MONTHS = 24
+
 
 def _move_season(df: DataFrame) -> F.Column:
     parsed = parse_season_start(F.col("transfer_season"))
@@ -55,141 +62,130 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(r, cond, "left").drop(*[f"__r_{k}" for k in keys])
 
 
-def held_assets(events: DataFrame) -> DataFrame:
-    """Per player and move date: the latest signing held at the end of that day.
+def next_on_or_after(days: DataFrame, keys: list[str], value: str, name: str, later_only: bool = False) -> DataFrame:
+    """days (one row per keys and transfer_date) with the nearest non-NULL `value` from that day on.
 
-    A running "last signing so far" per player would put all of a player's moves
-    in one task. Instead the scan runs in two bounded levels: a window over the
-    days of one player-year (at most 366 rows) finds the latest signing up to
-    each day within the year, and a window over a player's years (one row per
-    year with moves) carries the latest signing of earlier years in. Each level
-    starts from a grouped aggregate, which combines rows on the map side before
-    the shuffle, so a player with a great many moves never loads one task.
-    Moves with no date come first, as their own day and year. Of several
-    signings on one day, the largest asset (earliest date, season, fee, life
-    compared in turn) is the one held.
+    later_only leaves out the day itself. Days with no date come first. The scan
+    runs in two bounded levels, so that no task holds all days of a busy key: a
+    window over the days of one year (at most 366 rows), and one over a key's
+    years, which brings in the first value of later years.
     """
-    days = events.groupBy("player_id", "transfer_date").agg(F.max("asset").alias("day_asset"))
     days = days.withColumn("year", F.year("transfer_date"))
-    in_year = Window.partitionBy("player_id", "year").orderBy(F.asc_nulls_first("transfer_date")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    days = days.withColumn("year_so_far", F.last("day_asset", ignorenulls=True).over(in_year))
-    years = days.groupBy("player_id", "year").agg(
-        F.max(F.when(F.col("day_asset").isNotNull(), F.struct("transfer_date", "day_asset"))).alias("year_last")
+    in_year = Window.partitionBy(*keys, "year").orderBy(F.asc_nulls_first("transfer_date")).rowsBetween(
+        int(later_only), Window.unboundedFollowing
     )
-    earlier = Window.partitionBy("player_id").orderBy(F.asc_nulls_first("year")).rowsBetween(
-        Window.unboundedPreceding, -1
+    days = days.withColumn("in_year", F.first(value, ignorenulls=True).over(in_year))
+    years = days.groupBy(*keys, "year").agg(
+        F.min(F.when(F.col(value).isNotNull(), F.struct("transfer_date", value))).alias("year_first")
     )
-    years = years.select(
-        "player_id", "year", F.last("year_last.day_asset", ignorenulls=True).over(earlier).alias("carried_in")
+    later = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("year")).rowsBetween(1, Window.unboundedFollowing)
+    years = years.select(*keys, "year", F.first(f"year_first.{value}", ignorenulls=True).over(later).alias("later_year"))
+    joined = _join_null_safe(days, years, [*keys, "year"])
+    return joined.select(*keys, "transfer_date", F.coalesce("in_year", "later_year").alias(name))
+
+
+def _without_loans(moves: DataFrame) -> DataFrame:
+    """The moves but for free ones out that a free return from the same club follows within LOAN_MONTHS."""
+    keys = ["player_id", "other_club_id"]
+    free = moves.where(fee_or_zero(F.col("transfer_fee")) == 0)
+    days = free.groupBy(*keys, "transfer_date").agg(F.max(F.when(F.col("buys"), F.col("transfer_date"))).alias("return_date"))
+    returns = next_on_or_after(days, keys, "return_date", "back_on", later_only=True).where(F.col("back_on").isNotNull())
+    on_loan = (
+        ~F.col("buys")
+        & (fee_or_zero(F.col("transfer_fee")) == 0)
+        & (F.months_between("back_on", "transfer_date") <= LOAN_MONTHS)
     )
-    joined = _join_null_safe(days, years, ["player_id", "year"])
-    return joined.select("player_id", "transfer_date", F.coalesce("year_so_far", "carried_in").alias("held"))
+    joined = moves.join(returns, [*keys, "transfer_date"], "left")
+    return joined.where(~F.coalesce(on_loan, F.lit(False))).drop("back_on")
 
 
-def focus_assets(
-    transfers: DataFrame, players: DataFrame, scope: ClubScope, max_years: int = 5, default_years: int = 5
-) -> DataFrame:
-    """One row per paid signing and per departure, with the asset (signing) and the asset held.
+def focus_events(transfers: DataFrame, scope: ClubScope) -> DataFrame:
+    """The focus club's paid signings (signing_fee) and departures (sale_fee), loans left out.
 
-    A signing counts before a departure on the same day, so held is the latest
-    signing at the end of the move's day (see held_assets); no pair of moves is
-    ever enumerated. The focus club's moves are a small slice of the transfers
-    table that the scan reads several times over, so they are written once to
-    the shared checkpoint folder and every later step reads that copy.
+    They are a small slice of the transfers that later steps read several times,
+    so they are written once to the shared checkpoint folder.
     """
-    moves = involving_club(transfers, scope.focus_club_id).withColumn("season_start_year", _move_season(transfers))
-    buys = F.col("to_club_id") == F.lit(scope.focus_club_id)
-    contracts = players.select("player_id", "contract_expiration_date").where(F.col("player_id").isNotNull())
-    events = moves.join(contracts, "player_id", "left").select(
+    focus = F.lit(scope.focus_club_id)
+    buys = F.coalesce(F.col("to_club_id") == focus, F.lit(False))
+    moves = involving_club(transfers, scope.focus_club_id).select(
+        "player_id",
+        "transfer_date",
+        _move_season(transfers).alias("season_start_year"),
+        "transfer_fee",
+        buys.alias("buys"),
+        F.when(buys, F.col("from_club_id")).otherwise(F.col("to_club_id")).alias("other_club_id"),
+    )
+    events = _without_loans(moves).select(
         "player_id",
         "transfer_date",
         "season_start_year",
-        F.when(buys & (F.col("transfer_fee") > 0), F.col("transfer_fee")).alias("signing_fee"),
-        F.when(~buys, fee_or_zero(F.col("transfer_fee"))).alias("sale_fee"),
-        "contract_expiration_date",
-    ).where(F.col("signing_fee").isNotNull() | F.col("sale_fee").isNotNull())
+        F.when(F.col("buys") & (F.col("transfer_fee") > 0), F.col("transfer_fee")).alias("signing_fee"),
+        F.when(~F.col("buys"), fee_or_zero(F.col("transfer_fee"))).alias("sale_fee"),
+    )
+    return cut_lineage(events.where(F.col("signing_fee").isNotNull() | F.col("sale_fee").isNotNull()))
+
+
+def signed_assets(events: DataFrame, players: DataFrame, max_years: int = 5, default_years: int = 5) -> DataFrame:
+    """One row per paid signing: player, date, season, fee, life in seasons, and exit_season.
+
+    exit_season is that of the player's first departure from the day of the
+    signing on, NULL while the player stays.
+    """
+    days = events.groupBy("player_id", "transfer_date").agg(F.min(F.when(F.col("sale_fee").isNotNull(), F.col("season_start_year"))).alias("exit"))
+    exits = next_on_or_after(days, ["player_id"], "exit", "exit_season")
+    contracts = players.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(
+        F.max("contract_expiration_date").alias("contract_expiration_date")
+    )
+    signings = events.where(F.col("signing_fee").isNotNull()).join(contracts, "player_id", "left")
     months = F.months_between(F.col("contract_expiration_date"), F.col("transfer_date"))
-    life = F.when(months > 0, F.ceil(months / 12)).otherwise(F.lit(default_years))
-    life = F.greatest(F.lit(1), life)
-    life = F.when(F.col("transfer_date") >= F.lit(CAPPED_FROM), F.least(F.lit(max_years), life)).otherwise(life).cast("int")
-    events = events.withColumn(
-        "asset", F.when(F.col("signing_fee").isNotNull(), F.struct(
-            F.col("transfer_date").alias("signed_on"),
-            F.col("season_start_year").alias("signed_season"),
-            F.col("signing_fee").alias("fee"),
-            life.alias("life"),
-        ))
+    life = F.greatest(F.lit(1), F.when(months > 0, F.ceil(months / 12)).otherwise(F.lit(default_years)))
+    life = F.when(F.col("transfer_date") >= F.lit(CAPPED_FROM), F.least(F.lit(max_years), life)).otherwise(life)
+    return _join_null_safe(signings, exits, ["player_id", "transfer_date"]).select(
+        "player_id",
+        "transfer_date",
+        F.col("season_start_year").alias("signed_season"),
+        F.col("signing_fee").alias("fee"),
+        life.cast("int").alias("life"),
+        "exit_season",
     )
-    events = cut_lineage(events)
-    return _join_null_safe(events, held_assets(events), ["player_id", "transfer_date"])
 
 
 def focus_transfer_accounts(
     transfers: DataFrame, players: DataFrame, scope: ClubScope, max_years: int = 5, default_years: int = 5
 ) -> DataFrame:
     """Per season: amortisation charge, disposal proceeds, book value written off and transfer result."""
-    events = focus_assets(transfers, players, scope, max_years, default_years)
-    signings = events.where(F.col("asset").isNotNull()).select("player_id", "asset")
-    departures = events.where(F.col("sale_fee").isNotNull()).select(
-        "player_id", "transfer_date", "season_start_year", "sale_fee", "held"
-    )
-    # The first departure after a signing disposes of it; later ones find nothing left.
-    first_exit = Window.partitionBy("player_id", "held").orderBy(F.asc_nulls_first("transfer_date"), F.desc("sale_fee"))
-    departures = departures.withColumn(
-        "disposes", F.col("held").isNotNull() & (F.row_number().over(first_exit) == 1)
-    )
-    exits = departures.where("disposes").select(
-        "player_id", F.col("held").alias("asset"), F.col("season_start_year").alias("exit_season")
-    )
-    assets = signings.join(exits, ["player_id", "asset"], "left")
-    charged_seasons = F.when(
-        F.col("exit_season").isNotNull(),
-        F.least(F.col("asset.life"), F.greatest(F.lit(0), F.col("exit_season") - F.col("asset.signed_season"))),
-    ).otherwise(F.col("asset.life"))
-    assets = assets.withColumn("charged", charged_seasons).withColumn(
-        "charge", F.col("asset.fee") / F.col("asset.life")
-    )
-    charges = (
-        assets.where(F.col("charged") > 0)
-        .select(
-            F.explode(
-                F.sequence(F.col("asset.signed_season"), F.col("asset.signed_season") + F.col("charged") - 1)
-            ).alias("season_start_year"),
-            "charge",
-        )
-        .groupBy("season_start_year")
-        .agg(F.count(F.lit(1)).alias("assets_amortised"), F.sum("charge").alias("amortisation_eur"))
-    )
-    book_values = departures.select(
-        "season_start_year",
-        "sale_fee",
-        F.when(
-            F.col("disposes"),
-            F.col("held.fee")
-            - F.col("held.fee") / F.col("held.life")
-            * F.least(F.col("held.life"), F.greatest(F.lit(0), F.col("season_start_year") - F.col("held.signed_season"))),
-        ).otherwise(F.lit(0.0)).alias("book_value"),
+    events = focus_events(transfers, scope)
+    assets = signed_assets(events, players, max_years, default_years).where(F.col("signed_season").isNotNull())
+    held = F.when(F.col("exit_season").isNotNull(), F.greatest(F.lit(0), F.col("exit_season") - F.col("signed_season")))
+    assets = assets.withColumn("charged", F.least("life", held))  # the whole life while the player stays: NULL is left out
+    charge = F.col("fee") / F.col("life")
+
+    def booked(rows: DataFrame, season: F.Column, **values: F.Column) -> DataFrame:
+        columns = {"assets": F.lit(0), "amortisation": F.lit(0.0), "sales": F.lit(0), "proceeds": F.lit(0.0), "book_value": F.lit(0.0)}
+        return rows.select(season.alias("season_start_year"), *[v.alias(name) for name, v in (columns | values).items()])
+
+    seasons = F.explode(F.sequence(F.col("signed_season"), F.col("signed_season") + F.col("charged") - 1))
+    charges = booked(assets.where("charged > 0"), seasons, assets=F.lit(1), amortisation=charge)
+    write_offs = booked(
+        assets.where("exit_season is not null"), F.greatest("exit_season", "signed_season"), book_value=F.col("fee") - charge * F.col("charged")
     )
-    disposals = book_values.groupBy("season_start_year").agg(
-        F.count(F.lit(1)).alias("departures"),
-        F.sum("sale_fee").alias("disposal_proceeds_eur"),
+    sales = booked(events.where("sale_fee is not null"), F.col("season_start_year"), sales=F.lit(1), proceeds=F.col("sale_fee"))
+    totals = charges.unionByName(write_offs).unionByName(sales).groupBy("season_start_year").agg(
+        F.sum("assets").alias("assets_amortised"),
+        F.sum("amortisation").alias("amortisation_eur"),
+        F.sum("sales").alias("departures"),
+        F.sum("proceeds").alias("disposal_proceeds_eur"),
         F.sum("book_value").alias("book_value_disposed_eur"),
     )
-    seasons = charges.join(disposals, "season_start_year", "full")
-    amort = F.coalesce(F.col("amortisation_eur"), F.lit(0.0))
-    proceeds = F.coalesce(F.col("disposal_proceeds_eur"), F.lit(0.0))
-    written_off = F.coalesce(F.col("book_value_disposed_eur"), F.lit(0.0))
-    profit = proceeds - written_off
-    return seasons.select(
+    profit = F.col("disposal_proceeds_eur") - F.col("book_value_disposed_eur")
+    return totals.select(
         "season_start_year",
         season_label(F.col("season_start_year")).alias("season_label"),
-        F.coalesce(F.col("assets_amortised"), F.lit(0)).cast("bigint").alias("assets_amortised"),
-        amort.alias("amortisation_eur"),
-        F.coalesce(F.col("departures"), F.lit(0)).cast("bigint").alias("departures"),
-        proceeds.alias("disposal_proceeds_eur"),
-        written_off.alias("book_value_disposed_eur"),
+        "assets_amortised",
+        "amortisation_eur",
+        "departures",
+        "disposal_proceeds_eur",
+        "book_value_disposed_eur",
         profit.alias("profit_on_disposal_eur"),
-        (profit - amort).alias("pretax_transfer_result_eur"),
+        (profit - F.col("amortisation_eur")).alias("pretax_transfer_result_eur"),
     ).orderBy(F.desc_nulls_last("season_start_year"))

@@ -13,9 +13,11 @@ version. Only what the added rows can change is recomputed:
   values are averaged again;
 * the focus club's KPIs are recomputed from its own stored moves and snapshots.
 
-Dimensions are rebuilt from their sources. If the set of league clubs changed,
-every fact could change, so the refresh refuses and a full build is needed.
-Checks gate the new version exactly as they gate a build.
+Dimensions are rebuilt from their sources, and club names are joined anew. When
+clubs enter or leave the league, as they do once a year, players' newest
+in-league rows and all league averages can change far back, so the refresh then
+builds the tables from the whole sources. Checks gate the new version exactly as
+they gate a build.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from touchline.operators.joins import league_club_ids
 from touchline.operators.latest import VALUATION_COLUMNS, newest_valuations
 from touchline.operators.rollups import squad_rollup
 from touchline.plans import dimensions, facts, kpis
-from touchline.plans.build import committed_version, publish_version, read_version, stage_tables
+from touchline.plans.build import build_and_export, committed_version, publish_version, read_version, stage_tables
 from touchline.plans.quality import raise_on_failure
 from touchline.schemas import source_schema
 from touchline.workspace import job_dir
@@ -39,7 +41,7 @@ CLUB_SEASON = ["club_id", "season_start_year"]
 
 
 class LeagueChangedError(RuntimeError):
-    """The league's club set changed since the last build; run a full build instead."""
+    """The league's clubs changed since the last build, and the whole sources weren't given."""
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -56,12 +58,10 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], source_schema(name))
 
 
-def _require_same_league(spark: SparkSession, old_dim: DataFrame, new_dim: DataFrame) -> None:
-    old_ids = old_dim.select("club_id").distinct()
-    new_ids = new_dim.select("club_id").distinct()
-    changed = old_ids.join(new_ids, "club_id", "left_anti").unionByName(new_ids.join(old_ids, "club_id", "left_anti"))
-    if changed.limit(1).count() > 0:
-        raise LeagueChangedError("league clubs changed since the last build; run dashboard_build on all sources")
+def league_changed(old_dim: DataFrame, new_dim: DataFrame) -> bool:
+    """Whether clubs entered or left the league between two versions of dim_clubs."""
+    sides = old_dim.select("club_id", F.lit(1).alias("side")).unionByName(new_dim.select("club_id", F.lit(2).alias("side")))
+    return not sides.groupBy("club_id").agg(F.count_distinct("side").alias("n")).where("n < 2").isEmpty()
 
 
 def _snapshot_candidates(snapshots: DataFrame) -> DataFrame:
@@ -135,10 +135,8 @@ def refresh_tables(
     clubs, players = dims["clubs"], dims["players"]
     vals, moves = _added(spark, added)
 
-    dim_clubs = dimensions.dim_clubs(clubs, scope, ordered=False)
-    _require_same_league(spark, old["dim_clubs"], dim_clubs)
     new: dict[str, DataFrame] = {
-        "dim_clubs": dim_clubs,
+        "dim_clubs": dimensions.dim_clubs(clubs, scope, ordered=False),
         "dim_competitions": dimensions.dim_competitions(dims["competitions"]),
         "dim_players": dimensions.dim_players(players, clubs, scope, ordered=False),
     }
@@ -169,8 +167,8 @@ def refresh_tables(
     # League squad values: roll up again only the club-seasons touched by the added rows.
     snapshots, affected = state["player_season_snapshots"], state["affected_club_seasons"]
     revised = squad_rollup(null_safe_join(snapshots, affected, CLUB_SEASON, "left_semi"), CLUB_SEASON)
-    revised_rows = facts.fact_squad_valuations(None, clubs, scope, ordered=False, rollup=revised)
-    squads = null_safe_join(old["fact_squad_valuations"], affected, CLUB_SEASON, "left_anti").unionByName(revised_rows)
+    kept = null_safe_join(old["fact_squad_valuations"], affected, CLUB_SEASON, "left_anti").select(*revised.columns)
+    squads = facts.fact_squad_valuations(None, clubs, scope, ordered=False, rollup=kept.unionByName(revised))
     new["fact_squad_valuations"] = squads
 
     # Focus KPIs from the focus club's own moves and snapshots (both small).
@@ -208,12 +206,18 @@ def refresh_dashboard(
     """Merge added rows into the current version and publish the next one if every check passes.
 
     dims holds the current clubs, competitions and players sources; added holds
-    the new player_valuations and transfers rows. Returns one row per table.
+    the new player_valuations and transfers rows. If dims also holds those two
+    whole, they are read only when the league's clubs changed; without them such
+    a change is an error. Returns one row per table.
     """
     version = committed_version(spark, output_dir)
     if version is None:
         raise FileNotFoundError(f"no committed dashboard under {output_dir}; run dashboard_build first")
     old = read_version(spark, output_dir, version)
+    if league_changed(old["dim_clubs"], dimensions.dim_clubs(dims["clubs"], scope, ordered=False)):
+        if not {"player_valuations", "transfers"} <= dims.keys():
+            raise LeagueChangedError("clubs entered or left the league; give the whole player_valuations and transfers too")
+        return build_and_export(spark, dims, scope, output_dir, csv)
     staging = job_dir(spark, "staging", fresh=True)
     state = stage_tables(spark, refresh_state(spark, old, dims, added, scope), f"{staging}/state")
     staged = stage_tables(spark, refresh_tables(spark, old, dims, added, scope, state), staging)

@@ -136,6 +136,13 @@ def maintain_squad_values(
     squads = squad_table(f"{work_dir}/squad_values", compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read several times below; the stateful step before it should run once
+        try:
+            revise(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
         keys = ["player_id", "season_start_year"]
         before = snapshots.read(spark, before_batch=batch_id)
         changed_keys = batch.select(*keys)
