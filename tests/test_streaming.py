@@ -86,10 +86,9 @@ def test_focus_feed_neither_loses_nor_repeats(spark, source, data_root, tmp_path
 
 def test_squad_stream_with_base_versions(spark, source, data_root, tmp_path):
     work = str(tmp_path / "work")
-    split_source(data_root, source, "player_valuations", first=3)
-    maintained.maintain_squad_values(spark, source, work, DEFAULT_SCOPE, compact_every=2)
-    split_source(data_root, source, "player_valuations")
-    maintained.maintain_squad_values(spark, source, work, DEFAULT_SCOPE, compact_every=2)
+    for arrived in range(1, PARTS + 1):  # a run takes all new files in one batch
+        split_source(data_root, source, "player_valuations", first=arrived)
+        maintained.maintain_squad_values(spark, source, work, DEFAULT_SCOPE, compact_every=2)
     table = maintained.squad_table(f"{work}/squad_values")
     assert table.base_ids(spark) == [1, 3]
     want = jobs.fact_squad_valuations(spark, f"{data_root}/sf0.01")

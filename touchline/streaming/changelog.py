@@ -73,6 +73,11 @@ class ChangelogTable:
         if self.compact_every is not None and (int(batch_id) + 1) % self.compact_every == 0:
             self.compact(changes.sparkSession, int(batch_id))
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The changed rows that write_batch stored for one micro-batch, without tombstones."""
+        stored = spark.read.schema(self._stored_schema()).parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
+        return stored.where(~F.col(DELETED_COLUMN)).select(*[f.name for f in self.schema.fields])
+
     def compact(self, spark: SparkSession, through_batch: int) -> None:
         """Write the table as of through_batch (its changes included) as a base version.
 

@@ -136,14 +136,9 @@ def maintain_squad_values(
     squads = squad_table(f"{work_dir}/squad_values", compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read several times below; the stateful step before it should run once
-        try:
-            revise(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
         keys = ["player_id", "season_start_year"]
+        snapshots.write_batch(batch, batch_id)
+        batch = snapshots.read_batch(spark, batch_id)  # the written rows, so that the stateful step runs once
         before = snapshots.read(spark, before_batch=batch_id)
         changed_keys = batch.select(*keys)
         old_rows = _null_safe(before, changed_keys, keys, "left_semi")
@@ -152,7 +147,6 @@ def maintain_squad_values(
             .unionByName(batch.select("club_id", "season_start_year"))
             .distinct()
         )
-        snapshots.write_batch(batch, batch_id)
         current = snapshots.read(spark)
         club_season = ["club_id", "season_start_year"]
         in_affected = _null_safe(current, affected, club_season, "left_semi")
