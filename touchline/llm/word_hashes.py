@@ -39,9 +39,14 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * _powers(int(INVERSE), size)[starts])
 
 
-def word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word (run without ASCII white space), and where each text's words start (one more entry than texts)."""
+def word_hashes(text: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word (run without ASCII white space), and where each text's words start (one more entry than texts).
+
+    `cuts` are further places where a word ends and the next one starts.
+    """
     edge = np.zeros(len(text) + 1, bool)
+    if cuts is not None:
+        edge[cuts] = True
     edge[offsets] = True
     word = ~IS_SPACE[text]
     first, last = word.copy(), word.copy()
