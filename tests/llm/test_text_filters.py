@@ -55,6 +55,17 @@ def test_bands_reject_repeats_and_noise(spark):
     assert good_documents(docs.limit(0)).count() == 0
 
 
+def test_noise_in_the_second_of_two_chunks_is_rejected(spark):
+    draw = random.Random(9)
+    natural = [a + b + c for a in WORDS for b in WORDS[::3] for c in WORDS[::7]]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    noise = " ".join("".join(draw.choice(letters) for _ in range(9)) for _ in range(400))
+    good = prose(10, 1500, natural)
+    row, clean = judge_quality(spark.createDataFrame([(1, good[:4000] + noise[:3900]), (2, good[:7900])], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert row.ratio > 1.5 and row.bad_chunks == 0.5 and not row.kept
+    assert clean.bad_chunks == 0 and clean.kept
+
+
 def slow_distance(a, b, anywhere=False):
     row = [0] * (len(b) + 1) if anywhere else list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

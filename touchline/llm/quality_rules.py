@@ -57,7 +57,7 @@ def compression(text: bytes, squeeze, chunk_bytes: int, bands) -> tuple[float, f
     if not text:
         return 1.0, 1.0, 0.0, True
     ratio = len(text) / len(squeeze(text))
-    if len(text) < 2 * chunk_bytes:
+    if len(text) <= chunk_bytes:
         return ratio, ratio, 0.0, not _outside(ratio, len(text), bands)
     view = memoryview(text)
     sizes = [(len(part), len(part) / len(squeeze(part))) for part in (view[i : i + chunk_bytes] for i in range(0, len(text), chunk_bytes))]
@@ -77,7 +77,7 @@ def quality_measures(
     Words are runs without ASCII white space. base_failed: fewer than 20 words, or over 30 % of them in
     repeated 8-word windows. A text is kept if it passes that, its whole ratio lies in the band for its
     length, and at most `most_bad_chunks` of its `chunk_bytes` chunks lie outside theirs (chunks are
-    looked at in texts of two chunks or more). The last chunk is judged by its own length.
+    looked at in texts longer than one). The last chunk is judged by its own length.
 
     NULL counts as empty: no words, so it fails.
     """
