@@ -39,7 +39,7 @@ def test_patterns_equal_the_plain_expressions(parts):
 
 
 def test_long_runs_take_linear_time():
-    for run in ("1", "1.", "a", "a@", "+1 ", "@", "1 ", "a."):
+    for run in ("1", "1.", "a", "a@", "+1 ", "@", "1 ", "a.", "key=", "password: ", "anna@b.c "):
         pattern_spans(run * 200_000)
 
 
@@ -91,6 +91,23 @@ def test_held_out_mentions_are_found_by_shape_and_by_their_like(spark):
     assert second.added == []
 
 
+def test_names_and_secrets_without_digits_are_found(spark):
+    draw = random.Random(12)
+    word = lambda n: "".join(draw.choice("abcdefghijklmnoprstuvw") for _ in range(n))
+    rows = []
+    for i in range(600):
+        name = f"{word(4)}.{word(5)}"
+        rows.append((i, [f"Ask {name}@mail.example.com. The river was calm. {name} knows.", f"The password: {word(11)} and the key points of page {i}", f"In {1900 + i % 99} the secret ingredients were {i} apples"][i % 3]))
+    model = train_field(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = [
+        "Write to anna.berg@x.org. " + "The river was calm and wide. " * 50 + "Yours, Anna.Berg as ever.",
+        "Log in with password: swordfishes today",
+        "The key ingredients are salt and support; write to support@x.org",
+    ]
+    out = find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [[(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.added] for r in out] == [[("email", "Anna.Berg")], [("secret", "swordfishes")], []]
+
+
 def test_odd_rows(spark):
     rows = [(None, "a@b.cd", "x"), (None, "a@b.cd", "x"), (3, None, "x"), (4, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, base string")

@@ -72,16 +72,30 @@ EDGE = "\"'`.,;:!?()[]{}<>"
 #: What stands before a value and says what it is.
 HINTS = tuple(
     re.compile(rf"(?:{words})\W*$", re.IGNORECASE)
-    for words in ("pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?", "e-?mail|contact|login|user(?:name)?", "phone|tel|call|fax|mobile", "card|visa|iban|account", "ip|host|server|address", "version|v|no|nr|page|chapter")
+    for words in ("pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?", "e-?mail|contact|login|user(?:name)?", "phone|tel|call|fax|mobile", "card|visa|iban|account", "ip|host|server|address", "version|v|no|nr|page|chapter", r"pass(?:word|wd|phrase)?[\"']?\s*[:=]|pwd[\"']?\s*[:=]")
 )
+#: A word without digits after one that announces a secret. Lengths are bounded, so the search takes linear time.
+ANNOUNCED = re.compile(r"(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?)\W{1,8}+(?:is\s)?([^\W0-9][^\s0-9@]{0,63}+)(?!\S)", re.IGNORECASE)
+NAME = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z._%+-]++(?![0-9@])")
+#: Names of addresses that are ordinary words and name nobody (most are from RFC 2142).
+ROLES = frozenset("abuse admin administrator billing contact editor editorial enquiries events feedback hello help hostmaster inquiries legal letters mailbox marketing media member members office orders postmaster press privacy registration reservations sales security service services subscribe support unsubscribe webmaster".split())
 ACCESS_KEY = re.compile(r"[A-Z]{4}[A-Z0-9]{16}")
 CLASSES = tuple(re.compile(p) for p in ("[0-9]+", "[0-9 .()+-]+", "[0-9a-f]{12,}", "[0-9A-Z]{12,}", "[0-9a-z]+", "[0-9A-Za-z+/=_-]{12,}", r"[0-9]+(?:\.[0-9]+){3}", r"[^@]+@[^@]+"))
 N_FEATURES = 1 + 7 + 6 + len(CLASSES) + len(HINTS)
 
 
+def telling_words(text: str, spans: list[Span]) -> list[int]:
+    """Where words without digits start that may be personal: those announced as secrets, and names of the text's addresses."""
+    found = {match.start(1) for match in ANNOUNCED.finditer(text)}
+    names = {text[start:end].partition("@")[0].strip(".").lower() for kind, start, end in spans if kind == 0} - ROLES
+    if names:
+        found |= {match.start() for match in NAME.finditer(text) if match[0].strip(".").lower() in names}
+    return sorted(found)
+
+
 @dataclass
 class Tokens:
-    """The nodes of the field: tokens with a digit or an @, of many texts. All other words count as plain."""
+    """The nodes of the field, of many texts: tokens with a digit or an @, and `telling_words`. All other words count as plain."""
 
     owner: list[int] = field(default_factory=list)
     spans: list[tuple[int, int]] = field(default_factory=list)
@@ -95,15 +109,20 @@ class Tokens:
     def add(self, owner: int, text: str, spans: list[Span]) -> None:
         spans, at = sorted(spans, key=lambda s: s[1:]), 0
         last = None
-        match = TELLING.search(text)
-        while match:
-            start = match.start()
-            floor = last or 0
-            while start > floor and not text[start - 1].isspace():
-                start -= 1
-            space = SPACE.search(text, match.end())
+        match, words = TELLING.search(text), telling_words(text, spans)[::-1]
+        while match or words:
+            if words and (not match or words[-1] < match.start()):
+                start = found = words.pop()
+                if start < (last or 0):
+                    continue
+            else:
+                start = found = match.start()
+                floor = last or 0
+                while start > floor and not text[start - 1].isspace():
+                    start -= 1
+            space = SPACE.search(text, found + 1)
             stop = end = space.start() if space else len(text)
-            mark = text.find("=", start, match.start())
+            mark = text.find("=", start, found)
             if mark >= 0:
                 start = mark + 1
             while start < end and text[start] in EDGE:
@@ -127,9 +146,10 @@ class Tokens:
             self.owner.append(owner)
             self.spans.append((start, end))
             self.known.append(inside[0] if inside else -1)
-            self.seeds.append(bool(digits and (hints[0] and len(value) > 7 or ACCESS_KEY.fullmatch(value))))
+            self.seeds.append(bool(len(value) > 7 and (hints[-1] or digits and hints[0]) or ACCESS_KEY.fullmatch(value) and digits))
             last = stop
-            match = TELLING.search(text, stop)
+            if match and match.start() < stop:
+                match = TELLING.search(text, stop)
 
 
 # --- the field -------------------------------------------------------------------------------------------------------
@@ -256,7 +276,7 @@ def added_spans(model: Field, tokens: Tokens, texts: list[str], certainty: float
 
 
 def train_field(docs: DataFrame, text_col: str = "text", train_docs: int = 2000, train_tokens: int = 20_000) -> Field | None:
-    """A field fitted to up to `train_docs` documents with digits (those of the least text hashes) and `train_tokens` of their tokens.
+    """A field fitted to up to `train_docs` documents with digits or an @ (those of the least text hashes) and `train_tokens` of their tokens.
 
     The patterns' spans, and values that are named as secrets where they stand, serve as labels; no text
     leaves the cluster, only the numbers that describe tokens. None without any labelled token.
@@ -273,7 +293,7 @@ def train_field(docs: DataFrame, text_col: str = "text", train_docs: int = 2000,
             yield pa.RecordBatch.from_arrays([own, pa.array(range(len(own)), pa.int32()), *columns], ["hash", "i", "features", "label", "linked", "own_group"])
 
     text = whole_text(text_col)
-    sample = docs.select(F.xxhash64(text).alias("hash"), text.alias("text")).where(F.col("text").rlike("[0-9]")).orderBy("hash").limit(train_docs)
+    sample = docs.select(F.xxhash64(text).alias("hash"), text.alias("text")).where(F.col("text").rlike("[0-9@]")).orderBy("hash").limit(train_docs)
     described = sample.mapInArrow(describe, "hash long, i int, features array<int>, label int, linked boolean, own_group int")
     rows = described.orderBy("hash", "i").limit(train_tokens).toArrow()
     labels = rows["label"].to_numpy()
