@@ -108,6 +108,16 @@ def test_names_and_secrets_without_digits_are_found(spark):
     assert [[(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.added] for r in out] == [[("email", "Anna.Berg")], [("secret", "swordfishes")], []]
 
 
+def test_rare_kinds_are_learned_beside_long_tables_of_numbers(spark):
+    draw = random.Random(14)
+    tables = [" ".join(str(draw.randrange(10_000)) for _ in range(3000)) for _ in range(40)]
+    texts = [*tables, *(f"The river was calm, password={value(draw, 'secret')} and wide" for _ in range(30))]
+    model = train_field(spark.createDataFrame([(t,) for t in texts], "text string"))
+    own = value(draw, "secret")
+    out = find_private_data(spark.createDataFrame([(1, f"It was {own} then, on page 12")], "doc_id long, text string"), model).first()
+    assert [(s.kind, s.start) for s in out.added] == [("secret", 7)]
+
+
 def test_odd_rows(spark):
     rows = [(None, "a@b.cd", "x"), (None, "a@b.cd", "x"), (3, None, "x"), (4, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, base string")

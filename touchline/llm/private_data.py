@@ -9,10 +9,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .text_batches import by_bytes, whole_text
+from .word_hashes import mix
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "secret")
@@ -191,19 +192,26 @@ def spread_labels(labels: np.ndarray, group: np.ndarray) -> np.ndarray:
     return np.where(labels == PLAIN, kinds[group], labels)
 
 
-def fit_field(x: np.ndarray, labels: np.ndarray, linked: np.ndarray, group: np.ndarray, steps: int = 300, decay: float = 1e-3, seed: int = 1) -> Field:
+def surroundings(labels: np.ndarray, linked: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the labels before and after it (one column each, zeros without a neighbour) and the mean of its like ones'."""
+    truth = np.eye(PLAIN + 1)[labels]
+    before, after = np.zeros_like(truth), np.zeros_like(truth)
+    before[1:] = truth[:-1] * linked[1:, None]
+    after[:-1] = truth[1:] * linked[1:, None]
+    return before, after, _others_mean(truth, group)
+
+
+def fit_field(x: np.ndarray, labels: np.ndarray, own: np.ndarray, around: np.ndarray, steps: int = 300, decay: float = 1e-3, seed: int = 1) -> Field:
     """The weights of the greatest pseudo-likelihood: each label given its token's features and the labels around it.
 
+    `own` marks tokens whose label isn't that of their like ones only; `around` has the columns of `surroundings`.
     A third of the tokens are shown without the words before them, and a third of those with a label of their
     own without their like ones, so that neither alone carries a label.
     """
-    own, labels = labels != PLAIN, spread_labels(labels, group)
     n, k = PLAIN + 1, len(labels)
     truth, draw = np.eye(n)[labels], np.random.default_rng(seed)
-    before, after = np.zeros((k, n)), np.zeros((k, n))
-    before[1:] = truth[:-1] * linked[1:, None]
-    after[:-1] = truth[1:] * linked[1:, None]
-    like = _others_mean(truth, group) * ~(own & (draw.random(k) < 1 / 3))[:, None]
+    before, after, like = around[:, :n], around[:, n : 2 * n], around[:, 2 * n :]
+    like = like * ~(own & (draw.random(k) < 1 / 3))[:, None]
     x = x.copy()
     x[draw.random(k) < 1 / 3, N_FEATURES - len(HINTS) :] = 0
     w = [np.zeros((N_FEATURES, n)), np.zeros((n, n)), np.zeros((n, n))]
@@ -275,33 +283,55 @@ def added_spans(model: Field, tokens: Tokens, texts: list[str], certainty: float
 # --- on Spark --------------------------------------------------------------------------------------------------------
 
 
-def train_field(docs: DataFrame, text_col: str = "text", train_docs: int = 2000, train_tokens: int = 20_000) -> Field | None:
-    """A field fitted to up to `train_docs` documents with digits or an @ (those of the least text hashes) and `train_tokens` of their tokens.
+def _least(rows: pa.Table, sample: tuple[int, ...]) -> pa.Table:
+    """Of each label, the rows with the least draws, as many as `sample` says; equal draws (of equal texts) count once."""
+    labels, draws = rows["label"].to_numpy(), rows["draw"].to_numpy()
+    return rows.take(np.concatenate([(at := np.flatnonzero(labels == k))[np.unique(draws[at], return_index=True)[1][:most]] for k, most in enumerate(sample)]))
+
+
+def train_field(docs: DataFrame, text_col: str = "text", per_kind: int = 2000, plain: int = 10_000, per_text: int = 8) -> Field | None:
+    """A field fitted to about `per_kind` tokens of each kind and `plain` others, drawn from all texts, `per_text` of a label from each.
 
     The patterns' spans, and values that are named as secrets where they stand, serve as labels; no text
-    leaves the cluster, only the numbers that describe tokens. None without any labelled token.
+    leaves the cluster, only the numbers that describe drawn tokens. None without any labelled token.
     """
+    sample = (per_kind,) * PLAIN + (plain,)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        kept = None
+        for batch in by_bytes(batches, "text", 1 << 22):
             tokens = Tokens()
             for i, text in enumerate(batch["text"].to_pylist()):
                 tokens.add(i, text, pattern_spans(text))
-            labels = [4 if seed and kind < 0 else PLAIN if kind < 0 else kind for kind, seed in zip(tokens.known, tokens.seeds, strict=True)]
-            own = batch["hash"].take(pa.array(tokens.owner, pa.int32()))
-            columns = [pa.array(tokens.features, pa.list_(pa.int32())), pa.array(labels, pa.int32()), pa.array(tokens.linked, pa.bool_()), pa.array(tokens.group, pa.int32())]
-            yield pa.RecordBatch.from_arrays([own, pa.array(range(len(own)), pa.int32()), *columns], ["hash", "i", "features", "label", "linked", "own_group"])
+            if not tokens.owner:
+                continue
+            labels = np.array([4 if seed and kind < 0 else PLAIN if kind < 0 else kind for kind, seed in zip(tokens.known, tokens.seeds, strict=True)])
+            owner, group = np.array(tokens.owner), np.array(tokens.group)
+            own, labels = labels != PLAIN, spread_labels(labels, group)
+            number = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            draw = mix(batch["hash"].to_numpy().view(np.uint64)[owner] + mix(number.astype(np.uint64))).view(np.int64)
+            order = np.lexsort((draw, labels, owner))
+            of_text = (owner * len(sample) + labels)[order]
+            i = order[np.arange(len(order)) - np.searchsorted(of_text, of_text) < per_text]
+            around = np.hstack(surroundings(labels, np.array(tokens.linked), group))[i]
+            features = pa.array([tokens.features[k] for k in i.tolist()], pa.list_(pa.int32()))
+            columns = [pa.array(draw[i]), pa.array(labels[i].astype(np.int32)), pa.array(own[i]), features, pa.array(list(around), pa.list_(pa.float64()))]
+            rows = pa.table(columns, ["draw", "label", "own", "features", "around"])
+            kept = _least(pa.concat_tables([kept, rows]) if kept else rows, sample)
+        if kept:
+            yield from kept.combine_chunks().to_batches()
 
     text = whole_text(text_col)
-    sample = docs.select(F.xxhash64(text).alias("hash"), text.alias("text")).where(F.col("text").rlike("[0-9@]")).orderBy("hash").limit(train_docs)
-    described = sample.mapInArrow(describe, "hash long, i int, features array<int>, label int, linked boolean, own_group int")
-    rows = described.orderBy("hash", "i").limit(train_tokens).toArrow()
+    rows = docs.select(F.xxhash64(text).alias("hash"), text.alias("text"))
+    drawn = rows.mapInArrow(describe, "draw long, label int, own boolean, features array<int>, around array<double>").dropDuplicates(["label", "draw"])
+    shares = 16  # of a label, so that no task gets all its rows
+    place = F.row_number().over(Window.partitionBy("label", F.pmod("draw", F.lit(shares))).orderBy("draw"))
+    most = F.when(F.col("label") == PLAIN, plain).otherwise(per_kind) / shares
+    rows = drawn.withColumn("place", place).where(F.col("place") <= F.ceil(most)).drop("place").toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
     labels = rows["label"].to_numpy()
     if not (labels != PLAIN).any():
         return None
-    keys = np.stack([rows["hash"].to_numpy(), rows["own_group"].to_numpy()])
-    group = np.unique(keys, axis=1, return_inverse=True)[1].ravel()
-    return fit_field(_matrix(rows["features"].to_pylist()), labels, np.array(rows["linked"].to_pylist()), group)
+    return fit_field(_matrix(rows["features"].to_pylist()), labels, rows["own"].to_numpy(), np.array(rows["around"].to_pylist()))
 
 
 def find_private_data(
