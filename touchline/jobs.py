@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_SCOPE, ClubScope
 from touchline.operators.flows import club_season_ledger as ledger_of
-from touchline.plans import accounting, analytics, audits, build, dimensions, facts, kpis, matches, measures, quality, trends
+from touchline.plans import accounting, analytics, audits, build, club_accounts, dimensions, facts, fair_fees, kpis, matches, measures
+from touchline.plans import missed_signings as missed
+from touchline.plans import quality, retention, transfer_records, trends, value_forecast
 from touchline.schemas import DASHBOARD_TABLES
 from touchline.sources import count_rows, load_sources, raw_column_counts, register_raw_views
 from touchline.streaming import maintained
@@ -459,3 +461,73 @@ def squad_value_change(spark: SparkSession, source_dir: str, scope: ClubScope =
     """Season-over-season squad value change per league club."""
     t = _load(spark, source_dir, "player_valuations", "clubs")
     return trends.squad_value_change(facts.fact_squad_valuations(t["player_valuations"], t["clubs"], scope, ordered=False))
+
+
+# Fees, values and accounts of all clubs
+
+def fair_fee_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the market would have paid for each signing, learned from the deals of earlier seasons."""
+    t = _load(spark, source_dir, "transfers", "player_valuations", "players")
+    return fair_fees.fair_fees(t["transfers"], t["player_valuations"], t["players"])
+
+
+def clean_transfer_records(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return one tidy row per move; rows that can't be repaired are written beside them with a reason."""
+    t = _load(spark, source_dir, "transfers", "clubs", "players")
+    out = output_dir or job_dir(spark, "transfer_records", fresh=True)
+    return transfer_records.clean_transfers(t["transfers"], t["clubs"], t["players"], out)
+
+
+def moves_missing_from_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves that the players' valuations show and the transfer records lack."""
+    t = _load(spark, source_dir, "player_valuations", "transfers")
+    return transfer_records.unrecorded_moves(t["player_valuations"], t["transfers"])
+
+
+def value_retention_after_signing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per club: what its paid signings were worth one to five years on, against the fees."""
+    t = _load(spark, source_dir, "transfers", "player_valuations")
+    return retention.value_retention(t["transfers"], t["player_valuations"])
+
+
+def missed_signings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each paid signing beside the best one that the same money bought that season for the position."""
+    t = _load(spark, source_dir, "transfers", "player_valuations", "players")
+    return missed.missed_signings(t["transfers"], t["player_valuations"], t["players"])
+
+
+def club_revenue_and_wages_pretax(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per club and season: the full result before tax, with transfer fees charged over contracts."""
+    t = _load(spark, source_dir, "club_accounts", "transfers", "transfer_terms")
+    return club_accounts.pretax_results(t["club_accounts"], t["transfers"], t["transfer_terms"])
+
+
+def realised_transfer_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per club and season: income from players who left, less what they had cost."""
+    t = _load(spark, source_dir, "transfers", "transfer_terms")
+    return club_accounts.sale_profits(t["transfers"], t["transfer_terms"])
+
+
+def squad_book_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per club and season's end: book value of the signings against their market value."""
+    t = _load(spark, source_dir, "transfers", "transfer_terms", "player_valuations")
+    return club_accounts.squad_book_values(t["transfers"], t["transfer_terms"], t["player_valuations"])
+
+
+def inflation_adjusted_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per club: all fees paid, as given and in the prices of the latest season."""
+    return trends.inflation_adjusted_spend(_load(spark, source_dir, "transfers")["transfers"])
+
+
+def club_status_vs_results(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
+    """Per competition, season and club: rank by squad value beside rank by points."""
+    t = _load(spark, source_dir, "games", "player_valuations", "clubs")
+    if "games" not in t:
+        raise FileNotFoundError(f"games not found under {source_dir}")
+    return matches.status_and_results(t["games"], t["player_valuations"], t["clubs"], scope)
+
+
+def player_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's value at every season's end, and the forecast for a year later."""
+    t = _load(spark, source_dir, "player_valuations", "players")
+    return value_forecast.value_forecasts(t["player_valuations"], t["players"])

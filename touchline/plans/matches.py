@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import ClubScope
 from touchline.functions import parse_season_start, season_label
 from touchline.operators.flows import club_season_ledger
 from touchline.operators.joins import league_club_ids, league_club_names
+from touchline.operators.latest import newest_valuations
+from touchline.operators.rollups import squad_rollup
+from touchline.plans.facts import with_season
 
 
 def match_sides(games: DataFrame) -> DataFrame:
@@ -122,3 +125,34 @@ def match_performance(
         F.try_divide(net, F.when(F.col("points") > 0, F.col("points").cast("double"))).alias("net_spend_per_point_eur"),
         F.coalesce(F.col("recorded_sides"), F.lit(0)).cast("bigint").alias("recorded_sides"),
     )
+
+
+def squad_values_of_all_leagues(valuations: DataFrame, clubs: DataFrame, scope: ClubScope) -> DataFrame:
+    """Squad value per league, club and season, each player at the club of their newest valuation in that league.
+
+    One pass serves all leagues: the league is part of the key, so a player who changed leagues within a season
+    counts in both.
+    """
+    leagues = clubs.select(F.col("club_id").alias("current_club_id"), F.col("domestic_competition_id").alias("competition_id")).dropna().distinct()
+    newest = newest_valuations(with_season(valuations, scope).join(leagues, "current_club_id"), ["player_id", "season_start_year", "competition_id"])
+    return squad_rollup(newest, ["competition_id", F.col("season_start_year").alias("season"), F.col("current_club_id").alias("club_id")])
+
+
+def status_and_results(games: DataFrame, valuations: DataFrame, clubs: DataFrame, scope: ClubScope) -> DataFrame:
+    """Per competition, season and club that played: rank by points won beside rank by squad value.
+
+    A negative rank_gap says that the results fall short of the squad's worth.
+    """
+    keys = ["competition_id", "season", "club_id"]
+    played = match_sides(games).groupBy(*keys).agg(F.count("*").alias("played"), F.sum("points").alias("points"))
+    squads = squad_values_of_all_leagues(valuations, clubs, scope).select(*keys, F.col("total_squad_value_eur").alias("squad_value_eur"))
+    table = Window.partitionBy("competition_id", "season")
+    rank = lambda c: F.rank().over(table.orderBy(F.desc_nulls_last(c)))
+    both = played.withColumn("points_per_game", F.col("points") / F.col("played")).join(squads, keys, "left")
+    ranked = both.withColumn("points_rank", rank("points_per_game")).withColumn(
+        "value_rank", F.when(F.col("squad_value_eur").isNotNull(), rank("squad_value_eur"))
+    )
+    return ranked.select(
+        *keys, "played", "points", "points_per_game", "squad_value_eur", "points_rank", "value_rank",
+        (F.col("value_rank") - F.col("points_rank")).alias("rank_gap"),
+    )

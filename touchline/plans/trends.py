@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.config import ClubScope
 from touchline.functions import gap_pct, parse_season_start, season_label
 from touchline.operators.flows import club_season_ledger
+from touchline.plans.club_accounts import accounts_season
 
 
 def ledger_by_year(transfers: DataFrame, club_ids) -> DataFrame:
@@ -85,3 +86,19 @@ def squad_value_change(fact_squad_valuations: DataFrame) -> DataFrame:
         "is_focus",
         "is_peer",
     )
+
+
+def inflation_adjusted_spend(transfers: DataFrame) -> DataFrame:
+    """Per buying club: number of paid signings, fees paid, and the same fees in the prices of the latest season.
+
+    A season's price level is the mean fee of all its paid moves, those to unknown clubs included.
+    """
+    paid = transfers.where("transfer_fee > 0").groupBy("to_club_id", accounts_season(F.col("transfer_date")).alias("season"))
+    spent = paid.agg(F.count("*").alias("signings"), F.sum("transfer_fee").alias("fees"))
+    levels = spent.groupBy("season").agg((F.sum("fees") / F.sum("signings")).alias("level"))
+    today = levels.select(F.max_by("level", "season")).scalar()
+    return spent.where("to_club_id is not null").join(levels, "season").groupBy(F.col("to_club_id").alias("club_id")).agg(
+        F.sum("signings").alias("paid_signings"),
+        F.sum("fees").alias("spend_eur"),
+        F.sum(F.col("fees") * today / F.col("level")).alias("adjusted_spend_eur"),
+    )

@@ -1,4 +1,4 @@
-"""Declared schemas of the seven sources and the nine dashboard tables.
+"""Declared schemas of the sources and the nine dashboard tables.
 
 Sources are bound by column name: a file may hold more columns, in any order.
 """
@@ -46,11 +46,14 @@ SOURCE_DDL = {
         "opponent_id BIGINT, opponent_goals INT, opponent_position INT, opponent_manager_name STRING, "
         "hosting STRING, is_win INT"
     ),
+    "transfer_terms": "player_id BIGINT, transfer_date DATE, to_club_id BIGINT, is_loan BOOLEAN, contract_until DATE",
+    "club_accounts": "club_id BIGINT, season INT, revenue_eur DOUBLE, wages_eur DOUBLE, other_costs_eur DOUBLE",
 }
 
 REQUIRED_SOURCES = ("competitions", "clubs", "players", "player_valuations", "transfers")
 OPTIONAL_SOURCES = ("games", "club_games")
-ALL_SOURCES = REQUIRED_SOURCES + OPTIONAL_SOURCES
+ALL_SOURCES = REQUIRED_SOURCES + OPTIONAL_SOURCES  # what the dashboard reads
+FINANCE_SOURCES = ("transfer_terms", "club_accounts")  # for club accounts only
 
 OUTPUT_DDL = {
     "dim_clubs": (
