@@ -70,18 +70,29 @@ def test_build_writes_nine_tables_and_reruns_identically(spark, golden, tmp_path
     out = str(tmp_path / "dashboard")
     first = {r["table_name"]: (r["row_count"], r["column_count"]) for r in build.build_and_export(spark, golden, S, out).collect()}
     assert first["dim_clubs"] == (3, 15) and first["kpi_league_averages"] == (4, 8) and len(first) == 9
-    assert build.committed_version(spark, out) == 1
-    before = sorted(map(str, build.read_version(spark, out)["fact_squad_valuations"].collect()))
+    before = sorted(map(str, build.read_dashboard(spark, out)["fact_squad_valuations"].collect()))
+    places = sorted(os.listdir(out))
     again = {r["table_name"]: (r["row_count"], r["column_count"]) for r in build.build_and_export(spark, golden, S, out).collect()}
-    assert again == first and build.committed_version(spark, out) == 2
-    assert sorted(map(str, build.read_version(spark, out)["fact_squad_valuations"].collect())) == before
-    csv_dir = tmp_path / "dashboard" / "versions" / "000002" / "csv" / "dim_clubs"
-    text = "".join(p.read_text(encoding="utf-8") for p in sorted(csv_dir.glob("part-*.csv")))
-    assert text.startswith("﻿club_id,club_name")
+    assert again == first and sorted(os.listdir(out)) == places
+    assert sorted(map(str, build.read_dashboard(spark, out)["fact_squad_valuations"].collect())) == before
+    files = [name for name in os.listdir(tmp_path / "dashboard" / "csv") if not name.startswith(".")]
+    assert sorted(files) == sorted(f"{name}.csv" for name in first)
+    assert (tmp_path / "dashboard" / "csv" / "dim_clubs.csv").read_text(encoding="utf-8").startswith("\ufeffclub_id,club_name")
+
+
+def test_failed_check_leaves_older_tables(spark, golden, tmp_path):
+    out = str(tmp_path / "dashboard")
+    build.build_and_export(spark, golden, S, out)
+    read = lambda: {str(p): p.read_bytes() for p in (tmp_path / "dashboard").rglob("*") if p.is_file()}
+    older = read()
+    bad = golden_tables(spark, {"transfers": lambda rs: [{**rs[0], "transfer_fee": -1.0}] + rs[1:]})
+    with pytest.raises(quality.ValidationError):
+        build.build_and_export(spark, bad, S, out)
+    assert read() == older
 
 
 def test_published_tables_are_sorted(spark, golden, tmp_path):
     out = str(tmp_path / "dashboard")
     build.build_and_export(spark, golden, S, out, csv=False)
-    dates = [r["transfer_date"] for r in build.read_version(spark, out)["fact_transfers_focus"].collect()]
+    dates = [r["transfer_date"] for r in build.read_dashboard(spark, out)["fact_transfers_focus"].collect()]
     assert dates == sorted(dates, reverse=True) and dates[0] == dt.date(2024, 1, 25)

@@ -14,7 +14,7 @@ from touchline.sources import load_sources
 
 
 def same_tables(spark, got_dir, want_dir):
-    got, want = build.read_version(spark, got_dir), build.read_version(spark, want_dir)
+    got, want = build.read_dashboard(spark, got_dir), build.read_dashboard(spark, want_dir)
     for name in DASHBOARD_TABLES:
         a = normalized_rows([tuple(r) for r in got[name].collect()])
         b = normalized_rows([tuple(r) for r in want[name].collect()])
@@ -48,7 +48,6 @@ def test_golden_refresh_matches_rebuild(spark, tmp_path):
         "transfers": F.col("transfer_date") >= "2024-01-01",
     }
     inc, full, stats = run_refresh(spark, tables, is_new, S, tmp_path)
-    assert build.committed_version(spark, inc) == 2
     assert {r["table_name"] for r in stats.collect()} == set(DASHBOARD_TABLES)
     same_tables(spark, inc, full)
 
@@ -86,11 +85,34 @@ def test_refresh_after_clubs_change_matches_rebuild(spark, tmp_path, change):
     same_tables(spark, inc, full)
 
 
-def test_failed_refresh_keeps_old_version(spark, tmp_path):
+def test_failed_refresh_keeps_old_tables(spark, tmp_path):
     tables = golden_tables(spark)
     out = str(tmp_path / "inc")
     build.build_and_export(spark, tables, S, out, csv=False)
+    read = lambda: {str(p): p.read_bytes() for p in (tmp_path / "inc").rglob("*") if p.is_file()}
+    older = read()
     bad = tables["transfers"].limit(1).withColumn("transfer_fee", F.lit(-1.0))
     with pytest.raises(ValidationError):
         refresh.refresh_dashboard(spark, out, tables, {"transfers": bad}, S, csv=False)
-    assert build.committed_version(spark, out) == 1
+    assert read() == older
+
+
+@pytest.mark.parametrize("stop_at", ["dim_clubs", "fact_transfers_league", "state/focus_snapshots"])
+def test_refresh_that_stopped_midway_adds_rows_once(spark, tmp_path, monkeypatch, stop_at):
+    tables = golden_tables(spark)
+    earlier, added = split(tables, {"transfers": F.col("transfer_date") >= "2024-01-01", "player_valuations": F.col("date") >= "2024-01-01"})
+    inc, full = str(tmp_path / "inc"), str(tmp_path / "full")
+    build.build_and_export(spark, earlier, S, inc, csv=False)
+    write = build.write_table
+
+    def stop(df, path):
+        if path == f"{inc}/{stop_at}":
+            raise KeyboardInterrupt
+        write(df, path)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(build, "write_table", stop)
+        refresh.refresh_dashboard(spark, inc, tables, added, S, csv=False)
+    refresh.refresh_dashboard(spark, inc, tables, added, S, csv=False)
+    build.build_and_export(spark, tables, S, full, csv=False)
+    same_tables(spark, inc, full)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.sources import MissingSourceError, load_sources, read_source, write_csv
+from touchline.sources import MissingSourceError, load_sources, read_raw, read_source, write_csv
 
 
 def test_csv_binds_by_name_and_reads_missing_tokens(spark, tmp_path):
@@ -27,18 +27,22 @@ def test_csv_binds_by_name_and_reads_missing_tokens(spark, tmp_path):
     assert rows[7]["to_club_id"] is None
 
 
-def test_csv_round_trip_keeps_text(spark, tmp_path):
-    # made-up text with quotes, commas, accents and surrounding spaces
-    names = ['Zoë "Z" Núñez, Jr.', "  padded  ", "Łódź"]
-    df = spark.createDataFrame([(i, n, 110000000.0 * (i + 1)) for i, n in enumerate(names)], "club_id bigint, name string, v double")
-    out = str(tmp_path / "out")
-    write_csv(df, out, single_file=True)
-    back = spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False
-    ).csv(out)
-    assert back.columns[0] == "club_id"
-    got = sorted((int(r["club_id"]), r["name"], r["v"]) for r in back.collect())
-    assert got == [(0, names[0], "110000000"), (1, names[1], "220000000"), (2, names[2], "330000000")]
+def test_csv_is_one_file_that_keeps_every_value(spark, tmp_path):
+    # made-up text with quotes, commas, accents, line breaks and outer spaces
+    names = ['Zo\u00eb "Z" N\u00fa\u00f1ez, Jr.', "  padded  ", "\u0141\u00f3d\u017a", "two\nlines", "two\r\nlines", "\\", "one\rmore", None]
+    numbers = [110000000.0, 0.1, 123456789.123, 1e-9, 1e300, -20000000.5, 100.0, None]
+    rows = [(i, n, v) for i, (n, v) in enumerate(zip(names, numbers, strict=True))]
+    df = spark.createDataFrame(rows, "club_id bigint, name string, stadium_seats double").repartition(3).orderBy("club_id")
+    out = tmp_path / "clubs.csv"
+    for part in (df.limit(1), df):  # the second replaces the first
+        write_csv(part, str(out))
+    assert [p.name for p in tmp_path.iterdir() if not p.name.endswith(".crc")] == ["clubs.csv"]
+    data = out.read_bytes()
+    assert data.startswith("\ufeffclub_id,name,stadium_seats\n0,".encode()) and b",110000000\n" in data and b",123456789.123\n" in data and b",100\n" in data
+    back = read_raw(spark, str(tmp_path), "clubs", "csv")
+    assert [(int(r[0]), r[1], r[2] and float(r[2])) for r in back.collect()] == rows
+    assert [r["name"] for r in read_source(spark, str(tmp_path), "clubs", "csv").collect()] == names
+    assert read_raw(spark, str(tmp_path), "clubs", "csv", infer_types=True).schema["stadium_seats"].dataType.simpleString() == "double"
 
 
 def test_missing_required_source_is_named(spark, tmp_path):

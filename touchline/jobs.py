@@ -75,6 +75,14 @@ def dashboard_build(
     return build.build_and_export(spark, load_sources(spark, source_dir), scope, out)
 
 
+def dashboard_from_csv_folder(
+    spark: SparkSession, csv_dir: str, scope: ClubScope = DEFAULT_SCOPE, output_dir: str | None = None
+) -> DataFrame:
+    """From a folder of source CSV files to one checked CSV file per dashboard table; one row per written file."""
+    out = output_dir or job_dir(spark, "dashboard-files", _run_key(csv_dir, scope))
+    return build.dashboard_files(spark, load_sources(spark, csv_dir, fmt="csv"), scope, out)
+
+
 def table_stats(spark: SparkSession, source_dir: str, scope: ClubScope = DEFAULT_SCOPE) -> DataFrame:
     """Row and column counts of every source (as read) and every dashboard table (as built)."""
     sources = load_sources(spark, source_dir, coerce=True)

@@ -1,15 +1,14 @@
 """The whole run: sources -> nine dashboard tables -> checks -> Parquet and CSV export.
 
-Each table is computed once, into a staging folder; the checks then read the
-staged tables, and only when every check passes are the tables published
-(sorted as the dashboard expects) and exported as CSV.
-
-Published output is versioned: ``<output>/versions/<n>/<table>``, with the
-CSV copies under ``csv/`` and the per-player-season snapshots that an
-incremental refresh needs under ``state/``. A version counts only once its
-``committed`` marker is written, last; readers take the highest committed
-version. A failed check or a stop mid-write leaves the previous version
-current, and running again writes the same tables.
+Each table is computed once, into a staging folder; the checks then read the staged
+tables, and only when every check passes do the tables replace the older ones.
+
+Published tables always have the same places: ``<output>/<table>`` holds Parquet,
+``<output>/csv/<table>.csv`` one CSV file, and ``<output>/state`` the snapshots per
+player and season that an incremental refresh needs. ``<output>/runs`` notes when a
+run's tables were ready and when all of them were in place. A run that stopped
+between the two is finished by the next one from its staging folder, so the
+tables never stay a mix of two runs.
 """
 
 from __future__ import annotations
@@ -17,15 +16,15 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import ClubScope
 from touchline.plans import dimensions, facts, kpis
 from touchline.plans.quality import raise_on_failure
-from touchline.schemas import DASHBOARD_TABLES
+from touchline.schemas import DASHBOARD_TABLES, REQUIRED_SOURCES
 from touchline.sources.writers import write_csv, write_table
-from touchline.workspace import job_dir
+from touchline.workspace import Scratch, job_dir
 
 # Published row order of each table as (column, descending); NULLs sort last when
 # descending and first when ascending. Tables not listed have no order.
@@ -149,55 +148,73 @@ def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], staging_dir:
     return {name: spark.read.parquet(f"{staging_dir}/{name}") for name in tables}
 
 
-def version_path(output_dir: str, version: int) -> str:
-    return f"{output_dir.rstrip('/')}/versions/{int(version):06d}"
+STATE_TABLES = ("player_season_snapshots", "focus_snapshots")
+RUNS_DDL = "run long, staging string, added string, in_place boolean"
 
 
-def committed_version(spark: SparkSession, output_dir: str) -> int | None:
-    """Highest version whose committed marker exists, or None before the first build."""
+def last_run(spark: SparkSession, output_dir: str) -> Row | None:
+    """The newest note on a run (run, staging, added, in_place), or None before the first build."""
     try:
-        markers = spark.read.parquet(f"{output_dir.rstrip('/')}/versions/*/committed")
+        notes = spark.read.schema(RUNS_DDL).parquet(f"{output_dir}/runs")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
-    return markers.agg(F.max("version")).first()[0]
+    return notes.orderBy(F.desc("run"), F.desc("in_place")).first()
 
 
-def read_version(spark: SparkSession, output_dir: str, version: int | None = None) -> dict[str, DataFrame]:
-    """The nine tables and the refresh state of a committed version (the current one by default)."""
-    if version is None:
-        version = committed_version(spark, output_dir)
-        if version is None:
-            raise FileNotFoundError(f"no committed dashboard under {output_dir}")
-    path = version_path(output_dir, version)
-    tables = {name: spark.read.parquet(f"{path}/{name}") for name in DASHBOARD_TABLES}
-    tables.update({f"state/{name}": spark.read.parquet(f"{path}/state/{name}") for name in STATE_TABLES})
-    return tables
+def read_dashboard(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The nine published tables, and the refresh state as state/<name>."""
+    return {name: spark.read.parquet(f"{output_dir}/{name}") for name in (*DASHBOARD_TABLES, *[f"state/{s}" for s in STATE_TABLES])}
 
 
-STATE_TABLES = ("player_season_snapshots", "focus_snapshots")
+def _put_in_place(spark: SparkSession, staging: str, output_dir: str, csv: bool) -> None:
+    for name in DASHBOARD_TABLES:
+        ordered = order_table(name, spark.read.parquet(f"{staging}/{name}"))
+        write_table(ordered, f"{output_dir}/{name}")
+        if csv:
+            write_csv(ordered, f"{output_dir}/csv/{name}.csv")
+    for name in STATE_TABLES:
+        write_table(spark.read.parquet(f"{staging}/state/{name}"), f"{output_dir}/state/{name}")
 
 
-def publish_version(
-    spark: SparkSession,
-    staged: dict[str, DataFrame],
-    state: dict[str, DataFrame],
-    output_dir: str,
-    csv: bool = True,
-) -> DataFrame:
-    """Write checked tables as the next version, sorted, with CSV copies and state; commit last."""
-    version = (committed_version(spark, output_dir) or 0) + 1
-    path = version_path(output_dir, version)
-    for name, df in staged.items():
-        ordered = order_table(name, df)
-        write_table(ordered, f"{path}/{name}")
-        if csv:
-            write_csv(ordered, f"{path}/csv/{name}")
-    for name, df in state.items():
-        write_table(df, f"{path}/state/{name}")
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(f"{path}/committed")
-    return written_table_stats(spark, path, list(staged))
+def _note(spark: SparkSession, output_dir: str, *values) -> None:
+    spark.createDataFrame([values], RUNS_DDL).write.mode("append").parquet(f"{output_dir}/runs")
+
+
+def finish_stopped_run(spark: SparkSession, output_dir: str, csv: bool = True) -> str | None:
+    """Put the tables of a run in place that stopped while doing so; returns what it had added."""
+    last = last_run(spark, output_dir)
+    if last is None or last.in_place:
+        return None
+    _put_in_place(spark, last.staging, output_dir, csv)
+    _note(spark, output_dir, last.run, last.staging, last.added, True)
+    return last.added
+
+
+def publish(spark: SparkSession, staging: str, output_dir: str, csv: bool = True, added: str = "") -> DataFrame:
+    """Replace the published tables by checked ones from the staging folder, sorted, with CSV files and state.
+
+    `added` names the rows that a refresh merged.
+    """
+    last = last_run(spark, output_dir)
+    run = last.run + 1 if last else 1
+    _note(spark, output_dir, run, staging, added, False)
+    _put_in_place(spark, staging, output_dir, csv)
+    _note(spark, output_dir, run, staging, added, True)
+    return written_table_stats(spark, output_dir)
+
+
+def stage_dashboard(spark: SparkSession, sources: dict[str, DataFrame], scope: ClubScope) -> str:
+    """Compute the nine tables and the refresh state into a new staging folder and check them; returns the folder."""
+    staging = job_dir(spark, "staging", fresh=True)
+    first = Dashboard(spark, sources, scope)
+    state = stage_tables(spark, first.state(), f"{staging}/state")
+    dashboard = Dashboard(
+        spark, sources, scope, snapshots=state["player_season_snapshots"], focus_snapshots=state["focus_snapshots"]
+    )
+    raise_on_failure(spark, stage_tables(spark, dashboard.tables(), staging), scope)
+    return staging
 
 
 def build_and_export(
@@ -208,15 +225,23 @@ def build_and_export(
     csv: bool = True,
 ) -> DataFrame:
     """Build, check and publish the nine tables; returns (table_name, row_count, column_count)."""
-    staging = job_dir(spark, "staging", fresh=True)
-    first = Dashboard(spark, sources, scope)
-    state = stage_tables(spark, first.state(), f"{staging}/state")
-    dashboard = Dashboard(
-        spark, sources, scope, snapshots=state["player_season_snapshots"], focus_snapshots=state["focus_snapshots"]
-    )
-    staged = stage_tables(spark, dashboard.tables(), staging)
-    raise_on_failure(spark, staged, scope)
-    return publish_version(spark, staged, state, output_dir, csv)
+    return publish(spark, stage_dashboard(spark, sources, scope), output_dir, csv)
+
+
+def dashboard_files(spark: SparkSession, sources: dict[str, DataFrame], scope: ClubScope, output_dir: str) -> DataFrame:
+    """Build and check the nine tables, then write each as the one file <output>/<table>.csv, replacing the older one.
+
+    Sources may be slow to read, as text is, so those that the tables need are written once as Parquet first.
+    Returns (table_name, file_name, row_count, column_count).
+    """
+    scratch = Scratch(spark, "sources")
+    staging = stage_dashboard(spark, {name: scratch.write(sources[name], name) for name in REQUIRED_SOURCES}, scope)
+    for name in REQUIRED_SOURCES:
+        scratch.drop(name)
+    for name in DASHBOARD_TABLES:
+        write_csv(order_table(name, spark.read.parquet(f"{staging}/{name}")), f"{output_dir}/{name}.csv")
+    stats = written_table_stats(spark, staging)
+    return stats.select("table_name", F.concat("table_name", F.lit(".csv")).alias("file_name"), "row_count", "column_count")
 
 
 def written_table_stats(spark: SparkSession, output_dir: str, names=DASHBOARD_TABLES) -> DataFrame:

@@ -1,8 +1,8 @@
 """Refresh a published dashboard with source rows added since it was built.
 
-The refresh reads the current version's tables and state, the added valuation
-and transfer rows, and the (small) dimension sources, and writes the next
-version. Only what the added rows can change is recomputed:
+The refresh reads the published tables and state, the added valuation and
+transfer rows, and the (small) dimension sources, and replaces the tables.
+Only what the added rows can change is recomputed:
 
 * latest values: the affected players' stored row competes with their new rows;
 * squad values: the affected player-seasons are re-picked from their stored
@@ -16,8 +16,8 @@ version. Only what the added rows can change is recomputed:
 Dimensions are rebuilt from their sources, and club names are joined anew. When
 clubs enter or leave the league, as they do once a year, players' newest
 in-league rows and all league averages can change far back, so the refresh then
-builds the tables from the whole sources. Checks gate the new version exactly as
-they gate a build.
+builds the tables from the whole sources. Checks gate a refresh exactly as they
+gate a build.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from touchline.operators.joins import league_club_ids
 from touchline.operators.latest import VALUATION_COLUMNS, newest_valuations
 from touchline.operators.rollups import squad_rollup
 from touchline.plans import dimensions, facts, kpis
-from touchline.plans.build import build_and_export, committed_version, publish_version, read_version, stage_tables
+from touchline.plans.build import build_and_export, finish_stopped_run, last_run, publish, read_dashboard, stage_tables, written_table_stats
 from touchline.plans.quality import raise_on_failure
 from touchline.schemas import source_schema
 from touchline.workspace import job_dir
@@ -59,7 +59,7 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
 
 
 def league_changed(old_dim: DataFrame, new_dim: DataFrame) -> bool:
-    """Whether clubs entered or left the league between two versions of dim_clubs."""
+    """Whether clubs entered or left the league between two states of dim_clubs."""
     sides = old_dim.select("club_id", F.lit(1).alias("side")).unionByName(new_dim.select("club_id", F.lit(2).alias("side")))
     return not sides.groupBy("club_id").agg(F.count_distinct("side").alias("n")).where("n < 2").isEmpty()
 
@@ -131,7 +131,7 @@ def refresh_tables(
     scope: ClubScope,
     state: dict[str, DataFrame],
 ) -> dict[str, DataFrame]:
-    """The refreshed nine tables, as lazy DataFrames over the old version, the state and the added rows."""
+    """The refreshed nine tables, as lazy DataFrames over the old ones, the state and the added rows."""
     clubs, players = dims["clubs"], dims["players"]
     vals, moves = _added(spark, added)
 
@@ -195,6 +195,12 @@ def refresh_tables(
     return new
 
 
+def rows_digest(tables: dict[str, DataFrame]) -> str:
+    """A text that tells these rows from others, whatever their order."""
+    total = F.sum(F.xxhash64("*").cast("decimal(38,0)"))
+    return " ".join(f"{name}:{df.agg(F.concat_ws('/', F.count('*'), total)).first()[0]}" for name, df in sorted(tables.items()))
+
+
 def refresh_dashboard(
     spark: SparkSession,
     output_dir: str,
@@ -203,17 +209,20 @@ def refresh_dashboard(
     scope: ClubScope,
     csv: bool = True,
 ) -> DataFrame:
-    """Merge added rows into the current version and publish the next one if every check passes.
+    """Merge added rows into the published tables, which are replaced if every check passes.
 
     dims holds the current clubs, competitions and players sources; added holds
     the new player_valuations and transfers rows. If dims also holds those two
     whole, they are read only when the league's clubs changed; without them such
-    a change is an error. Returns one row per table.
+    a change is an error. A refresh that stopped while replacing tables is finished
+    first; if it had the same rows to add, that is all. Returns one row per table.
     """
-    version = committed_version(spark, output_dir)
-    if version is None:
-        raise FileNotFoundError(f"no committed dashboard under {output_dir}; run dashboard_build first")
-    old = read_version(spark, output_dir, version)
+    if last_run(spark, output_dir) is None:
+        raise FileNotFoundError(f"no dashboard under {output_dir}; run dashboard_build first")
+    digest = rows_digest(added)
+    if finish_stopped_run(spark, output_dir, csv) == digest:
+        return written_table_stats(spark, output_dir)
+    old = read_dashboard(spark, output_dir)
     if league_changed(old["dim_clubs"], dimensions.dim_clubs(dims["clubs"], scope, ordered=False)):
         if not {"player_valuations", "transfers"} <= dims.keys():
             raise LeagueChangedError("clubs entered or left the league; give the whole player_valuations and transfers too")
@@ -222,6 +231,5 @@ def refresh_dashboard(
     state = stage_tables(spark, refresh_state(spark, old, dims, added, scope), f"{staging}/state")
     staged = stage_tables(spark, refresh_tables(spark, old, dims, added, scope, state), staging)
     raise_on_failure(spark, staged, scope)
-    kept = {name: state[name] for name in ("player_season_snapshots", "focus_snapshots")}
-    return publish_version(spark, staged, kept, output_dir, csv)
+    return publish(spark, staging, output_dir, csv, digest)
 

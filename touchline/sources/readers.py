@@ -15,12 +15,8 @@ from pyspark.sql import types as T
 
 from touchline.schemas import ALL_SOURCES, OPTIONAL_SOURCES, REQUIRED_SOURCES, source_schema
 
-# Text that means "missing" in CSV input; these are the tokens pandas reads as NaN
-# by default, so files prepared for pandas load the same way here.
-MISSING_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
-    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
+# Text that means "missing" in CSV input.
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 
 class MissingSourceError(FileNotFoundError):
@@ -53,7 +49,7 @@ def _conform(df: DataFrame, schema: T.StructType, from_text: bool) -> DataFrame:
     Extra columns are ignored and a missing column is NULL. Floating NaN is NULL,
     so it cannot poison sums or averages downstream.
     """
-    present = {f.name.lower(): f for f in df.schema.fields}
+    present = {f.name.lower().lstrip("\ufeff"): f for f in df.schema.fields}  # a byte-order mark isn't part of the name
     cols = []
     for field in schema.fields:
         found = present.get(field.name.lower())
@@ -71,8 +67,20 @@ def _conform(df: DataFrame, schema: T.StructType, from_text: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
-    """The file as it is, without declared types (CSV columns are text)."""
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value runs over lines: some line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_raw(
+    spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", multiline: bool | None = None, infer_types: bool = False
+) -> DataFrame:
+    """The file as it is, without declared types. CSV columns are text, or of the type that all their values fit with infer_types.
+
+    A CSV file whose quoted values hold line breaks has to be read by one task, others by many. With multiline None, a
+    first look at the lines tells which it is.
+    """
     path = source_path(source_dir, name, fmt)
     try:
         if fmt == "parquet":
@@ -81,8 +89,8 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parque
             return (
                 spark.read.option("header", True)
                 .option("escape", '"')
-                .option("multiLine", multiline)
-                .option("inferSchema", False)
+                .option("multiLine", _has_line_breaks(spark, path) if multiline is None else multiline)
+                .option("inferSchema", infer_types)
                 .option("enforceSchema", False)
                 .csv(path)
             )
@@ -109,7 +117,7 @@ def read_source(
     source_dir: str,
     name: str,
     fmt: str = "parquet",
-    multiline: bool = False,
+    multiline: bool | None = None,
     coerce: bool = False,
 ) -> DataFrame:
     """One source with its declared schema, every declared column bound by name.
