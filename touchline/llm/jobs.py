@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from .chat_format import rotate_perspectives
 from .decontaminate import find_items
+from .fill_in_middle import fill_in_middle, original_text
 from .line_dedup import repeated_lines
+from .nearest_neighbours import nearest_neighbours
 from .ngram_join import similar_documents
 from .pieces import encode_pieces
 from .private_data import KINDS, PATTERN_KINDS, find_private_data, train_field
 from .quality_rules import judge_quality
+from .token_alignment import align_tokens
 from .token_counts import count_tokens
 from .url_rules import judge_urls
 
@@ -99,3 +102,30 @@ def line_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its class of near copies and the number of documents it is linked with."""
     return similar_documents(read_table(spark, source_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the byte-level tokens and the pieces of every document line up, with a digest of their groups."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned = align_tokens(read_table(spark, source_dir, "documents"), BYTE_TOKENIZER, PIECE_MODEL, keep_groups=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def middle_filling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-middle training: its form, sizes, and digests of the output and of the text rebuilt from it."""
+    out = fill_in_middle(read_table(spark, source_dir, "documents"))
+    return out.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, 20)
