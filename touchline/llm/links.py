@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import Scratch
+from .text_batches import free_memory
 
 #: Rows of one block; two blocks are the most that one comparison holds.
 BLOCK = 512
@@ -84,6 +85,7 @@ def compare_parts(
                 out = []
         if out:
             yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*out, strict=True))], names)
+        free_memory()
 
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, schema)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 
@@ -28,6 +29,14 @@ def tokenizer_file(path: str) -> str:
     return path if os.path.isabs(path) else os.path.join(os.environ["TOKENIZER_DIR"], path)
 
 
+def free_memory() -> None:
+    """Give memory that is no longer used back to the system. Python workers outlive their tasks, and others need the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts take `most` bytes at most, or one row if its text is longer."""
     for batch in batches:
@@ -38,6 +47,7 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Itera
             stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    free_memory()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

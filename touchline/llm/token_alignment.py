@@ -10,7 +10,7 @@ import json
 import re
 import secrets
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,6 @@ class ByteTokens:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -45,13 +44,21 @@ class ByteTokens:
         letters = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(shown))}
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if i not in special}
         self.library = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True  # special tokens written out in a text are text
-        self.plain.no_truncation()
+        self.path = path
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.tokens[i] = token
 
+    @cached_property
+    def plain(self):
+        """The tokenizers library's version. It is slower and takes more room, so it is only loaded for texts that need it."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True  # special tokens written out in a text are text
+        tokenizer.no_truncation()
+        return tokenizer
+
     def encode(self, text: str) -> list[int]:
         if len(text) >= 20000 and LONG_SPACE.search(text):
             return self.plain.encode(" " + text, add_special_tokens=False).ids
@@ -187,7 +194,7 @@ def align_tokens(
     id_col: str = "doc_id",
     text_col: str = "text",
     keep_groups: Callable[[Column], Column] = lambda groups: groups,
-    chunk_bytes: int = 1 << 22,
+    chunk_bytes: int = 1 << 21,
 ) -> DataFrame:
     """One row per document: its id, n_a, n_b, n_groups, n_links, groups, n_best and count_sum.
 

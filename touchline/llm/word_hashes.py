@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -24,19 +25,43 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Values that are hashed at once, so that long texts take no more room than short ones.
+PIECE = 1 << 16
+
+
 @cache
-def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, np.uint64)
+def _first_powers(base: int) -> np.ndarray:
+    powers = np.full(PIECE, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers, dtype=np.uint64)
 
 
+def _powers(base: int, size: int) -> np.ndarray:
+    """The powers of the base from 0 on. Only the first PIECE are kept between calls."""
+    first = _first_powers(base)
+    if size <= PIECE:
+        return first[:size]
+    steps = np.full(-(-size // PIECE), pow(base, PIECE, 1 << 64), np.uint64)
+    steps[0] = 1
+    return (np.cumprod(steps, dtype=np.uint64)[:, None] * first).ravel()[:size]
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each values[start:end] that depends on the order: a polynomial, from differences of prefix sums."""
-    size = max(1 << 16, 1 << int(len(values)).bit_length())
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(int(BASE), size)[: len(values)], dtype=np.uint64, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(int(INVERSE), size)[starts])
+    """A hash of each values[start:end] that depends on the order: a polynomial, from differences of prefix sums.
+
+    The starts ascend. Spans are hashed piece by piece, by where they start.
+    """
+    out = np.empty(len(starts), np.uint64)
+    first = np.searchsorted(starts, np.arange(0, len(values) + PIECE + 1, PIECE)).tolist()
+    for i, (low, high) in enumerate(pairwise(first)):
+        if low == high:
+            continue
+        begin, stop = starts[low:high] - i * PIECE, ends[low:high] - i * PIECE
+        part = values[i * PIECE : i * PIECE + int(stop.max())]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * _powers(int(BASE), len(part)), dtype=np.uint64, out=sums[1:])
+        out[low:high] = (sums[stop] - sums[begin]) * _first_powers(int(INVERSE))[begin]
+    return mix(out)
 
 
 def word_hashes(text: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
