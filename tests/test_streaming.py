@@ -1,16 +1,17 @@
 """Streamed tables equal the batch tables over the same rows, across batches and restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from conftest import frame
 from oracle import normalized_rows
-from pyspark.sql import types as T
 
 from touchline import jobs
 from touchline.config import DEFAULT_SCOPE
 from touchline.streaming import maintained
-from touchline.streaming.changelog import ChangelogTable
+from touchline.streaming.batches import read_newest, write_batch
 
 PARTS = 4
 
@@ -46,7 +47,7 @@ def test_latest_value_stream_with_restart(spark, source, data_root, tmp_path):
     maintained.maintain_latest_valuations(spark, source, work)
     split_source(data_root, source, "player_valuations")
     maintained.maintain_latest_valuations(spark, source, work)
-    got = maintained.latest_value_table(f"{work}/latest_value").read(spark)
+    got = maintained.read_latest_valuations(spark, work)
     want = jobs.fact_player_valuations(spark, f"{data_root}/sf0.01").select(*got.columns)
     assert same(got, want)
 
@@ -57,7 +58,7 @@ def test_squad_stream_revises_past_seasons(spark, source, data_root, tmp_path):
     maintained.maintain_squad_values(spark, source, work, DEFAULT_SCOPE)
     split_source(data_root, source, "player_valuations")
     maintained.maintain_squad_values(spark, source, work, DEFAULT_SCOPE)
-    got = maintained.squad_table(f"{work}/squad_values").read(spark)
+    got = maintained.read_squad_values(spark, work)
     want = jobs.fact_squad_valuations(spark, f"{data_root}/sf0.01").select(*got.columns)
     assert same(got, want)
 
@@ -69,7 +70,7 @@ def test_ledger_stream_counts_each_row_once(spark, source, data_root, tmp_path):
     maintained.maintain_club_season_ledger(spark, source, work)
     split_source(data_root, source, "transfers")
     maintained.maintain_club_season_ledger(spark, source, work)
-    got = maintained.ledger_table(f"{work}/ledger").read(spark)
+    got = maintained.read_club_season_ledger(spark, work)
     assert same(got, jobs.club_season_ledger(spark, f"{data_root}/sf0.01"))
 
 
@@ -84,50 +85,31 @@ def test_focus_feed_neither_loses_nor_repeats(spark, source, data_root, tmp_path
     assert same(got, jobs.fact_transfers_focus(spark, f"{data_root}/sf0.01"))
 
 
-def test_squad_stream_with_base_versions(spark, source, data_root, tmp_path):
+def test_squad_stream_over_several_batches(spark, source, data_root, tmp_path):
     work = str(tmp_path / "work")
     for arrived in range(1, PARTS + 1):  # a run takes all new files in one batch
         split_source(data_root, source, "player_valuations", first=arrived)
-        maintained.maintain_squad_values(spark, source, work, DEFAULT_SCOPE, compact_every=2)
-    table = maintained.squad_table(f"{work}/squad_values")
-    assert table.base_ids(spark) == [1, 3]
-    want = jobs.fact_squad_valuations(spark, f"{data_root}/sf0.01")
-    assert same(table.read(spark), want.select(*table.read(spark).columns))
-
-
-def test_changelog_base_versions_match_change_sets(spark, tmp_path):
-    schema = T.StructType.fromDDL("k BIGINT, v STRING")
-    plain = ChangelogTable(str(tmp_path / "plain"), ["k"], schema)
-    compacted = ChangelogTable(str(tmp_path / "compacted"), ["k"], schema, compact_every=2)
-    batches = [
-        ([(1, "a"), (2, "b"), (None, "n")], []),
-        ([(2, "b2"), (3, "c")], []),
-        ([(4, "d")], [(1,)]),
-        ([(1, "a2"), (None, "n2")], [(3,)]),
-        ([], [(4,), (2,)]),
-    ]
-    for batch_id, (rows, gone) in enumerate(batches):
-        changes = spark.createDataFrame(rows, schema)
-        deleted = spark.createDataFrame(gone, "k BIGINT") if gone else None
-        for table in (plain, compacted):
-            table.write_batch(changes, batch_id, deleted)
-        for before in range(batch_id + 2):
-            assert same(compacted.read(spark, before_batch=before), plain.read(spark, before_batch=before))
-    assert compacted.base_ids(spark) == [1, 3]
-    # A replayed batch rewrites its change set and its base from older versions.
-    compacted.write_batch(spark.createDataFrame(batches[3][0], schema), 3, spark.createDataFrame(batches[3][1], "k BIGINT"))
-    assert same(compacted.read(spark), plain.read(spark))
-    assert sorted(tuple(r) for r in compacted.read(spark).collect() if r.k is not None) == [(1, "a2")]
-
-
-def test_changelog_edges(spark, tmp_path):
-    schema = T.StructType.fromDDL("k BIGINT, v STRING")
-    with pytest.raises(ValueError):
-        ChangelogTable(str(tmp_path / "bad"), ["k"], schema, compact_every=0)
-    never_written = ChangelogTable(str(tmp_path / "none"), ["k"], schema, compact_every=1)
-    assert never_written.base_ids(spark) == []
-    empty = never_written.read(spark)
-    assert empty.columns == ["k", "v"] and empty.count() == 0
-    # A first batch that only deletes leaves an empty table and an empty base.
-    never_written.write_batch(spark.createDataFrame([], schema), 0, spark.createDataFrame([(1,)], "k BIGINT"))
-    assert never_written.read(spark).count() == 0
+        maintained.maintain_squad_values(spark, source, work, DEFAULT_SCOPE)
+    got = maintained.read_squad_values(spark, work)
+    assert same(got, jobs.fact_squad_valuations(spark, f"{data_root}/sf0.01").select(*got.columns))
+
+
+def test_club_without_players_leaves_its_season(spark, tmp_path):
+    """A late row moves the only player of club 1 to club 2, and one row has no date. All rows are made up."""
+    source, work = str(tmp_path / "src"), str(tmp_path / "work")
+    scope = DEFAULT_SCOPE.with_options(league_id="L1")
+    frame(spark, "clubs", [{"club_id": i, "name": "x", "domestic_competition_id": "L1"} for i in (1, 2)]).write.parquet(f"{source}/clubs.parquet")
+    seen = lambda player, club, day: {"player_id": player, "current_club_id": club, "date": day, "market_value_in_eur": 5.0}
+    for rows in ([seen(1, 1, dt.date(2020, 9, 1)), seen(2, 2, None)], [seen(1, 2, dt.date(2020, 10, 1))]):
+        frame(spark, "player_valuations", rows).write.mode("append").parquet(f"{source}/player_valuations.parquet")
+        maintained.maintain_squad_values(spark, source, work, scope)
+    got = maintained.read_squad_values(spark, work).select("club_id", "season_start_year", "player_count")
+    assert {tuple(r) for r in got.collect()} == {(2, 2020, 1), (2, None, 1)}
+
+
+def test_newest_batch_of_each_key_counts(spark, tmp_path):
+    path, columns = str(tmp_path / "table"), "k BIGINT, v STRING"
+    for n, rows in enumerate([[(1, "a"), (2, "b"), (None, "n")], [(2, "x")], [(None, "m")]]):
+        write_batch(spark.createDataFrame(rows, columns), path, n)
+    write_batch(spark.createDataFrame([(2, "c")], columns), path, 1)  # a replay replaces what was written first
+    assert {tuple(r) for r in read_newest(spark, path, columns, ["k"]).collect()} == {(1, "a"), (2, "c"), (None, "m")}

@@ -414,7 +414,7 @@ def latest_valuation_stream(spark: SparkSession, source_dir: str, work_dir: str
     """Stream valuations into the latest-value table, then return the table."""
     work = work_dir or job_dir(spark, "streams", "latest_valuation", fresh=True)
     maintained.maintain_latest_valuations(spark, source_dir, work)
-    return maintained.latest_value_table(f"{work}/latest_value").read(spark)
+    return maintained.read_latest_valuations(spark, work)
 
 
 def squad_value_stream(
@@ -423,14 +423,14 @@ def squad_value_stream(
     """Stream valuations into the squad-value table, then return the table."""
     work = work_dir or job_dir(spark, "streams", "squad_value", fresh=True)
     maintained.maintain_squad_values(spark, source_dir, work, scope)
-    return maintained.squad_table(f"{work}/squad_values").read(spark)
+    return maintained.read_squad_values(spark, work)
 
 
 def club_season_ledger_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream transfers into the club-season ledger, then return the ledger."""
     work = work_dir or job_dir(spark, "streams", "ledger", fresh=True)
     maintained.maintain_club_season_ledger(spark, source_dir, work)
-    return maintained.ledger_table(f"{work}/ledger").read(spark)
+    return maintained.read_club_season_ledger(spark, work)
 
 
 def focus_transfer_feed_stream(

@@ -5,15 +5,14 @@ row per key, running sums per club-season) lives in Spark's checkpointed state
 store, so a restart resumes where the last committed micro-batch ended; the
 sinks are idempotent per batch id, so a replayed batch is never counted twice.
 No watermark is set: a late row, with an older date, is applied like any other.
-The keyed tables write a full base version every COMPACT_EVERY batches, so
-reading them costs the table plus the changes since the last base.
+A micro-batch writes the new rows of the keys that it changed, and readers take
+the newest row of each key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from touchline.config import ClubScope
 from touchline.functions import fee_or_zero, negate, season_start_year
@@ -23,7 +22,7 @@ from touchline.operators.latest import newest_valuations
 from touchline.operators.rollups import squad_rollup
 from touchline.plans.facts import TRANSFER_PASS_THROUGH
 from touchline.sources.readers import read_source
-from touchline.streaming.changelog import ChangelogTable
+from touchline.streaming.batches import read_newest, write_batch
 from touchline.streaming.sources import read_stream
 
 LATEST_VALUE_DDL = (
@@ -37,25 +36,12 @@ SQUAD_DDL = (
     "club_id BIGINT, season_start_year INT, player_count BIGINT, total_squad_value_eur DOUBLE, "
     "avg_player_value_eur DOUBLE, max_player_value_eur DOUBLE"
 )
-# Batches between base versions of the keyed tables.
-COMPACT_EVERY = 20
-
 LEDGER_DDL = (
     "club_id BIGINT, transfer_season STRING, spend_eur DOUBLE, income_eur DOUBLE, net_spend_eur DOUBLE, "
     "signings BIGINT, departures BIGINT"
 )
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Semi- or anti-join on keys where NULL matches NULL (a NULL season is a real group)."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how)
-
-
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     """Start the query with its checkpoint; with available_now, process what is there and stop."""
     writer = query_builder.option("checkpointLocation", checkpoint)
@@ -68,15 +54,8 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 # Newest valuation per player
 
-def latest_value_table(path: str, compact_every: int | None = COMPACT_EVERY) -> ChangelogTable:
-    return ChangelogTable(path, ["player_id"], T.StructType.fromDDL(LATEST_VALUE_DDL), compact_every)
-
-
-def maintain_latest_valuations(
-    spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True, compact_every: int | None = COMPACT_EVERY
-):
+def maintain_latest_valuations(spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True):
     """Upsert each player's newest valuation into the latest-value table as valuation rows arrive."""
-    table = latest_value_table(f"{work_dir}/latest_value", compact_every)
     newest = newest_valuations(read_stream(spark, source_dir, "player_valuations"), ["player_id"], method="aggregate")
     changes = newest.select(
         "player_id",
@@ -86,38 +65,22 @@ def maintain_latest_valuations(
         "current_club_name",
         "player_club_domestic_competition_id",
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-
-    writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, n: write_batch(batch, f"{work_dir}/latest_value", n))
     return _run(writer, f"{work_dir}/checkpoints/latest_value", available_now)
 
 
-# Squad value per league club and season
+def read_latest_valuations(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_newest(spark, f"{work_dir}/latest_value", LATEST_VALUE_DDL, ["player_id"])
 
-def snapshot_table(path: str, compact_every: int | None = COMPACT_EVERY) -> ChangelogTable:
-    return ChangelogTable(path, ["player_id", "season_start_year"], T.StructType.fromDDL(SNAPSHOT_DDL), compact_every)
-
-
-def squad_table(path: str, compact_every: int | None = COMPACT_EVERY) -> ChangelogTable:
-    return ChangelogTable(path, ["club_id", "season_start_year"], T.StructType.fromDDL(SQUAD_DDL), compact_every)
 
+# Squad value per league club and season
 
-def maintain_squad_values(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str,
-    scope: ClubScope,
-    available_now: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
-):
+def maintain_squad_values(spark: SparkSession, source_dir: str, work_dir: str, scope: ClubScope, available_now: bool = True):
     """Keep squad value per league club and season current, revising past seasons on late rows.
 
-    The stream keeps each player's newest in-league row per season as state; every
-    micro-batch then stores the changed snapshots and recomputes only the
-    club-seasons they left or joined. A club-season left without players gets a
-    tombstone and disappears.
+    The stream keeps each player's newest in-league row per season as state. Every micro-batch
+    stores the changed ones by season and rolls up again the seasons that it touched, and only
+    those are read. A season is written whole, so a club left without players disappears from it.
     """
     clubs = read_source(spark, source_dir, "clubs")
     league_ids = league_club_ids(clubs, scope).withColumnRenamed("club_id", "current_club_id")
@@ -132,41 +95,27 @@ def maintain_squad_values(
         F.col("date").alias("valuation_date"),
         "market_value_in_eur",
     )
-    snapshots = snapshot_table(f"{work_dir}/snapshots", compact_every)
-    squads = squad_table(f"{work_dir}/squad_values", compact_every)
+    snapshots, season = f"{work_dir}/snapshots", F.col("season_start_year")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        keys = ["player_id", "season_start_year"]
-        snapshots.write_batch(batch, batch_id)
-        batch = snapshots.read_batch(spark, batch_id)  # the written rows, so that the stateful step runs once
-        before = snapshots.read(spark, before_batch=batch_id)
-        changed_keys = batch.select(*keys)
-        old_rows = _null_safe(before, changed_keys, keys, "left_semi")
-        affected = (
-            old_rows.select("club_id", "season_start_year")
-            .unionByName(batch.select("club_id", "season_start_year"))
-            .distinct()
-        )
-        current = snapshots.read(spark)
-        club_season = ["club_id", "season_start_year"]
-        in_affected = _null_safe(current, affected, club_season, "left_semi")
-        revised = squad_rollup(in_affected, club_season)
-        emptied = _null_safe(affected, revised.select(*club_season), club_season, "left_anti")
-        squads.write_batch(revised, batch_id, deleted=emptied)
+        write_batch(batch, snapshots, batch_id, ["season_start_year"])
+        written = read_newest(spark, snapshots, SNAPSHOT_DDL, ["player_id", "season_start_year"], F.col("batch") == batch_id)
+        seasons = [row[0] for row in written.select(season).distinct().collect()]  # as many as the calendar has
+        touched = season.isin([y for y in seasons if y is not None]) | (season.isNull() if None in seasons else F.lit(False))
+        current = read_newest(spark, snapshots, SNAPSHOT_DDL, ["player_id", "season_start_year"], touched)
+        write_batch(squad_rollup(current, ["club_id", "season_start_year"]), f"{work_dir}/squad_values", batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
     return _run(writer, f"{work_dir}/checkpoints/squad_values", available_now)
 
 
-# Transfer ledger per club and season
+def read_squad_values(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_newest(spark, f"{work_dir}/squad_values", SQUAD_DDL, ["season_start_year"])
 
-def ledger_table(path: str, compact_every: int | None = COMPACT_EVERY) -> ChangelogTable:
-    return ChangelogTable(path, ["club_id", "transfer_season"], T.StructType.fromDDL(LEDGER_DDL), compact_every)
 
+# Transfer ledger per club and season
 
-def maintain_club_season_ledger(
-    spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True, compact_every: int | None = COMPACT_EVERY
-):
+def maintain_club_season_ledger(spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True):
     """Upsert club-season spend, income, signings and departures as transfer rows arrive.
 
     The sums are streaming aggregation state, so each source row is counted once
@@ -180,13 +129,12 @@ def maintain_club_season_ledger(
         F.sum("is_sell").cast("bigint").alias("departures"),
     )
     changes = totals.withColumn("net_spend_eur", F.col("spend_eur") - F.col("income_eur"))
-    table = ledger_table(f"{work_dir}/ledger", compact_every)
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, n: write_batch(batch, f"{work_dir}/ledger", n))
+    return _run(writer, f"{work_dir}/checkpoints/ledger", available_now)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
-    return _run(writer, f"{work_dir}/checkpoints/ledger", available_now)
+def read_club_season_ledger(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_newest(spark, f"{work_dir}/ledger", LEDGER_DDL, ["club_id", "transfer_season"])
 
 
 # Focus club transfer feed
