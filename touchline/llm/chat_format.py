@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 OPEN, CLOSE = "<|turn|>", "<|end|>\n"
 
 
+def _harmless(text: Column) -> Column:
+    """The text without anything that could be read as a mark: every mark starts with <|, which gets a space within."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def _header(speaker: Column, perspective: Column, is_system: Column) -> Column:
+    name = _harmless(F.regexp_replace(speaker, r"[\r\n]+", " "))  # a line end would end the header
     role = (
         F.when(is_system, F.lit("system"))
         .when(speaker == perspective, F.lit("assistant"))
-        .otherwise(F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), speaker), F.lit(""))))
+        .otherwise(F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), name), F.lit(""))))
     )
     return F.concat(F.lit(OPEN), role, F.lit("\n"))
 
@@ -38,11 +44,11 @@ def rotate_perspectives(
 
     A turn without speaker is an unnamed user's, one without text is empty, and one without number comes
     first, in part 0. A dialogue without participants gives one row without perspective or trained spans.
-    Turns without dialogue id are a dialogue each. Marks written out in a text lose their first character.
+    Turns without dialogue id are a dialogue each. No text or name can hold a
+    mark: `<|` becomes `< |` in them, and line ends in names become spaces.
     """
     conv, number, speaker = F.col(conv_col), F.col(turn_col), F.col(speaker_col).cast("string")
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    text = F.replace(F.replace(text, F.lit(OPEN), F.lit(OPEN[1:])), F.lit(CLOSE.strip()), F.lit(CLOSE.strip()[1:]))
+    text = _harmless(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     rows = turns.select(
         conv.alias("conv"),
         F.when(conv.isNull(), F.xxhash64(number, speaker, text)).otherwise(0).alias("lone"),
