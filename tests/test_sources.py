@@ -71,3 +71,12 @@ def test_sql_users_query_raw_views(spark, data_root):
     df = run_sql(spark, tables, "SELECT count(*) AS n FROM raw_transfers t JOIN raw_clubs c ON c.club_id = t.to_club_id")
     joined = tables["transfers"].join(tables["clubs"], tables["transfers"]["to_club_id"] == tables["clubs"]["club_id"]).count()
     assert df.first()["n"] == joined
+
+
+def test_missing_csv_file_stops_the_run_before_it_writes(spark, tmp_path):
+    from touchline import jobs
+
+    (tmp_path / "competitions.csv").write_text("competition_id,name\nGB1,League\n", encoding="utf-8")
+    with pytest.raises(MissingSourceError, match="clubs"):
+        jobs.dashboard_from_csv_folder(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
