@@ -19,7 +19,7 @@ TEXTS = [
     "", " ", "Hello  world,\n\n it's <|endoftext|> here </s>", "  ﬁne ① Ａ　ｶﾞ é  x\t\r\n ", "日本語のテキスト 🙂👩‍👩‍👧", "x" * 5000, "a b\n" * 3000,
     "\u0000​﻿▁ ▁▁", "no   end ", "12 34.5% über_größe's",
 ]
-odd_text = st.text(st.sampled_from("ab 1_'\n\t.ßéｶﾞﾞ①ﬁ▁　­́🙂<|endoftext>"), max_size=60)
+odd_text = st.text(st.sampled_from("ab 1²_'\n字，。\t.ßéｶﾞﾞ①ﬁ▁　­́🙂<|endoftext>"), max_size=60)
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,14 @@ def test_split_texts_have_the_same_tokens(text, size):
     assert [i for part in parts for i in encode(part, add_special_tokens=False).ids] == encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["这家图书馆九点开门。\n" * 3000, "读书，写字，" * 4000, "Zm9vYmFy8QxT" * 3000], ids=["lines", "one line", "encoded"])
+def test_long_texts_without_spaces_are_split(text):
+    encode = _tokenizer(tokenizer_file(BYTE_TOKENIZER)).encode
+    parts = split_safely(text, 1000)
+    assert max(map(len, parts)) < 1100 and "".join(parts) == text
+    assert sum(len(encode(part, add_special_tokens=False)) for part in parts) == len(encode(text, add_special_tokens=False))
+
+
 def joined_bytes(encoder, pieces):
     """(start, end) of each piece, those of successive single bytes as one: the library gives a character's bytes to its last."""
     out, inside = [], False

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from .text_batches import by_bytes, tokenizer_file, whole_text
 
-#: White space after a letter, digit or underscore: byte-level pre-tokenizers always end a piece there,
-#: and no special token contains white space.
-SAFE_BOUNDARY = re.compile(r"(?<=\w)[ \n]")
+#: Where byte-level pre-tokenizers always end a piece, and which no special token contains: between a letter or
+#: digit and white space or a wide punctuation mark, after the only line end between two lines, and between a
+#: Latin letter and a digit (so that texts without spaces, such as Chinese prose or encoded data, are split too).
+SAFE_BOUNDARY = re.compile(r"(?<=[^\W_])(?=[ \n，。、！？；：])|(?<=\S\n)(?=[^\W_])|(?<=[A-Za-z])(?=[0-9])")
 
 
 @cache
@@ -56,7 +57,7 @@ def count_tokens(
     `tokenizer` is a tokenizers JSON file with a byte-level pre-tokenizer: a path, or a name in the
     folder that TOKENIZER_DIR names. No special tokens are added; those written out in a text count as
     the file's defaults have it. Texts are encoded in batches of about `batch_bytes`, long ones in parts
-    cut at safe boundaries, so a task's memory doesn't grow with its longest text. Only the counts leave
+    cut at safe boundaries, so what the tokenizer holds doesn't grow with the longest text. Only the counts leave
     the task. A NULL text counts as empty (0 tokens); repeated rows and NULL ids give a row each.
     """
 
