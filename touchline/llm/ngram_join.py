@@ -76,14 +76,28 @@ def jaccard(sets: list[bytes]) -> np.ndarray:
     return common / np.maximum(sizes[:, None] + sizes[None, :] - common, 1)
 
 
-def _choices(similarity: float, recall: float, seed: int) -> list[int]:
+def _ways(similarity: float) -> int:
+    """By how many samples a large bucket is split, so that two sets at the threshold meet again 1.5 times or more in the mean."""
+    return min(SAMPLES, math.ceil(1.5 / similarity))
+
+
+def _survival(similarity: float, splits: int) -> float:
+    """The chance that two sets at the threshold still share a bucket after so many splits of one that they share."""
+    chance = 1.0
+    for _ in range(splits):
+        chance = 1 - (1 - similarity * chance) ** _ways(similarity)
+    return chance
+
+
+def _choices(similarity: float, recall: float, seed: int, max_depth: int) -> list[int]:
     """The samples by which the first splits go.
 
     Each run takes each sample with a chance of 1 / (similarity * SAMPLES), so that two sets at the
-    threshold meet once in the mean; runs are repeated until they should have met with the target recall.
+    threshold meet once in the mean. Runs are repeated until they should have met with the target recall
+    in a bucket that they still share after all later splits.
     """
     draw = random.Random(seed)
-    runs = math.ceil(-math.log(1 - recall))
+    runs = math.ceil(-math.log(1 - recall) / _survival(similarity, max_depth))
     return sorted({i for _ in range(runs) for i in range(SAMPLES) if draw.random() < 1 / (similarity * SAMPLES)} | {0})
 
 
@@ -101,9 +115,10 @@ def _split(members: DataFrame, samples: DataFrame, similarity: float, limit: int
     agreeing = large.groupBy("bucket", "n", probe.alias("value")).agg(F.count("*").alias("c"))
     alike = agreeing.groupBy("bucket").agg((F.sum(F.col("c") * F.col("c")) / F.pow(F.first("n"), F.lit(2))).alias("share"))
     loose = alike.where(F.col("share") < similarity / 2).select("bucket")
-    chance = lambda i: F.pmod(F.xxhash64("bucket", i), F.lit(1_000_003)) / 1_000_003
-    numbered = F.transform("samples", lambda value, i: F.struct(i.alias("i"), value.alias("value")))
-    chosen = F.filter(numbered, lambda s: chance(s["i"]) < 1 / (similarity * SAMPLES))
+    ways = _ways(similarity)
+    each = SAMPLES // ways  # every bucket takes one sample out of each of `ways` equal ranges
+    numbers = [F.lit(way * each) + F.pmod(F.xxhash64("bucket", F.lit(way)), F.lit(each)).cast("int") for way in range(ways)]
+    chosen = F.array(*[F.struct(i.alias("i"), F.element_at("samples", i + 1).alias("value")) for i in numbers])
     deeper = large.join(loose, "bucket").select("bucket", "node", F.explode(chosen).alias("s"))
     deeper = deeper.select(F.xxhash64("bucket", "s.i", "s.value").alias("bucket"), "node")
     return members.join(loose, "bucket", "left_anti"), deeper
@@ -127,7 +142,8 @@ def similar_documents(
     other documents that a document is linked with, n_linked_texts the different sets among them.
 
     Documents with one set are taken together first. The others are split by sampled shingles that they
-    share, large buckets again and again; small buckets are compared whole, with exact similarities.
+    share, large buckets again and again, each by several samples; small buckets are compared whole, with
+    exact similarities.
     Runs with other samples are repeated until two sets at the threshold meet with chance `recall`; the
     links counted at the end are those of every two sets of a class. No bucket or class is cut short:
     what is too large for one task is dealt out in blocks.
@@ -166,7 +182,7 @@ def similar_documents(
 
     nodes = sets.join(texts.select(F.col("node").alias("row")), "row", "left_semi").select(F.col("row").alias("node"), "samples")
     samples = scratch.write(nodes, "samples")
-    first = F.array(*[F.struct(F.lit(i).alias("i"), F.element_at("samples", i + 1).alias("value")) for i in _choices(similarity, recall, seed)])
+    first = F.array(*[F.struct(F.lit(i).alias("i"), F.element_at("samples", i + 1).alias("value")) for i in _choices(similarity, recall, seed, max_depth)])
     split = samples.select("node", F.explode(first).alias("s")).select(F.xxhash64("s.i", "s.value").alias("bucket"), "node")
     buckets: DataFrame | None = None
     depth = 0
