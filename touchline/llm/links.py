@@ -62,6 +62,32 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
         yield held
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end where a value of the column, by which they are sorted, does."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch[column]
+        if held and held[-1][column][-1] != values[0]:
+            yield pa.concat_batches(held)
+            held = []
+        last = int(np.searchsorted(values.to_numpy(), values[-1].as_py()))
+        if last:
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def meetings(parts: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Each part's nodes side by side, with their payloads: part, side, node and the payload columns."""
+    columns = [c for c in payloads.columns if c != "node"]
+    rows = parts.join(payloads, "node").select("part", "side", "node", *columns)
+    return rows.repartition("part").sortWithinPartitions("part")
+
+
 def compare_parts(
     parts: DataFrame, payloads: DataFrame, compare: Callable[[list[list], np.ndarray], Iterator[tuple]], schema: str
 ) -> DataFrame:
@@ -70,8 +96,6 @@ def compare_parts(
     `compare` gets the payload columns of one part and which pairs of its rows to compare (a square
     boolean matrix), after the nodes, and yields rows of `schema`.
     """
-    columns = [c for c in payloads.columns if c != "node"]
-    rows = parts.join(payloads, "node").select("part", "side", "node", *columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in schema.split(", ")]
@@ -87,7 +111,19 @@ def compare_parts(
             yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*out, strict=True))], names)
         free_memory()
 
-    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, schema)
+    return meetings(parts, payloads).mapInArrow(run, schema)
+
+
+def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The group numbers of rows once the groups of the rows a and b are joined, pair by pair; the least number stays."""
+    while (apart := group[a] != group[b]).any():
+        own, other = group[a[apart]], group[b[apart]]
+        parent = np.arange(len(group))
+        np.minimum.at(parent, np.maximum(own, other), np.minimum(own, other))
+        while (above := parent[parent]).tobytes() != parent.tobytes():
+            parent = above
+        group = parent[group]
+    return group
 
 
 def spanning_links(nodes: list[int], similar: np.ndarray) -> Iterator[tuple[int, int]]:
