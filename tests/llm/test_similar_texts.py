@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from touchline.llm.edit_distance import edit_distance, edit_distances
-from touchline.llm.line_dedup import repeated_lines, without_lines
+from touchline.llm.line_dedup import repeated_lines, without_lines, word_counts
 from touchline.llm.ngram_join import one_of_each_class, similar_documents
 
 WORDS = [a + b for a in "ka lo mi re su ta ne wo".split() for b in "n da vo phe li r".split()]
@@ -136,6 +136,12 @@ def test_most_of_all_similar_lines_are_found(spark):
     assert len(found) >= 0.9 * len(similar)
 
 
+def test_words_of_every_document_are_counted(spark):
+    texts = spark.range(50).selectExpr("struct(id, xxhash64(id) AS text_hash) AS id", "concat('one two\\nword', id) AS text")
+    counts = word_counts(texts)
+    assert counts.sum() == 150 and sorted(counts)[-2:] == [50, 50]
+
+
 def test_short_lines_and_scripts_without_spaces(spark):
     line = "这家图书馆每天早上九点开门晚上八点关门"
     rows = [(1, f"All rights reserved.\n{line}\n---\n"), (2, f"all rights reserved\n{line.replace('八', '七')}\n---\n"), (3, "all rights waived\n好"), (4, "好\n坏")]

@@ -22,10 +22,9 @@ NORMAL = np.arange(256, dtype=np.uint8)
 NORMAL[list(range(48, 58))] = 48
 NORMAL[[i for i in range(32, 127) if not chr(i).isalnum()]] = 32
 
-#: How many buckets a line lies in by pairs of its words and by runs of four; one of COUNTED documents tells which words are common.
+#: How many buckets a line lies in by pairs of its words and by runs of four.
 BY_PAIR, BY_RUN = 8, 4
 BANDS = BY_PAIR + BY_RUN
-COUNTED = 32
 
 
 def unspaced(text: np.ndarray) -> np.ndarray:
@@ -89,8 +88,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_counts(rows: DataFrame) -> np.ndarray:
-    """How often words occur in one of COUNTED documents, by the first 16 bits of their hashes."""
-    found = rows.where(F.pmod("id.text_hash", F.lit(COUNTED)) == 0).select("text").mapInArrow(_count_words, "code long, n long")
+    """How often words occur in all texts, by the first 16 bits of their hashes."""
+    found = rows.select("text").mapInArrow(_count_words, "code long, n long")
     table = found.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << 16)
     counts[table["code"].to_numpy()] = table["n"].to_numpy()
