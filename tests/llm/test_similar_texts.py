@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from touchline.llm.edit_distance import edit_distance, edit_distances
-from touchline.llm.line_dedup import repeated_lines, without_lines, word_counts
+from touchline.llm.line_dedup import _one_gap, repeated_lines, without_lines, word_counts
 from touchline.llm.ngram_join import one_of_each_class, similar_documents
 
 WORDS = [a + b for a in "ka lo mi re su ta ne wo".split() for b in "n da vo phe li r".split()]
@@ -86,6 +86,28 @@ def test_distances_of_many_pairs_equal_those_of_each():
     assert found.tolist() == [edit_distance(lines[i], lines[j]) for i, j in zip(a.tolist(), b.tolist(), strict=True)]
 
 
+def test_edits_around_one_gap_are_the_distance_or_more():
+    draw = random.Random(5)
+    for n in (0, 1, 5, 80) * 20:
+        a = [draw.randrange(40) for _ in range(n)]
+        b = [draw.randrange(40) if draw.random() < 0.1 else w for w in a if draw.random() < 0.95]
+        assert edit_distance(a, b) <= _one_gap(np.array(a), np.array(b)) <= max(len(a), len(b))
+    assert _one_gap(np.arange(100), np.array([0, 7, *range(2, 50), *range(53, 99), 1])) == 5
+
+
+def test_long_lines_that_differ_in_a_fifth_of_their_words_are_found(spark):
+    draw, lines = random.Random(9), []
+    for n in (62, 75, 100, 200) * 40:
+        line = [f"{draw.choice(WORDS)}{int(draw.paretovariate(0.5)) % 10**6:x}g" for _ in range(n)]
+        changed = list(line)
+        for i in draw.sample(range(n), n // 5):
+            changed[i] = draw.choice(WORDS)
+        lines += [line, changed]
+    found = repeated_lines(spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} <= set(range(1, len(lines), 2))
+    assert len(found) >= 0.95 * len(lines) / 2
+
+
 def test_odd_documents(spark):
     text = " ".join(prose(random.Random(2), 40))
     rows = [(5, text), (5, text), (5, "another text of this id"), (None, text), (None, None)]

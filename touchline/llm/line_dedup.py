@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import Scratch
-from .edit_distance import WORD, edit_distance, edit_distances
-from .links import BLOCK, components, in_blocks, join_groups, meetings, shared_buckets, whole_groups
+from .edit_distance import PAIRS, WORD, edit_distance, edit_distances
+from .links import components, in_blocks, join_groups, meetings, shared_buckets, whole_groups
 from .text_batches import by_bytes, free_memory, utf8, whole_text
 from .word_hashes import mix, span_hashes, word_hashes
 
@@ -22,9 +22,13 @@ NORMAL = np.arange(256, dtype=np.uint8)
 NORMAL[list(range(48, 58))] = 48
 NORMAL[[i for i in range(32, 127) if not chr(i).isalnum()]] = 32
 
-#: How many buckets a line lies in by pairs of its words and by runs of four.
+#: How many buckets a line lies in by pairs of its words (runs of three if it has about LONG words or more) and by runs of four.
 BY_PAIR, BY_RUN = 8, 4
 BANDS = BY_PAIR + BY_RUN
+LONG = 64
+
+#: The largest bucket whose lines are compared by their prints before their words are fetched.
+PRINTS = 8192
 
 
 def unspaced(text: np.ndarray) -> np.ndarray:
@@ -56,21 +60,30 @@ def marks(words: np.ndarray, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
     The chance of a word pair falls with the count of its rarer word, so few lines meet by a common phrase.
     Where one rare word stands in a line that is common otherwise, it takes most of these draws. So runs of four
     words are drawn with even chances too; these bring together only lines of about one length.
+    Long lines have so many pairs that unlike ones often share one, and enough runs of three that like ones do. From LONG
+    words on, these are drawn instead, with chances that fall more slowly; each band starts a little later, so that
+    no length parts like lines in all.
     """
     common = counts[words >> np.uint64(48)]
     common = 1.0 + np.minimum(common, np.append(common[1:], 0))
     pairs = mix(words) + np.append(words[1:], np.uint64(0))
     runs = mix(pairs) + np.append(pairs[2:], np.zeros(min(2, len(pairs)), np.uint64))
+    threes = mix(pairs) + np.append(words[2:], np.zeros(min(2, len(words)), np.uint64))
     sizes = np.diff(at)
+    length = np.repeat(sizes, sizes)
     place = np.arange(len(words)) - np.repeat(at[:-1], sizes)
-    last, late = at[1:] - 1, (place > 0) & (place + 4 > np.repeat(sizes, sizes))
+    last, late = at[1:] - 1, (place > 0) & (place + 4 > length)
     out = np.empty((len(sizes), BANDS), np.int32)
     for band in range(BANDS):
         by_pair = band < BY_PAIR
-        drawn = -np.log(((mix(pairs if by_pair else runs, band) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
+        short = length < LONG + 4 * band
+        parts = np.where(short, pairs, threes) if by_pair else runs
+        drawn = -np.log(((mix(parts, band) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
         if by_pair:
-            drawn *= common
+            drawn *= np.where(short, common, np.sqrt(common))
         drawn[last if by_pair else late] = np.inf  # what would reach into the next line
+        if by_pair:
+            drawn[last[sizes >= LONG + 4 * band] - 1] = np.inf
         least = np.minimum.reduceat(drawn, at[:-1]).view(np.uint64)
         if not by_pair:
             least = least + np.floor(np.log(sizes) / np.log(1.5) + band / BY_RUN).astype(np.uint64)
@@ -127,10 +140,11 @@ def _read_lines(min_words: int, counts: np.ndarray):
 
 
 def _near_prints(similarity: float):
-    """Of rows sorted by bucket, those whose print and size allow that another one is similar; all of buckets over BLOCK rows.
+    """Split buckets, whose rows come together, into groups that hold every two lines that can be similar by print and size.
 
-    Rows are compared with the next one, the one after that and so on, all buckets at once. What a task
-    holds is a batch and the last bucket's rows, BLOCK of them at most.
+    Rows are compared with the next one, the one after that and so on, all buckets at once; those that are
+    in a group of their own go. Buckets over PRINTS rows stay whole. What a task holds is a batch and
+    the last bucket's rows, PRINTS of them at most.
     """
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,19 +154,26 @@ def _near_prints(similarity: float):
             if not parts:
                 return
             rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-            bucket, prints, sizes = (rows[name].to_numpy() for name in ("bucket", "print", "size"))
+            bucket, node, prints, sizes = (rows[name].to_numpy() for name in ("bucket", "node", "print", "size"))
             first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
             size = np.diff(np.append(first, len(bucket)))
-            keep = np.repeat((size > BLOCK) | (bucket[first] == large), size)
-            stop = len(bucket) if batch is None or keep[-1] else first[-1]
-            large = bucket[-1] if keep[-1] else None
-            wanted = ~keep
-            for step in range(1, int(size[size <= BLOCK].max(initial=1))):
-                i = np.flatnonzero((bucket[step:] == bucket[:-step]) & wanted[step:])
-                i = i[_possible(prints[i], prints[i + step], sizes[i], sizes[i + step], similarity)]
-                keep[i] = keep[i + step] = True
+            whole = (size > PRINTS) | (bucket[first] == large)
+            stop = len(bucket) if batch is None or whole[-1] else first[-1]
+            large = bucket[-1] if whole[-1] else None
             held = rows.slice(stop) if stop < len(bucket) else None
-            yield rows.select(["bucket", "node"]).slice(0, stop).filter(pa.array(keep[:stop]))
+            last, whole = np.repeat(first + size - 1, size)[:stop], np.repeat(whole, size)[:stop]
+            group, open_rows = np.arange(stop), np.flatnonzero(~whole)
+            for step in range(1, PRINTS):
+                open_rows = open_rows[open_rows + step <= last[open_rows]]
+                if not len(open_rows):
+                    break
+                i = open_rows[group[open_rows] != group[open_rows + step]]
+                i = i[_possible(prints[i], prints[i + step], sizes[i], sizes[i + step], similarity)]
+                if len(i):
+                    group = join_groups(group, i, i + step)
+            keep = whole | (np.bincount(group, minlength=stop)[group] > 1)
+            own = np.where(whole, bucket[:stop], mix(bucket[:stop].view(np.uint64) + mix(node[group].view(np.uint64))).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(own[keep]), pa.array(node[:stop][keep])], ["bucket", "node"])
 
     return near
 
@@ -163,15 +184,38 @@ def _possible(print_a: np.ndarray, print_b: np.ndarray, size_a: np.ndarray, size
     return (np.abs(size_a - size_b) <= most) & (np.bitwise_count((print_a ^ print_b).view(np.uint64)) <= 2 * most)
 
 
-def _within(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+def _bags(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many words of each line have each last byte, up to 255. An edit changes two counts by one at most."""
+    out = np.empty((len(sizes), 256), np.uint8)
+    ends = np.cumsum(sizes)
+    for low in range(0, len(sizes), PAIRS):
+        own = sizes[low : low + PAIRS]
+        place = np.repeat(np.arange(len(own)) * 256, own) + (words[ends[low] - sizes[low] : ends[low + len(own) - 1]] & 255)
+        out[low : low + PAIRS] = np.minimum(np.bincount(place, minlength=len(own) * 256), 255).reshape(-1, 256)
+    return out
+
+
+def _one_gap(a: np.ndarray, b: np.ndarray) -> int:
+    """The edits that make one line the other if words are put in or left out in one place only: the edit distance or more."""
+    n = min(len(a), len(b))
+    front, back = a[:n] != b[:n], a[len(a) - n :] != b[len(b) - n :]
+    before, after = np.append(0, np.cumsum(front)), np.append(0, np.cumsum(back))
+    return abs(len(a) - len(b)) + int((before - after).min() + after[-1])
+
+
+def _within(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, bags: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Whether the lines a and b of each pair are similar."""
     most = (1 - similarity) * np.maximum(sizes[a], sizes[b]) + 1e-9
-    out, short = np.zeros(len(a), bool), np.minimum(sizes[a], sizes[b]) <= WORD
+    out = np.zeros(len(a), bool)
+    for low in range(0, len(a), PAIRS):
+        own, other = bags[a[low : low + PAIRS]], bags[b[low : low + PAIRS]]
+        out[low : low + PAIRS] = (np.maximum(own, other) - np.minimum(own, other)).sum(1, dtype=np.int32) <= 2 * most[low : low + PAIRS]
+    short = out & (np.minimum(sizes[a], sizes[b]) <= WORD)
+    long = np.flatnonzero(out & ~short)
     out[short] = edit_distances(words, starts, sizes, a[short], b[short]) <= most[short]
-    for i in np.flatnonzero(~short).tolist():
+    for i in long.tolist():
         own, other = (words[starts[k] : starts[k] + sizes[k]] for k in (a[i], b[i]))
-        bags = [np.bincount(w & 255, minlength=256) for w in (own, other)]  # an edit changes two counts by one at most
-        out[i] = np.abs(bags[0] - bags[1]).sum() <= 2 * most[i] and edit_distance(own.tolist(), other.tolist()) <= most[i]
+        out[i] = _one_gap(own, other) <= most[i] or edit_distance(own.tolist(), other.tolist()) <= most[i]
     return out
 
 
@@ -187,6 +231,7 @@ def _similar_lines(similarity: float):
             part, side, node, prints = (batch[name].to_numpy() for name in ("part", "side", "node", "print"))
             text, offsets = utf8(batch["words"])
             words, starts, sizes = text.view("<u2"), offsets[:-1] // 2, np.diff(offsets) // 2
+            bags = _bags(words, sizes)
             first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             rows = np.diff(np.append(first, len(part)))
             one_side = np.repeat(np.minimum.reduceat(side, first) == np.maximum.reduceat(side, first), rows)
@@ -197,7 +242,7 @@ def _similar_lines(similarity: float):
                 a = open_rows[group[open_rows] != group[open_rows + step]]
                 a = a[one_side[a] | (side[a] != side[a + step])]
                 a = a[_possible(prints[a], prints[a + step], sizes[a], sizes[a + step], similarity)]
-                a = a[_within(words, starts, sizes, a, a + step, similarity)]
+                a = a[_within(words, starts, sizes, bags, a, a + step, similarity)]
                 if len(a):
                     group = join_groups(group, a, a + step)
                     yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[a + step])], ["a", "b"])
