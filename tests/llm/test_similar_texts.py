@@ -1,6 +1,7 @@
 """Similar lines and documents, against comparisons of every two."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from touchline.llm.edit_distance import edit_distance, edit_distances
 from touchline.llm.line_dedup import _one_gap, repeated_lines, without_lines, word_counts
 from touchline.llm.ngram_join import one_of_each_class, similar_documents
+from touchline.workspace import shared_dir
 
 WORDS = [a + b for a in "ka lo mi re su ta ne wo".split() for b in "n da vo phe li r".split()]
 
@@ -164,6 +166,15 @@ def test_words_of_every_document_are_counted(spark):
     assert counts.sum() == 150 and sorted(counts)[-2:] == [50, 50]
 
 
+def test_only_the_result_and_links_stay_on_disk(spark):
+    folder = Path(shared_dir(spark), "touchline", "repeated-lines")
+    before = set(folder.glob("*"))
+    removed = repeated_lines(spark.createDataFrame([(1, "one two three four five"), (2, "one two three four five")], "doc_id long, text string"))
+    (run,) = set(folder.glob("*")) - before
+    assert {path.name.split("-")[0] for path in run.iterdir()} == {"edges", "removed"}
+    assert [(r.doc_id, r.lines) for r in removed.collect()] == [(2, [0])]
+
+
 def test_short_lines_and_scripts_without_spaces(spark):
     line = "这家图书馆每天早上九点开门晚上八点关门"
     rows = [(1, f"All rights reserved.\n{line}\n---\n"), (2, f"all rights reserved\n{line.replace('八', '七')}\n---\n"), (3, "all rights waived\n好"), (4, "好\n坏")]

@@ -291,11 +291,16 @@ def repeated_lines(
 
     linked = meetings(in_blocks(buckets), nodes).mapInArrow(_similar_lines(similarity), "a long, b long")
     groups = components(linked, scratch)
+    scratch.drop("buckets")
     known = texts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     stays = known.groupBy("root").agg(F.min("first").alias("stays"), F.max("last").alias("last")).where("stays != last")
     repeats = known.join(stays.select("root", "stays"), "root").select("key", "key2", "stays")
     removed = lines.select("id", "line", "key", "key2").join(repeats, ["key", "key2"]).where(place != F.col("stays"))
-    return removed.groupBy("id").agg(F.collect_set("line").alias("lines")).select(F.col("id.id").alias(id_col), "id.text_hash", "lines")
+    removed = removed.groupBy("id").agg(F.collect_set("line").alias("lines")).select(F.col("id.id").alias(id_col), "id.text_hash", "lines")
+    removed = scratch.write(removed, "removed")
+    scratch.drop("lines")
+    scratch.drop("texts")
+    return removed
 
 
 def _rest(text: str, numbers: np.ndarray) -> str:

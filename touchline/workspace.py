@@ -70,7 +70,7 @@ class Scratch:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write df under a name new to this run and return the written copy."""
-        df.write.parquet(f"{self.path}/{name}")
+        df.write.parquet(f"{self.path}/{name}", compression="zstd")
         self.names.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
