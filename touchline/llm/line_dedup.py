@@ -181,7 +181,8 @@ def _near_prints(similarity: float):
 def _possible(print_a: np.ndarray, print_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
     """Whether lines can be similar by their prints and sizes. Similar ones always can."""
     most = (1 - similarity) * np.maximum(size_a, size_b) + 1e-9
-    return (np.abs(size_a - size_b) <= most) & (np.bitwise_count((print_a ^ print_b).view(np.uint64)) <= 2 * most)
+    longer = np.abs(size_a - size_b)  # words put in or left out, which change one count each
+    return (longer <= most) & (np.bitwise_count((print_a ^ print_b).view(np.uint64)) + longer <= 2 * most)
 
 
 def _bags(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -206,10 +207,11 @@ def _one_gap(a: np.ndarray, b: np.ndarray) -> int:
 def _within(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, bags: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Whether the lines a and b of each pair are similar."""
     most = (1 - similarity) * np.maximum(sizes[a], sizes[b]) + 1e-9
+    room = 2 * most - np.abs(sizes[a] - sizes[b])  # words put in or left out change one count each
     out = np.zeros(len(a), bool)
     for low in range(0, len(a), PAIRS):
         own, other = bags[a[low : low + PAIRS]], bags[b[low : low + PAIRS]]
-        out[low : low + PAIRS] = (np.maximum(own, other) - np.minimum(own, other)).sum(1, dtype=np.int32) <= 2 * most[low : low + PAIRS]
+        out[low : low + PAIRS] = (np.maximum(own, other) - np.minimum(own, other)).sum(1, dtype=np.int32) <= room[low : low + PAIRS]
     short = out & (np.minimum(sizes[a], sizes[b]) <= WORD)
     long = np.flatnonzero(out & ~short)
     out[short] = edit_distances(words, starts, sizes, a[short], b[short]) <= most[short]
