@@ -4,10 +4,11 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from touchline.llm.edit_distance import edit_distance, edit_distances
-from touchline.llm.line_dedup import _one_gap, repeated_lines, without_lines, word_counts
+from touchline.llm.line_dedup import BANDS, _in_parts, _near_prints, _one_gap, packed, repeated_lines, without_lines, word_counts
 from touchline.llm.ngram_join import one_of_each_class, similar_documents
 from touchline.workspace import shared_dir
 
@@ -175,6 +176,21 @@ def test_only_the_result_and_links_stay_on_disk(spark):
     assert [(r.doc_id, r.lines) for r in removed.collect()] == [(2, [0])]
 
 
+@pytest.mark.parametrize("most", [1 << 20, 3000])  # 3000: the large bucket is passed on before its part ends
+def test_parts_keep_every_bucket_whole(most):
+    n = 10_000
+    drawn = np.repeat(np.arange(n, dtype=np.uint32)[:, None] * np.uint32(2654435761), BANDS, 1)
+    drawn[:, 3], drawn[:, 5] = 7, drawn[np.arange(n) // 2 * 2, 5]  # one bucket of all lines, and one for every two
+    lines = {
+        "node": pa.array(np.arange(n)), "print": pa.array(np.zeros(n, np.int64)), "size": pa.array(np.full(n, 9, np.int32)),
+        "marks": packed(drawn.ravel(), np.arange(n + 1) * BANDS),
+    }
+    parts = pa.Table.from_batches(_in_parts(3)(iter(pa.table(lines).to_batches(max_chunksize=500)))).sort_by("part")
+    found = pa.Table.from_batches(_near_prints(3, 0.8, most)(iter(parts.to_batches(max_chunksize=4))))
+    buckets = found.group_by("bucket").aggregate([("node", "list")])["node_list"].to_pylist()
+    assert sorted(map(sorted, buckets)) == sorted([list(range(n)), *([i, i + 1] for i in range(0, n, 2))])
+
+
 def test_short_lines_and_scripts_without_spaces(spark):
     line = "这家图书馆每天早上九点开门晚上八点关门"
     rows = [(1, f"All rights reserved.\n{line}\n---\n"), (2, f"all rights reserved\n{line.replace('八', '七')}\n---\n"), (3, "all rights waived\n好"), (4, "好\n坏")]

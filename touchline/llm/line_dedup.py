@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -30,20 +30,25 @@ LONG = 64
 #: The largest bucket whose lines are compared by their prints before their words are fetched.
 PRINTS = 8192
 
+#: About how many lines the buckets of one part have in all.
+PART = 1 << 18
+
 
 def unspaced(text: np.ndarray) -> np.ndarray:
     """Where characters of scripts without spaces between words start and end: Han, kana, Thai, Lao, Burmese and Khmer."""
-    second = np.append(text[1:], 0)
-    three = (text >= 0xE3) & (text <= 0xE9)
-    three |= (text == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
-    three |= (text == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second == 0x9E) | (second == 0x9F))
-    starts, wide = np.flatnonzero(three), np.flatnonzero((text == 0xF0) & (second >= 0xA0) & (second <= 0xB3))
+    at = np.flatnonzero(text >= 0xE0)
+    byte, second = text[at], text[np.minimum(at + 1, len(text) - 1)]
+    three = (byte >= 0xE3) & (byte <= 0xE9)
+    three |= (byte == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    three |= (byte == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+    starts, wide = at[three], at[(byte == 0xF0) & (second >= 0xA0) & (second <= 0xB3)]
     return np.minimum(np.concatenate([starts, starts + 3, wide, wide + 4]), len(text))
 
 
 def line_words(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`word_hashes` of normalised lines; each character of a script without spaces is a word."""
-    return word_hashes(NORMAL[text], offsets, unspaced(text))
+    normal = np.frombuffer(text.tobytes().translate(NORMAL.tobytes()), np.uint8)
+    return word_hashes(normal, offsets, unspaced(text))
 
 
 def parities(words: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -91,9 +96,14 @@ def marks(words: np.ndarray, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of each values[cuts[i] : cuts[i + 1]]."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << 16, np.int64)
-    for batch in by_bytes(batches, "text", 1 << 21):
+    for batch in by_bytes(batches, "text", 1 << 19):
         words, _ = line_words(*utf8(batch["text"]))
         counts += np.bincount((words >> np.uint64(48)).astype(np.int64), minlength=1 << 16)
     code = np.flatnonzero(counts)
@@ -111,7 +121,7 @@ def word_counts(rows: DataFrame) -> np.ndarray:
 
 def _read_lines(min_words: int, counts: np.ndarray):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", 1 << 21):
+        for batch in by_bytes(batches, "text", 1 << 19):
             text, offsets = utf8(batch["text"])
             ends = np.flatnonzero(text == 10) + 1
             starts = np.sort(np.concatenate([offsets[:-1], ends]))  # a text has a line more than line ends
@@ -128,56 +138,98 @@ def _read_lines(min_words: int, counts: np.ndarray):
                 columns = [batch["id"].take(pa.array(owner[wanted])), pa.array(number[wanted].astype(np.int32)), *(pa.array(key[wanted]) for key in keys)]
                 if fuzzy:
                     own, cuts = hashes[np.repeat(wanted, sizes)], np.append(0, np.cumsum(sizes[wanted]))
-                    packed = pa.py_buffer((own >> np.uint64(48)).astype("<u2"))
-                    drawn = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(marks(own, cuts, counts).ravel()))
-                    words = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((cuts * 2).astype(np.int32)), packed])
+                    drawn = packed(marks(own, cuts, counts).ravel(), np.arange(n + 1) * BANDS)
+                    words = packed((own >> np.uint64(48)).astype("<u2"), cuts)
                     columns += [pa.array(sizes[wanted].astype(np.int32)), pa.array(parities(own, cuts)), drawn, words]
                 else:
-                    columns += [pa.nulls(n, kind) for kind in (pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.binary())]
+                    columns += [pa.nulls(n, kind) for kind in (pa.int32(), pa.int64(), pa.binary(), pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "line", "key", "key2", "size", "print", "marks", "words"])
 
     return read
 
 
-def _near_prints(similarity: float):
-    """Split buckets, whose rows come together, into groups that hold every two lines that can be similar by print and size.
+def _in_parts(slices: int):
+    """Deal the lines out to the buckets of their marks: a row for each part, a slice of one band's marks, with all its lines."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, 8)):
+            rows = pa.Table.from_batches(some).combine_chunks().to_batches()
+            if not rows:
+                continue
+            drawn = utf8(rows[0]["marks"])[0].view("<u4")
+            part = np.tile(np.arange(BANDS) * slices, len(drawn) // BANDS) + (drawn * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            part = part[order]
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            cuts = np.append(first, len(part))
+            own = [packed(rows[0][name].to_numpy()[order // BANDS], cuts) for name in ("node", "print", "size")]
+            yield pa.RecordBatch.from_arrays([pa.array(part[first]), packed(drawn[order], cuts), *own], ["part", "marks", "nodes", "prints", "sizes"])
+
+    return deal
+
 
-    Rows are compared with the next one, the one after that and so on, all buckets at once; those that are
-    in a group of their own go. Buckets over PRINTS rows stay whole. What a task holds is a batch and
-    the last bucket's rows, PRINTS of them at most.
+def _near_prints(slices: int, similarity: float, most: int = 4 * PART):
+    """Split buckets, whose parts come together, into groups that hold every two lines that can be similar by print and size.
+
+    Buckets over PRINTS lines stay whole. If a part has more than `most` lines, such buckets are passed on as they
+    come, so a task never holds a large one.
     """
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, large = None, None
+        held, large = [np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.int64, np.int32)], np.zeros(0, np.int64)
         for batch in chain(batches, [None]):
-            parts = [part for part in (held, batch) if part is not None]
-            if not parts:
-                return
-            rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-            bucket, node, prints, sizes = (rows[name].to_numpy() for name in ("bucket", "node", "print", "size"))
-            first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-            size = np.diff(np.append(first, len(bucket)))
-            whole = (size > PRINTS) | (bucket[first] == large)
-            stop = len(bucket) if batch is None or whole[-1] else first[-1]
-            large = bucket[-1] if whole[-1] else None
-            held = rows.slice(stop) if stop < len(bucket) else None
-            last, whole = np.repeat(first + size - 1, size)[:stop], np.repeat(whole, size)[:stop]
-            group, open_rows = np.arange(stop), np.flatnonzero(~whole)
-            for step in range(1, PRINTS):
-                open_rows = open_rows[open_rows + step <= last[open_rows]]
-                if not len(open_rows):
-                    break
-                i = open_rows[group[open_rows] != group[open_rows + step]]
-                i = i[_possible(prints[i], prints[i + step], sizes[i], sizes[i + step], similarity)]
-                if len(i):
-                    group = join_groups(group, i, i + step)
-            keep = whole | (np.bincount(group, minlength=stop)[group] > 1)
-            own = np.where(whole, bucket[:stop], mix(bucket[:stop].view(np.uint64) + mix(node[group].view(np.uint64))).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(own[keep]), pa.array(node[:stop][keep])], ["bucket", "node"])
+            if batch is not None and batch.num_rows:
+                drawn, offsets = utf8(batch["marks"])
+                part = np.repeat(batch["part"].to_numpy(), np.diff(offsets) // 4)
+                bucket = (part // slices << 32) + drawn.view("<u4")
+                own = [utf8(batch[name])[0].view(kind) for name, kind in (("nodes", "<i8"), ("prints", "<i8"), ("sizes", "<i4"))]
+                held = [np.concatenate(pair) for pair in zip(held, [part, bucket, *own], strict=True)]
+            part, bucket, node = held[:3]
+            if len(bucket) > most:
+                values, n = np.unique(bucket, return_counts=True)
+                large = np.union1d(large, values[n > PRINTS])
+            if len(large) and (passed := np.isin(bucket, large)).any():
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[passed]), pa.array(node[passed])], ["bucket", "node"])
+                held = [column[~passed] for column in held]
+            stop = len(held[0]) if batch is None else int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0
+            if stop:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, _near_groups(*(column[:stop] for column in held[1:]), similarity))], ["bucket", "node"])
+                held = [column[stop:] for column in held]
+        free_memory()
 
     return near
 
 
+def _near_groups(bucket: np.ndarray, node: np.ndarray, prints: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of whole buckets, as new buckets and their nodes; lines in a group of their own go.
+
+    Lines are compared with the next one, the one after that and so on, all buckets at once.
+    """
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    same = bucket[1:] == bucket[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    bucket, order = bucket[shared], order[shared]
+    if not len(bucket):
+        return bucket, bucket
+    node, prints, sizes = node[order], prints[order], sizes[order]
+    first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+    size = np.diff(np.append(first, len(bucket)))
+    last, whole = np.repeat(first + size - 1, size), np.repeat(size > PRINTS, size)
+    group, open_rows = np.arange(len(bucket)), np.flatnonzero(~whole)
+    for step in range(1, PRINTS):
+        open_rows = open_rows[open_rows + step <= last[open_rows]]
+        if not len(open_rows):
+            break
+        i = open_rows[group[open_rows] != group[open_rows + step]]
+        i = i[_possible(prints[i], prints[i + step], sizes[i], sizes[i + step], similarity)]
+        if len(i):
+            group = join_groups(group, i, i + step)
+    keep = whole | (np.bincount(group, minlength=len(group))[group] > 1)
+    own = np.where(whole, bucket, mix(bucket.view(np.uint64) + mix(node[group].view(np.uint64))).view(np.int64))
+    return own[keep], node[keep]
+
+
 def _possible(print_a: np.ndarray, print_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
     """Whether lines can be similar by their prints and sizes. Similar ones always can."""
     most = (1 - similarity) * np.maximum(size_a, size_b) + 1e-9
@@ -275,7 +327,7 @@ def repeated_lines(
     scratch = Scratch(docs.sparkSession, "repeated-lines")
     known = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     rows = known.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("id"), whole_text(text_col).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, line int, key long, key2 long, size int, print long, marks array<int>, words binary"
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, line int, key long, key2 long, size int, print long, marks binary, words binary"
     lines = scratch.write(rows.mapInArrow(_read_lines(max(min_words, 2), word_counts(rows)), schema).withColumn("row", F.monotonically_increasing_id()), "lines")
 
     place = F.struct("id", "line")
@@ -283,10 +335,11 @@ def repeated_lines(
     texts = lines.groupBy("key", "key2").agg(F.min("row").alias("node"), F.min(place).alias("first"), F.max(place).alias("last"), *drawn)
     texts = scratch.write(texts, "texts")
 
-    members = texts.select(F.posexplode("marks").alias("band", "mark"), "node", "print", "size")
-    bucket = (F.shiftleft(F.col("band").cast("long"), 32) + F.col("mark")).alias("bucket")
-    prints = members.select(bucket, "node", "print", "size").repartition("bucket").sortWithinPartitions("bucket")
-    near = scratch.write(prints.mapInArrow(_near_prints(similarity), "bucket long, node long"), "near")
+    drawn = texts.where("marks is not null").select("node", "print", "size", "marks")
+    slices = texts.count() // PART + 1
+    parts = drawn.mapInArrow(_in_parts(slices), "part long, marks binary, nodes binary, prints binary, sizes binary")
+    parts = parts.repartition("part").sortWithinPartitions("part")
+    near = scratch.write(parts.mapInArrow(_near_prints(slices, similarity), "bucket long, node long"), "near")
     buckets = scratch.write(shared_buckets(near), "buckets")
     scratch.drop("near")
     nodes = lines.where("words is not null").select(F.col("row").alias("node"), "print", "words").join(buckets.select("node").distinct(), "node", "left_semi")
@@ -294,7 +347,7 @@ def repeated_lines(
     linked = meetings(in_blocks(buckets), nodes).mapInArrow(_similar_lines(similarity), "a long, b long")
     groups = components(linked, scratch)
     scratch.drop("buckets")
-    known = texts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    known = texts.join(groups, "node", "left").where("root IS NOT NULL OR first != last").withColumn("root", F.coalesce("root", "node"))
     stays = known.groupBy("root").agg(F.min("first").alias("stays"), F.max("last").alias("last")).where("stays != last")
     repeats = known.join(stays.select("root", "stays"), "root").select("key", "key2", "stays")
     removed = lines.select("id", "line", "key", "key2").join(repeats, ["key", "key2"]).where(place != F.col("stays"))

@@ -7,8 +7,6 @@ from itertools import pairwise
 
 import numpy as np
 
-from .text_batches import IS_SPACE
-
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -73,7 +71,7 @@ def word_hashes(text: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None =
     if cuts is not None:
         edge[cuts] = True
     edge[offsets] = True
-    word = ~IS_SPACE[text]
+    word = (text != 32) & ((text < 9) | (text > 13))
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1] | edge[1:-1]
     last[:-1] &= ~word[1:] | edge[1:-1]
