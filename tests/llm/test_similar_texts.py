@@ -9,6 +9,7 @@ import pytest
 
 from touchline.llm.edit_distance import edit_distance, edit_distances
 from touchline.llm.line_dedup import BANDS, _in_parts, _near_prints, _one_gap, packed, repeated_lines, without_lines, word_counts
+from touchline.llm.links import with_possible_match
 from touchline.llm.ngram_join import one_of_each_class, similar_documents
 from touchline.workspace import shared_dir
 
@@ -191,6 +192,23 @@ def test_parts_keep_every_bucket_whole(most):
     assert sorted(map(sorted, buckets)) == sorted([list(range(n)), *([i, i + 1] for i in range(0, n, 2))])
 
 
+def test_only_documents_and_numbers_of_those_that_go_stay_on_disk(spark):
+    folder = Path(shared_dir(spark), "touchline", "one-of-each-class")
+    before = set(folder.glob("*"))
+    text = " ".join(prose(random.Random(3), 30))
+    kept = one_of_each_class(spark.createDataFrame([(1, text), (2, text), (3, "another one")], "doc_id long, text string"))
+    (run,) = set(folder.glob("*")) - before
+    assert {path.name for path in run.iterdir()} == {"numbered", "others"}
+    assert sorted(r.text for r in kept.collect()) == sorted([text, "another one"])
+
+
+def test_no_match_is_ruled_out(spark):
+    rows, others = spark.range(3000).withColumnRenamed("id", "node"), spark.range(0, 3000, 3).withColumnRenamed("id", "node")
+    found = {r.node: r.possible for r in with_possible_match(rows, others, ["node"], "possible").collect()}
+    assert len(found) == 3000 and all(found[i] for i in range(0, 3000, 3))
+    assert sum(found.values()) < 1050
+
+
 def test_short_lines_and_scripts_without_spaces(spark):
     line = "这家图书馆每天早上九点开门晚上八点关门"
     rows = [(1, f"All rights reserved.\n{line}\n---\n"), (2, f"all rights reserved\n{line.replace('八', '七')}\n---\n"), (3, "all rights waived\n好"), (4, "好\n坏")]

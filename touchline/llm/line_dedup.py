@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..workspace import Scratch
 from .edit_distance import PAIRS, WORD, edit_distance, edit_distances
-from .links import components, in_blocks, join_groups, meetings, shared_buckets, whole_groups
+from .links import components, in_blocks, join_groups, meetings, shared_buckets, whole_groups, with_possible_match
 from .text_batches import by_bytes, free_memory, utf8, whole_text
 from .word_hashes import mix, span_hashes, word_hashes
 
@@ -367,6 +367,7 @@ def without_lines(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", t
     """The documents with the lines that `repeated_lines` found taken out of their texts; other columns as they are.
 
     A document that loses all its lines has an empty text. `count_col` adds how many lines each has lost.
+    Documents that surely lose none stay where they are; only the others are joined with their lines.
     """
 
     @F.pandas_udf("string")
@@ -374,7 +375,10 @@ def without_lines(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", t
         return pd.Series([t if own is None else _rest(t, own) for t, own in zip(text, lines, strict=True)], dtype=object)
 
     own = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
-    joined = own.join(removed.select(F.col(id_col).alias("id"), "text_hash", "lines"), ["id", "text_hash"], "left")
+    lines = removed.select(F.col(id_col).alias("id"), "text_hash", "lines")
+    own = with_possible_match(own, lines, ["id", "text_hash"], "possible")
+    same = own.where("NOT possible").select("doc", F.lit(None).cast(lines.schema["lines"].dataType).alias("lines"))
+    joined = own.where("possible").join(lines, ["id", "text_hash"], "left").select("doc", "lines").unionAll(same)
     old, changed = F.col("doc")[text_col], F.col("lines").isNotNull()
     text = F.when(changed, rest(F.when(changed, old), "lines")).otherwise(old)
     lost = [F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias(count_col)] if count_col else []

@@ -18,6 +18,22 @@ from .text_batches import free_memory
 #: Rows of one block; two blocks are the most that one comparison holds.
 BLOCK = 512
 
+#: How many bits tell which keys a table may have: at most 2**17 numbers of 64 bits, whatever the table's size.
+KEY_BITS = 23
+
+
+def with_possible_match(rows: DataFrame, others: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The rows with a column that is false only if no row of `others` has their keys.
+
+    Rows without a match then needn't be shuffled for a join. A bit for each hash of keys is all that is sent to
+    the tasks. The more keys there are, the more rows without a match pass for possible ones.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*keys), 64 - KEY_BITS)
+    number, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    bits = others.groupBy(number.alias("number")).agg(F.bit_or(bit).alias("bits"))
+    found = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return rows.withColumn("number", number).join(F.broadcast(bits), "number", "left").withColumn(name, found).drop("number", "bits")
+
 
 def shared_buckets(rows: DataFrame) -> DataFrame:
     """The (bucket, node) rows of buckets with two nodes or more, each set of nodes once; with n, the bucket's nodes.

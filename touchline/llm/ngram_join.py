@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import Scratch
-from .links import compare_parts, components, in_blocks, shared_buckets, spanning_links
+from .links import compare_parts, components, in_blocks, shared_buckets, spanning_links, with_possible_match
 from .text_batches import by_bytes, utf8, whole_text
 from .word_hashes import mix, span_hashes, word_hashes
 
@@ -134,6 +134,7 @@ def similar_documents(
     limit: int = 1024,
     max_depth: int = 8,
     seed: int = 7,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """One row per document: its id, class_id, n_links and n_linked_texts.
 
@@ -150,8 +151,10 @@ def similar_documents(
 
     Words are compared without regard to ASCII case. A text without words (or NULL) has no links and its
     own id as class. Repeated rows are copies of each other; a NULL id gets the class that its text has.
+
+    The result is read from tables in `scratch`, a new one if none is given.
     """
-    scratch = Scratch(docs.sparkSession, "similar-documents")
+    scratch = scratch or Scratch(docs.sparkSession, "similar-documents")
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", 1 << 21):
@@ -177,11 +180,9 @@ def similar_documents(
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     sets = scratch.write(rows.mapInArrow(read_sets, f"row long, id {kind}, key long, key2 long, samples array<int>, shingles binary"), "sets")
-    texts = sets.where("key is not null").groupBy("key", "key2").agg(F.min("row").alias("node"), F.min("id").alias("first"), F.count("*").alias("copies"))
-    texts = scratch.write(texts, "texts")
-
-    nodes = sets.join(texts.select(F.col("node").alias("row")), "row", "left_semi").select(F.col("row").alias("node"), "samples")
-    samples = scratch.write(nodes, "samples")
+    one = [F.min("row").alias("node"), F.min("id").alias("first"), F.count("*").alias("copies"), F.first("samples").alias("samples")]
+    texts = scratch.write(sets.where("key is not null").groupBy("key", "key2").agg(*one), "texts")
+    samples = texts.select("node", "samples")
     first = F.array(*[F.struct(F.lit(i).alias("i"), F.element_at("samples", i + 1).alias("value")) for i in _choices(similarity, recall, seed, max_depth)])
     split = samples.select("node", F.explode(first).alias("s")).select(F.xxhash64("s.i", "s.value").alias("bucket"), "node")
     buckets: DataFrame | None = None
@@ -193,7 +194,8 @@ def similar_documents(
         depth += 1
     buckets = scratch.write(buckets, "buckets")
 
-    compared = sets.select(F.col("row").alias("node"), "shingles").join(buckets.select("node").distinct(), "node", "left_semi")
+    compared = with_possible_match(sets.select(F.col("row").alias("node"), "shingles"), buckets, ["node"], "possible").where("possible")
+    compared = compared.select("node", "shingles").join(buckets.select("node").distinct(), "node", "left_semi")
     compared = scratch.write(compared.join(texts.select("node", "copies"), "node"), "compared")
 
     def link(columns: list[list], pairs: np.ndarray) -> Iterator[tuple]:
@@ -236,10 +238,13 @@ def similar_documents(
 def one_of_each_class(docs: DataFrame, text_col: str = "text", **limits) -> DataFrame:
     """The first document of each class that `similar_documents` finds, with all its columns.
 
-    The documents are written once with a number each, so that rows with one id stay apart.
+    The documents are written once with a number each, so that rows with one id stay apart. The numbers of those
+    that go are written too: they are few as a rule, so they can be sent to the documents, and all other tables are removed.
     """
     scratch = Scratch(docs.sparkSession, "one-of-each-class")
     numbered = scratch.write(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
-    classes = similar_documents(numbered.select("row", F.col("doc")[text_col].alias("text")), "row", "text", **limits)
-    first = classes.where(F.col("row") == F.col("class_id")).select("row")
-    return numbered.join(first, "row", "left_semi").select("doc.*")
+    classes = similar_documents(numbered.select("row", F.col("doc")[text_col].alias("text")), "row", "text", scratch=scratch, **limits)
+    others = scratch.write(classes.where("row != class_id").select("row"), "others")
+    for name in scratch.names - {"numbered", "others"}:
+        scratch.drop(name)
+    return numbered.join(others, "row", "left_anti").select("doc.*")
