@@ -153,16 +153,16 @@ def _in_parts(slices: int):
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, 8)):
-            rows = pa.Table.from_batches(some).combine_chunks().to_batches()
-            if not rows:
+            rows = pa.concat_batches(some)
+            if not rows.num_rows:
                 continue
-            drawn = utf8(rows[0]["marks"])[0].view("<u4")
+            drawn = utf8(rows["marks"])[0].view("<u4")
             part = np.tile(np.arange(BANDS) * slices, len(drawn) // BANDS) + (drawn * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             part = part[order]
             first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             cuts = np.append(first, len(part))
-            own = [packed(rows[0][name].to_numpy()[order // BANDS], cuts) for name in ("node", "print", "size")]
+            own = [packed(rows[name].to_numpy()[order // BANDS], cuts) for name in ("node", "print", "size")]
             yield pa.RecordBatch.from_arrays([pa.array(part[first]), packed(drawn[order], cuts), *own], ["part", "marks", "nodes", "prints", "sizes"])
 
     return deal

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-IS_SPACE = np.zeros(256, bool)
-IS_SPACE[list(WHITE_SPACE)] = True
-
 
 def whole_text(column: str) -> Column:
     """The text of a column, with NULL as the empty text."""
