@@ -11,7 +11,7 @@ from touchline.llm.edit_distance import edit_distance, edit_distances
 from touchline.llm.line_dedup import BANDS, _in_parts, _near_prints, _one_gap, packed, repeated_lines, without_lines, word_counts
 from touchline.llm.links import with_possible_match
 from touchline.llm.ngram_join import one_of_each_class, similar_documents
-from touchline.workspace import shared_dir
+from touchline.workspace import Scratch, shared_dir
 
 WORDS = [a + b for a in "ka lo mi re su ta ne wo".split() for b in "n da vo phe li r".split()]
 
@@ -202,6 +202,23 @@ def test_only_documents_and_numbers_of_those_that_go_stay_on_disk(spark):
     assert sorted(r.text for r in kept.collect()) == sorted([text, "another one"])
 
 
+def test_words_are_kept_only_of_texts_that_may_be_alike(spark, monkeypatch):
+    rows, write = {}, Scratch.write
+
+    def counted(self, df, name):
+        out = write(self, df, name)
+        rows[name] = out.where(" OR ".join(f"{c} IS NOT NULL" for c in ("words", "shingles") if c in df.columns) or "false").count()
+        return out
+
+    monkeypatch.setattr(Scratch, "write", counted)
+    draw = random.Random(8)
+    texts = [" ".join("".join(draw.choices("abcdefghij", k=7)) for _ in range(12)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    assert [(r.doc_id, r.lines) for r in repeated_lines(docs).collect()] == [(200, [0])]
+    assert one_of_each_class(docs).count() == 200
+    assert 4 <= sum(rows.values()) < 20
+
+
 def test_no_match_is_ruled_out(spark):
     rows, others = spark.range(3000).withColumnRenamed("id", "node"), spark.range(0, 3000, 3).withColumnRenamed("id", "node")
     found = {r.node: r.possible for r in with_possible_match(rows, others, ["node"], "possible").collect()}

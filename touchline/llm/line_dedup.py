@@ -119,37 +119,54 @@ def word_counts(rows: DataFrame) -> np.ndarray:
     return counts
 
 
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray, np.ndarray]]:
+    """The lines of some texts at a time: id, line, key and key2, then the hashes of their words and where each line's start."""
+    for batch in by_bytes(batches, "text", 1 << 19):
+        text, offsets = utf8(batch["text"])
+        ends = np.flatnonzero(text == 10) + 1
+        starts = np.sort(np.concatenate([offsets[:-1], ends]))  # a text has a line more than line ends
+        n_lines = np.diff(np.searchsorted(ends - 1, offsets)) + 1
+        owner = np.repeat(np.arange(batch.num_rows), n_lines)
+        number = np.arange(len(starts)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
+        hashes, at = line_words(text, np.append(starts, len(text)))
+        keys = [pa.array(span_hashes(values, at[:-1], at[1:]).view(np.int64)) for values in (hashes, mix(hashes, 1))]
+        yield [batch["id"].take(pa.array(owner)), pa.array(number.astype(np.int32)), *keys], hashes, at
+
+
+def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line with words, and these as 16-bit codes."""
+    for places, hashes, at in _lines(batches):
+        words = packed((hashes >> np.uint64(48)).astype("<u2"), at)
+        yield pa.RecordBatch.from_arrays([*places, words], ["id", "line", "key", "key2", "words"]).filter(pa.array(np.diff(at) > 0))
+
+
 def _read_lines(min_words: int, counts: np.ndarray):
+    """Each line with words, and what finds its like if it has `min_words` or more."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", 1 << 19):
-            text, offsets = utf8(batch["text"])
-            ends = np.flatnonzero(text == 10) + 1
-            starts = np.sort(np.concatenate([offsets[:-1], ends]))  # a text has a line more than line ends
-            n_lines = np.diff(np.searchsorted(ends - 1, offsets)) + 1
-            owner = np.repeat(np.arange(batch.num_rows), n_lines)
-            number = np.arange(len(starts)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
-            hashes, at = line_words(text, np.append(starts, len(text)))
-            keys = [span_hashes(values, at[:-1], at[1:]).view(np.int64) for values in (hashes, mix(hashes, 1))]
+        for places, hashes, at in _lines(batches):
             sizes = np.diff(at)
             for wanted, fuzzy in ((sizes >= min_words, True), ((sizes > 0) & (sizes < min_words), False)):
                 n = int(wanted.sum())
                 if not n:
                     continue
-                columns = [batch["id"].take(pa.array(owner[wanted])), pa.array(number[wanted].astype(np.int32)), *(pa.array(key[wanted]) for key in keys)]
+                columns = [column.filter(pa.array(wanted)) for column in places]
                 if fuzzy:
                     own, cuts = hashes[np.repeat(wanted, sizes)], np.append(0, np.cumsum(sizes[wanted]))
                     drawn = packed(marks(own, cuts, counts).ravel(), np.arange(n + 1) * BANDS)
-                    words = packed((own >> np.uint64(48)).astype("<u2"), cuts)
-                    columns += [pa.array(sizes[wanted].astype(np.int32)), pa.array(parities(own, cuts)), drawn, words]
+                    columns += [pa.array(sizes[wanted].astype(np.int32)), pa.array(parities(own, cuts)), drawn]
                 else:
-                    columns += [pa.nulls(n, kind) for kind in (pa.int32(), pa.int64(), pa.binary(), pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "line", "key", "key2", "size", "print", "marks", "words"])
+                    columns += [pa.nulls(n, kind) for kind in (pa.int32(), pa.int64(), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "line", "key", "key2", "size", "print", "marks"])
 
     return read
 
 
 def _in_parts(slices: int):
-    """Deal the lines out to the buckets of their marks: a row for each part, a slice of one band's marks, with all its lines."""
+    """Deal the lines out to the buckets of their marks: a row for each part, a slice of one band's marks, with all its lines.
+
+    Nodes are numbered one after another, so those of a row have their high bits in common, and each takes two bytes.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, 8)):
@@ -159,11 +176,13 @@ def _in_parts(slices: int):
             drawn = utf8(rows["marks"])[0].view("<u4")
             part = np.tile(np.arange(BANDS) * slices, len(drawn) // BANDS) + (drawn * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            part = part[order]
-            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            part, node = part[order], rows["node"].to_numpy()[order // BANDS]
+            high = node >> 16
+            first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (high[1:] != high[:-1])))
             cuts = np.append(first, len(part))
-            own = [packed(rows[name].to_numpy()[order // BANDS], cuts) for name in ("node", "print", "size")]
-            yield pa.RecordBatch.from_arrays([pa.array(part[first]), packed(drawn[order], cuts), *own], ["part", "marks", "nodes", "prints", "sizes"])
+            own = [packed(rows[name].to_numpy()[order // BANDS], cuts) for name in ("print", "size")]
+            columns = [pa.array(part[first]), pa.array(high[first]), packed(drawn[order], cuts), packed((node & 0xFFFF).astype("<u2"), cuts), *own]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "high", "marks", "nodes", "prints", "sizes"])
 
     return deal
 
@@ -180,10 +199,10 @@ def _near_prints(slices: int, similarity: float, most: int = 4 * PART):
         for batch in chain(batches, [None]):
             if batch is not None and batch.num_rows:
                 drawn, offsets = utf8(batch["marks"])
-                part = np.repeat(batch["part"].to_numpy(), np.diff(offsets) // 4)
+                part, high = (np.repeat(batch[name].to_numpy(), np.diff(offsets) // 4) for name in ("part", "high"))
                 bucket = (part // slices << 32) + drawn.view("<u4")
-                own = [utf8(batch[name])[0].view(kind) for name, kind in (("nodes", "<i8"), ("prints", "<i8"), ("sizes", "<i4"))]
-                held = [np.concatenate(pair) for pair in zip(held, [part, bucket, *own], strict=True)]
+                low, *own = (utf8(batch[name])[0].view(kind) for name, kind in (("nodes", "<u2"), ("prints", "<i8"), ("sizes", "<i4")))
+                held = [np.concatenate(pair) for pair in zip(held, [part, bucket, high << 16 | low, *own], strict=True)]
             part, bucket, node = held[:3]
             if len(bucket) > most:
                 values, n = np.unique(bucket, return_counts=True)
@@ -327,34 +346,39 @@ def repeated_lines(
     scratch = Scratch(docs.sparkSession, "repeated-lines")
     known = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     rows = known.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("id"), whole_text(text_col).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, line int, key long, key2 long, size int, print long, marks binary, words binary"
-    lines = scratch.write(rows.mapInArrow(_read_lines(max(min_words, 2), word_counts(rows)), schema).withColumn("row", F.monotonically_increasing_id()), "lines")
-
-    place = F.struct("id", "line")
+    kind, place = f"id {rows.schema['id'].dataType.simpleString()}, line int, key long, key2 long", F.struct("id", "line")
+    lines = rows.mapInArrow(_read_lines(max(min_words, 2), word_counts(rows)), f"{kind}, size int, print long, marks binary")
     drawn = [F.first(c).alias(c) for c in ("size", "print", "marks")]
-    texts = lines.groupBy("key", "key2").agg(F.min("row").alias("node"), F.min(place).alias("first"), F.max(place).alias("last"), *drawn)
-    texts = scratch.write(texts, "texts")
+    texts = lines.groupBy("key", "key2").agg(F.min(place).alias("first"), F.max(place).alias("last"), *drawn)
+    texts = scratch.write(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
     drawn = texts.where("marks is not null").select("node", "print", "size", "marks")
     slices = texts.count() // PART + 1
-    parts = drawn.mapInArrow(_in_parts(slices), "part long, marks binary, nodes binary, prints binary, sizes binary")
+    parts = drawn.mapInArrow(_in_parts(slices), "part long, high long, marks binary, nodes binary, prints binary, sizes binary")
     parts = parts.repartition("part").sortWithinPartitions("part")
     near = scratch.write(parts.mapInArrow(_near_prints(slices, similarity), "bucket long, node long"), "near")
     buckets = scratch.write(shared_buckets(near), "buckets")
     scratch.drop("near")
-    nodes = lines.where("words is not null").select(F.col("row").alias("node"), "print", "words").join(buckets.select("node").distinct(), "node", "left_semi")
+
+    # Most lines are like no other, so only of the rest are words and all places kept, read from the documents again.
+    met = with_possible_match(texts.drop("size", "marks"), buckets, ["node"], "possible").where("possible OR first != last").drop("possible")
+    met = scratch.write(met, "met")
+    scratch.drop("texts")
+    lines = with_possible_match(rows.mapInArrow(_read_words, f"{kind}, words binary"), met, ["key", "key2"], "possible").where("possible")
+    lines = scratch.write(lines.drop("possible"), "lines")
+    nodes = lines.join(met, ["key", "key2"]).where(place == F.col("first")).select("node", "print", "words").dropDuplicates(["node"])
 
     linked = meetings(in_blocks(buckets), nodes).mapInArrow(_similar_lines(similarity), "a long, b long")
     groups = components(linked, scratch)
     scratch.drop("buckets")
-    known = texts.join(groups, "node", "left").where("root IS NOT NULL OR first != last").withColumn("root", F.coalesce("root", "node"))
+    known = met.join(groups, "node", "left").where("root IS NOT NULL OR first != last").withColumn("root", F.coalesce("root", "node"))
     stays = known.groupBy("root").agg(F.min("first").alias("stays"), F.max("last").alias("last")).where("stays != last")
     repeats = known.join(stays.select("root", "stays"), "root").select("key", "key2", "stays")
     removed = lines.select("id", "line", "key", "key2").join(repeats, ["key", "key2"]).where(place != F.col("stays"))
     removed = removed.groupBy("id").agg(F.collect_set("line").alias("lines")).select(F.col("id.id").alias(id_col), "id.text_hash", "lines")
     removed = scratch.write(removed, "removed")
     scratch.drop("lines")
-    scratch.drop("texts")
+    scratch.drop("met")
     return removed
 
 

@@ -56,6 +56,15 @@ def sampled(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (whole >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def set_keys(shingles: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+    """Two numbers that are the same for equal sets only; NULL for empty ones."""
+    keys = []
+    for salt in (1, 2):
+        sums = np.append(np.uint64(0), np.cumsum(mix(shingles, salt), dtype=np.uint64))
+        keys.append(pa.array((sums[at[1:]] - sums[at[:-1]]).view(np.int64), mask=np.diff(at) == 0))
+    return keys
+
+
 def jaccard(sets: list[bytes]) -> np.ndarray:
     """The Jaccard similarity of every two sets of 32-bit shingles."""
     arrays = [np.frombuffer(own, "<u4") for own in sets]
@@ -159,28 +168,22 @@ def similar_documents(
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", 1 << 21):
             shingles, at = shingle_sets(*utf8(batch["text"]), words)
-            filled = np.diff(at) > 0
-            keys = []
-            for salt in (1, 2):
-                sums = np.append(np.uint64(0), np.cumsum(mix(shingles, salt), dtype=np.uint64))
-                keys.append(pa.array((sums[at[1:]] - sums[at[:-1]]).view(np.int64), mask=~filled))
+            samples = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * SAMPLES, pa.array(sampled(shingles, at).ravel()))
+            columns = [batch["row"], batch["id"], batch["text_hash"], *set_keys(shingles, at), samples]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "text_hash", "key", "key2", "samples"])
+
+    def read_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text", 1 << 21):
+            shingles, at = shingle_sets(*utf8(batch["text"]), words)
             short = (shingles >> np.uint64(SHINGLE_BITS - 32)).astype("<u4")
-            values = pa.array(sampled(shingles, at).ravel())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["row"],
-                    batch["id"],
-                    *keys,
-                    pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * SAMPLES, values),
-                    pa.array([short[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)], pa.binary()),
-                ],
-                ["row", "id", "key", "key2", "samples", "shingles"],
-            )
+            own = pa.array([short[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*set_keys(shingles, at), own], ["key", "key2", "shingles"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sets = scratch.write(rows.mapInArrow(read_sets, f"row long, id {kind}, key long, key2 long, samples array<int>, shingles binary"), "sets")
-    one = [F.min("row").alias("node"), F.min("id").alias("first"), F.count("*").alias("copies"), F.first("samples").alias("samples")]
+    sets = scratch.write(rows.mapInArrow(read_sets, f"row long, id {kind}, text_hash long, key long, key2 long, samples array<int>"), "sets")
+    one = [F.min("row").alias("node"), F.min("id").alias("first"), F.count("*").alias("copies"), F.min("text_hash").alias("text_hash"), F.first("samples").alias("samples")]
     texts = scratch.write(sets.where("key is not null").groupBy("key", "key2").agg(*one), "texts")
     samples = texts.select("node", "samples")
     first = F.array(*[F.struct(F.lit(i).alias("i"), F.element_at("samples", i + 1).alias("value")) for i in _choices(similarity, recall, seed, max_depth)])
@@ -194,9 +197,13 @@ def similar_documents(
         depth += 1
     buckets = scratch.write(buckets, "buckets")
 
-    compared = with_possible_match(sets.select(F.col("row").alias("node"), "shingles"), buckets, ["node"], "possible").where("possible")
-    compared = compared.select("node", "shingles").join(buckets.select("node").distinct(), "node", "left_semi")
-    compared = scratch.write(compared.join(texts.select("node", "copies"), "node"), "compared")
+    # Most sets are compared with none, so shingles are kept only of those that are, read from their texts again.
+    met = texts.select("node", "copies", "key", "key2", "text_hash").join(buckets.select("node").distinct(), "node", "left_semi")
+    met = scratch.write(met, "met")
+    again = with_possible_match(docs.select(whole_text(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text")), met, ["text_hash"], "possible")
+    again = again.where("possible").select("text").mapInArrow(read_shingles, "key long, key2 long, shingles binary")
+    again = again.groupBy("key", "key2").agg(F.first("shingles").alias("shingles"))
+    compared = scratch.write(again.join(met, ["key", "key2"]).select("node", "shingles", "copies"), "compared")
 
     def link(columns: list[list], pairs: np.ndarray) -> Iterator[tuple]:
         return spanning_links(columns[0], (jaccard(columns[1]) >= similarity) & pairs)
