@@ -79,6 +79,22 @@ def test_texts_of_shared_passages_lose_no_links_to_splits(spark):
     assert sum(found.values()) >= 0.999 * sum(links)
 
 
+def test_near_copies_of_one_text_are_compared_in_one_large_bucket(spark):
+    draw = random.Random(13)
+    base, texts = prose(draw, 120), []
+    for i in range(300):
+        own = list(base)
+        for _ in range(draw.choice([1, 2, 3, 5])):
+            own[draw.randrange(len(own))] = f"other{i}"
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scratch = Scratch(spark, "near-copies")
+    found = {r.doc_id: (r.class_id, r.n_links) for r in similar_documents(docs, limit=64, scratch=scratch).collect()}
+    assert [found[i] for i in range(len(texts))] == list(zip(*classes_of(texts), strict=True))
+    large = spark.read.parquet(f"{scratch.path}/buckets").where("n > 64")
+    assert 250 < large.count() == large.select("node").distinct().count()
+
+
 def test_distances_of_many_pairs_equal_those_of_each():
     draw = random.Random(3)
     lines = [[draw.randrange(6) for _ in range(draw.choice([1, 2, 5, 30, 63, 64, 90]))] for _ in range(120)]
